@@ -67,8 +67,6 @@ def station_report(fact: DataFrame, dim: DataFrame, basis: str = "docks") -> Dat
     ``basis="docks"`` (the model) counts occupancy as capacity minus free
     docks; ``basis="bikes"`` (the documented variant) counts available bikes.
     """
-    if basis not in ("docks", "bikes"):
-        raise ValueError("basis must be 'docks' or 'bikes'")
     attrs = dim.select(
         "station_id",
         F.col("name").alias("station_name"),
@@ -77,7 +75,14 @@ def station_report(fact: DataFrame, dim: DataFrame, basis: str = "docks") -> Dat
         "lon",
         "capacity",
     )
-    joined = fact.join(attrs, "station_id", "left")
+    return rate_report(fact.join(attrs, "station_id", "left"), basis)
+
+
+def rate_report(joined: DataFrame, basis: str = "docks") -> DataFrame:
+    """Report columns from fact rows that already carry the station
+    attributes (station_name, short_name, lat, lon, capacity)."""
+    if basis not in ("docks", "bikes"):
+        raise ValueError("basis must be 'docks' or 'bikes'")
     bikes = F.col("avg_bikes_available")
     docks = F.col("avg_docks_available")
     cap = F.col("capacity")

@@ -36,6 +36,32 @@ FROM (
 """
 
 
+def report_select(fact: str, dim: str, occupancy: str = "d.capacity - f.avg_docks_available") -> str:
+    """Report rows over a fact relation and a dimension relation (CTE names);
+    ``occupancy`` is the SQL expression of occupancy in terms of ``f`` (fact)
+    and ``d`` (dimension)."""
+    return f"""
+SELECT *, CASE station_status WHEN 'Critical Empty' THEN '#FF0000'
+                              WHEN 'Critical Full' THEN '#1E90FF'
+                              WHEN 'Normal' THEN '#32CD32' ELSE '#808080' END AS point_color
+FROM (
+    SELECT *, CASE WHEN occupancy_rate <= 10 THEN 'Critical Empty'
+                   WHEN occupancy_rate >= 90 THEN 'Critical Full'
+                   ELSE 'Normal' END AS station_status
+    FROM (
+        SELECT f.station_id, f.hour_ts, f.station_id_hour_ts, d.name AS station_name,
+               d.short_name, d.lat, d.lon, d.capacity,
+               f.avg_bikes_available AS available_bikes,
+               f.avg_docks_available AS available_docks,
+               CAST({occupancy} AS DOUBLE) AS occupancy,
+               CASE WHEN d.capacity > 0
+                    THEN round_even(({occupancy}) / d.capacity * 100 * 100, 0) / 100 + 0.0
+                    ELSE 0.0 END AS occupancy_rate,
+               f.last_reported_ts
+        FROM {fact} f LEFT JOIN {dim} d ON f.station_id = d.station_id))
+"""
+
+
 def report_sql(occupancy: str) -> str:
     """Report over the fact and dimension CTEs; ``occupancy`` is the SQL
     expression of occupancy in terms of ``f`` (fact) and ``d`` (dimension)."""
