@@ -230,3 +230,7 @@ STATION_REPORT_TABLE = T.StructType(
         T.StructField("hour_date", T.DateType()),
     ]
 )
+
+# The raw status table as the refresh stores it: partitioned by load_id, the
+# identity of the batch of landed documents that produced the rows.
+RAW_STATUS_TABLE = T.StructType(STATUS_SNAPSHOTS.fields + [T.StructField("load_id", T.StringType())])

@@ -16,7 +16,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from dockwise import schemas
 
@@ -107,21 +106,31 @@ def typed_field(elem: Column, name: str, spark_type: str, json_prefix: str) -> C
     return F.when(_json_type(v).startswith(json_prefix), F.try_variant_get(v, "$", spark_type))
 
 
-def records(docs: DataFrame, feed: str) -> DataFrame:
+def valid_documents(docs: DataFrame, feed: str | None = None, once_per_fetch: bool = False
+                    ) -> DataFrame:
+    """Parsed valid documents (of ``feed`` if given); with ``once_per_fetch``
+    only one landed copy of each fetch is kept."""
+    if feed is not None:
+        docs = docs.where(F.col("feed") == feed)
+    valid = parsed(docs).where(F.col("reason").isNull())
+    return one_document_per_fetch(valid) if once_per_fetch else valid
+
+
+def records(docs: DataFrame, feed: str, once_per_fetch: bool = False) -> DataFrame:
     """One row per element of ``data.stations`` of each valid document of
     ``feed``, with its 0-based position as record_index."""
-    valid = parsed(docs.where(F.col("feed") == feed)).where(F.col("reason").isNull())
+    valid = valid_documents(docs, feed, once_per_fetch)
     return valid.select(
         *DOC_COLUMNS, "fetched_at",
         F.posexplode("stations").alias("record_index", "elem"),
     )
 
 
-def status_records(docs: DataFrame) -> DataFrame:
+def status_records(docs: DataFrame, once_per_fetch: bool = False) -> DataFrame:
     """Typed status records of the valid station_status documents."""
     e = F.col("elem")
     vt_type = schemas.VEHICLE_TYPES.simpleString()
-    return records(docs, "station_status").select(
+    return records(docs, "station_status", once_per_fetch).select(
         *DOC_COLUMNS,
         F.col("record_index").cast("int").alias("record_index"),
         text_field(e, "station_id").alias("station_id"),
@@ -133,10 +142,10 @@ def status_records(docs: DataFrame) -> DataFrame:
     )
 
 
-def info_records(docs: DataFrame) -> DataFrame:
+def info_records(docs: DataFrame, once_per_fetch: bool = False) -> DataFrame:
     """Typed station information records of the valid documents."""
     e = F.col("elem")
-    return records(docs, "station_information").select(
+    return records(docs, "station_information", once_per_fetch).select(
         *DOC_COLUMNS,
         F.col("record_index").cast("int").alias("record_index"),
         text_field(e, "station_id").alias("station_id"),
@@ -155,8 +164,9 @@ def info_records(docs: DataFrame) -> DataFrame:
 
 def one_document_per_fetch(docs: DataFrame) -> DataFrame:
     """Keep one landed document per fetch_id (the earliest landed, then the
-    smallest doc_id): a fetch landed twice counts once.  Documents are
-    small in number next to their records, so this runs before parsing."""
+    smallest doc_id): a fetch landed twice counts once.  Only the small
+    (fetch_id, doc_id) choice is aggregated; the bodies are joined back, so
+    no document text goes through the aggregation."""
     first = docs.groupBy("fetch_id").agg(F.min(F.struct("landed_at", "doc_id")).alias("first"))
     return docs.join(first.select("fetch_id", F.col("first.doc_id").alias("doc_id")), ["fetch_id", "doc_id"])
 
@@ -196,6 +206,13 @@ def infer_record_schema(docs: DataFrame, feed: str = "station_status") -> DataFr
     return counts.select("field_name", inferred.alias("inferred_type"), "present_in")
 
 
-def status_row_schema() -> T.StructType:
-    """The raw status table's columns, as records are appended to it."""
-    return schemas.STATUS_SNAPSHOTS
+def raw_status_rows(recs: DataFrame, loaded_at: Column | None = None) -> DataFrame:
+    """Status records in the raw status table's columns: a NULL station_id
+    becomes '', loaded_at is the time of the load."""
+    loaded = loaded_at if loaded_at is not None else F.current_timestamp()
+    return recs.select(
+        F.coalesce(F.col("station_id"), F.lit("")).alias("station_id"),
+        "fetch_id", "record_index", "system_id",
+        *STATUS_COUNT_FIELDS[:5], *STATUS_FLAG_FIELDS, "last_reported",
+        "vehicle_types_available", "fetched_at", loaded.alias("loaded_at"),
+    )
