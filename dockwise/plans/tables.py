@@ -289,3 +289,23 @@ def run_key_ordered_write(spark: SparkSession, source_dir: str) -> DataFrame:
     path = f"{run_folder(spark, 'hourly_fact')}/hourly_fact"
     models.write_keyed(models.hourly_fact(raw.status(spark, source_dir)), path)
     return store.read_stored(spark, path, schemas.HOURLY_FACT_TABLE)
+
+
+def run_jdbc_staging_transfer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stage all snapshots in an embedded in-memory database in batches, read
+    them back in chunks of at most 20,000 rows, keep the result as a table
+    and drop the database."""
+    from dockwise.sources import jdbc
+
+    prepare(spark)
+    status = raw.status(spark, source_dir)
+    url = jdbc.embedded_url()
+    try:
+        n = jdbc.write_staging(status, url, "RAW_STATION_STATUS")
+        back = jdbc.read_staging(spark, url, "RAW_STATION_STATUS", n)
+        back = back.select(*text.complex_to_json(status).columns)
+        path = f"{run_folder(spark, 'staging_copy')}/raw_station_status"
+        store.replace(back, path)
+    finally:
+        jdbc.drop_embedded(spark, url)
+    return spark.read.parquet(path)

@@ -122,3 +122,11 @@ SELECT * FROM (VALUES
 """
 
 MATERIALIZE_MODEL_SQL = DIM_STATION_SQL
+
+JDBC_STAGING_TRANSFER_SQL = """
+SELECT station_id, fetch_id, record_index, system_id, num_bikes_available, num_ebikes_available,
+       num_bikes_disabled, num_docks_available, num_docks_disabled, is_installed, is_renting,
+       is_returning, last_reported, CAST(to_json(vehicle_types_available) AS VARCHAR)
+           AS vehicle_types_available, fetched_at, loaded_at
+FROM status_snapshots
+"""

@@ -3,7 +3,8 @@
 Every job calls :func:`prepare` first: hours and dates in this library are
 UTC, whatever the caller's session zone is.  Stored tables written by the
 ready-made jobs live under the folder the cluster names in
-``spark.checkpoint.dir``; the library never invents a machine-local folder.
+``spark.checkpoint.dir``; only a local-mode session without one gets a
+temporary folder.
 """
 
 from __future__ import annotations
@@ -14,8 +15,10 @@ from pyspark.sql import SparkSession
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Pin the session zone to UTC so hour and date arithmetic is UTC."""
+    """Pin the session zone to UTC so hour and date arithmetic is UTC, and
+    make sure checkpoints have a folder."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    shared_dir(spark)
     return spark
 
 
@@ -23,7 +26,10 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide checkpoint folder of this session.
 
     Read from ``spark.checkpoint.dir`` or from ``SparkContext.setCheckpointDir``.
-    Raises when neither is set: a job must not fall back to a local folder.
+    When neither is set, a session in local mode (one machine, so a local
+    folder is shared by all of its tasks) gets a fresh temporary folder;
+    on a cluster this raises instead, because tasks on other machines could
+    not see a local folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -31,6 +37,11 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if spark.sparkContext.master.startswith("local"):
+        import tempfile
+
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="dockwise-"))
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
     raise RuntimeError(
         "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
     )
