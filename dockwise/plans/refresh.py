@@ -127,9 +127,12 @@ def hourly_refresh(spark: SparkSession, docs: DataFrame, folder: str, fail_on_er
     notify("raw_station_status")
 
     if store.exists(spark, paths["raw_station_info"]):
-        info_table = spark.read.parquet(paths["raw_station_info"])
-        models.write_dim(models.dim_station(info_table), paths["dim_station"])
-        notify("dim_station")
+        dim_rows = models.dim_station(spark.read.parquet(paths["raw_station_info"]))
+    else:
+        # No information document yet: the dimension is empty, not absent.
+        dim_rows = spark.createDataFrame([], schemas.DIM_STATION)
+    models.write_dim(dim_rows, paths["dim_station"])
+    notify("dim_station")
 
     if batch is not None:
         dates = _dates_of(batch)
@@ -143,8 +146,7 @@ def hourly_refresh(spark: SparkSession, docs: DataFrame, folder: str, fail_on_er
         _overwrite_dates(models.with_hour_date(models.hourly_fact(in_dates)), paths["hourly_fact"])
         notify("hourly_fact")
         fact = models.read_fact(spark, paths["hourly_fact"]).where(F.to_date("hour_ts").isin(dates))
-        dim = models.read_dim(spark, paths["dim_station"]) if store.exists(spark, paths["dim_station"]) \
-            else spark.createDataFrame([], schemas.DIM_STATION)
+        dim = models.read_dim(spark, paths["dim_station"])
         _overwrite_dates(models.with_hour_date(models.station_report(fact, dim)), paths["station_report"])
         notify("station_report")
 
