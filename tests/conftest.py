@@ -1,11 +1,17 @@
 import os
 import sys
 import tempfile
+import time
 
 import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
+# Spark hands timestamps to Python in the process's local zone; pin it to
+# UTC so tests read hours as the library computes them.
+os.environ["TZ"] = "UTC"
+time.tzset()
+
 
 @pytest.fixture(scope="session")
 def data_root() -> str:
