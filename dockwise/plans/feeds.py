@@ -19,8 +19,9 @@ def quarantine(docs: DataFrame, path: str) -> DataFrame:
 
 def _scan(spark: SparkSession, source_dir: str, feed: str) -> DataFrame:
     prepare(spark)
-    docs = raw.feed_documents(spark, source_dir)
-    quarantine(docs.where(docs.feed == feed), f"{run_folder(spark, 'quarantine')}/rejected_documents")
+    docs = feeds.parsed(feeds.spread(raw.feed_documents(spark, source_dir).where(f"feed = '{feed}'")))
+    docs = docs.checkpoint(eager=True)
+    quarantine(docs, f"{run_folder(spark, 'quarantine')}/rejected_documents")
     return feeds.status_records(docs) if feed == "station_status" else feeds.info_records(docs)
 
 
@@ -35,10 +36,10 @@ def run_info_feed_scan(spark: SparkSession, source_dir: str) -> DataFrame:
 def run_feed_document_validation(spark: SparkSession, source_dir: str) -> DataFrame:
     prepare(spark)
     path = f"{run_folder(spark, 'quarantine')}/rejected_documents"
-    quarantine(raw.feed_documents(spark, source_dir), path)
+    quarantine(feeds.spread(raw.feed_documents(spark, source_dir)), path)
     return spark.read.parquet(path)
 
 
 def run_infer_feed_schema(spark: SparkSession, source_dir: str) -> DataFrame:
     prepare(spark)
-    return feeds.infer_record_schema(raw.feed_documents(spark, source_dir), "station_status")
+    return feeds.infer_record_schema(feeds.spread(raw.feed_documents(spark, source_dir)), "station_status")

@@ -113,6 +113,8 @@ def hourly_refresh(spark: SparkSession, docs: DataFrame, folder: str, fail_on_er
         "rejected_documents", "raw_station_info", "raw_station_status", "dim_station",
         "hourly_fact", "station_report")}
     load_id = batch_id(docs)
+    # Parse every body once; the quarantine and both feeds read the result.
+    docs = feeds.parsed(feeds.spread(docs)).checkpoint(eager=True)
 
     quarantine_new(docs, paths["rejected_documents"])
     notify("rejected_documents")
@@ -163,8 +165,9 @@ def hourly_refresh(spark: SparkSession, docs: DataFrame, folder: str, fail_on_er
 def load_status_feed(spark: SparkSession, docs: DataFrame, raw_path: str) -> DataFrame | None:
     """Append the status records of landed documents newer than the raw
     table's mark (one document per fetch), in one write."""
-    status = feeds.raw_status_rows(feeds.status_records(docs, once_per_fetch=True))
-    return append_status_batch(spark, status, raw_path, batch_id(docs))
+    load_id = batch_id(docs)
+    status = feeds.raw_status_rows(feeds.status_records(feeds.spread(docs), once_per_fetch=True))
+    return append_status_batch(spark, status, raw_path, load_id)
 
 
 class StopRun(Exception):

@@ -14,7 +14,7 @@ produced by one ``posexplode``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockwise import schemas
@@ -37,14 +37,34 @@ def allow_duplicate_keys(spark) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
+def spread(docs: DataFrame) -> DataFrame:
+    """Spread documents over the cluster's cores when the input has fewer
+    partitions than cores (a few large files read as a few tasks), so
+    parsing runs in parallel."""
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    if docs.rdd.getNumPartitions() < cores:
+        return docs.repartition(cores)
+    return docs
+
+
 def parsed(docs: DataFrame) -> DataFrame:
     """Add ``doc`` (the parsed body, NULL when malformed), ``stations`` (the
-    records array, NULL when absent) and ``reason`` (NULL when valid)."""
+    records array, NULL when absent) and ``reason`` (NULL when valid).
+    Documents parsed already are returned as they are.
+
+    The body is parsed exactly once per document: the parse is produced by
+    exploding a one-element array, and the optimizer never copies a
+    generator's input into the filters and projections above it, as it
+    would copy a plain column expression.
+    """
+    if "stations" in docs.columns:
+        return docs
     allow_duplicate_keys(docs.sparkSession)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]")))
-    values = F.try_variant_get(wrapped, "$", "array<variant>")
-    doc = F.when(F.array_size(values) == 1, F.try_variant_get(wrapped, "$[0]", "variant"))
-    out = docs.withColumn("doc", doc)
+    parse = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]")))
+    once = docs.select("*", F.explode(F.array(parse)).alias("wrapped"))
+    values = F.try_variant_get(F.col("wrapped"), "$", "array<variant>")
+    doc = F.when(F.array_size(values) == 1, F.try_variant_get(F.col("wrapped"), "$[0]", "variant"))
+    out = once.withColumn("doc", doc).drop("wrapped")
     out = out.withColumn("stations", F.try_variant_get(F.col("doc"), "$.data.stations", "array<variant>"))
     reason = (
         F.when(F.col("doc").isNull(), F.lit(MALFORMED))
@@ -164,11 +184,11 @@ def info_records(docs: DataFrame, once_per_fetch: bool = False) -> DataFrame:
 
 def one_document_per_fetch(docs: DataFrame) -> DataFrame:
     """Keep one landed document per fetch_id (the earliest landed, then the
-    smallest doc_id): a fetch landed twice counts once.  Only the small
-    (fetch_id, doc_id) choice is aggregated; the bodies are joined back, so
-    no document text goes through the aggregation."""
-    first = docs.groupBy("fetch_id").agg(F.min(F.struct("landed_at", "doc_id")).alias("first"))
-    return docs.join(first.select("fetch_id", F.col("first.doc_id").alias("doc_id")), ["fetch_id", "doc_id"])
+    smallest doc_id): a fetch landed twice counts once.  A window over
+    fetch_id holds at most the few copies of one fetch, and the documents
+    are parsed once, before it."""
+    w = Window.partitionBy("fetch_id").orderBy("landed_at", "doc_id")
+    return docs.withColumn("_copy", F.row_number().over(w)).where(F.col("_copy") == 1).drop("_copy")
 
 
 def infer_record_schema(docs: DataFrame, feed: str = "station_status") -> DataFrame:

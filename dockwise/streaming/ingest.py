@@ -32,13 +32,13 @@ def ingest_batch(docs: DataFrame, batch_id: int, raw_path: str, seen_path: str,
                  quarantine_path: str) -> None:
     """Process one micro-batch of landed documents."""
     spark = docs.sparkSession
-    docs = docs.where(F.col("feed") == "station_status").checkpoint(eager=True)
+    docs = feeds.parsed(feeds.spread(docs.where(F.col("feed") == "station_status"))).checkpoint(eager=True)
     tag = F.lit(batch_id).cast("long").alias(BATCH_COLUMN)
 
     bad = feeds.invalid_documents(docs)
     _overwrite_batch(bad.select("*", tag), quarantine_path)
 
-    valid = feeds.parsed(docs).where(F.col("reason").isNull())
+    valid = docs.where(F.col("reason").isNull())
     # One document per fetch inside the batch, and none for fetches ingested
     # by earlier batches (this batch's own partition is ignored on replay).
     first = feeds.one_document_per_fetch(valid)
