@@ -126,3 +126,24 @@ def conformed_schema(schema: T.StructType, not_null: Sequence[str] = ()) -> T.St
         nullable = not (f.name in not_null or isinstance(target, T.TimestampType))
         fields.append(T.StructField(f.name, target, nullable))
     return T.StructType(fields)
+
+
+def flatten_records(df: DataFrame, sep: str = ".") -> DataFrame:
+    """Flatten nested records into ``parent.child`` columns at any depth.
+
+    Lists and maps stay whole in one column; a NULL record gives NULL
+    children.  One projection of field accesses, so pruning still reaches
+    the scan.
+    """
+    cols: list[Column] = []
+
+    def walk(prefix: str, expr: Column, dtype: T.DataType) -> None:
+        if isinstance(dtype, T.StructType):
+            for f in dtype.fields:
+                walk(f"{prefix}{sep}{f.name}" if prefix else f.name, expr.getField(f.name), f.dataType)
+        else:
+            cols.append(expr.alias(prefix))
+
+    for f in df.schema.fields:
+        walk(f.name, F.col(f"`{f.name}`"), f.dataType)
+    return df.select(*cols)

@@ -315,3 +315,24 @@ def run_nearest_empty_for_full(spark: SparkSession, source_dir: str) -> DataFram
 def run_current_station_status(spark: SparkSession, source_dir: str) -> DataFrame:
     prepare(spark)
     return current_station_status(raw.status(spark, source_dir))
+
+
+def station_net_flow(report: DataFrame) -> DataFrame:
+    """Hour-over-hour change of a station's mean available bikes and free
+    docks, for consecutive hours: a demand signal (bikes leaving or
+    arriving) that the occupancy snapshot alone does not show."""
+    from pyspark.sql import Window
+
+    w = Window.partitionBy("station_id").orderBy("hour_ts")
+    prev_hour = F.lag("hour_ts").over(w)
+    consecutive = prev_hour == F.col("hour_ts") - F.expr("INTERVAL 1 HOUR")
+    return report.select(
+        "station_id", "hour_ts",
+        F.when(consecutive, F.col("available_bikes") - F.lag("available_bikes").over(w)).alias("bikes_change"),
+        F.when(consecutive, F.col("available_docks") - F.lag("available_docks").over(w)).alias("docks_change"),
+        consecutive.alias("consecutive"),
+    ).where(F.col("consecutive")).drop("consecutive")
+
+
+def run_station_net_flow(spark: SparkSession, source_dir: str) -> DataFrame:
+    return station_net_flow(models.report_from_tables(spark, source_dir))

@@ -180,3 +180,15 @@ FROM (SELECT *, row_number() OVER (PARTITION BY station_id
       FROM status_snapshots WHERE station_id IS NOT NULL)
 WHERE rn = 1
 """
+
+STATION_NET_FLOW_SQL = f"""
+WITH {_REPORT},
+steps AS (
+    SELECT station_id, hour_ts,
+           lag(hour_ts) OVER w AS prev_hour,
+           available_bikes - lag(available_bikes) OVER w AS bikes_change,
+           available_docks - lag(available_docks) OVER w AS docks_change
+    FROM report WINDOW w AS (PARTITION BY station_id ORDER BY hour_ts))
+SELECT station_id, hour_ts, bikes_change, docks_change FROM steps
+WHERE prev_hour = hour_ts - INTERVAL 1 HOUR
+"""

@@ -43,3 +43,14 @@ def run_feed_document_validation(spark: SparkSession, source_dir: str) -> DataFr
 def run_infer_feed_schema(spark: SparkSession, source_dir: str) -> DataFrame:
     prepare(spark)
     return feeds.infer_record_schema(feeds.spread(raw.feed_documents(spark, source_dir)), "station_status")
+
+
+def run_flatten_info_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Information records with nested objects flattened to dotted columns
+    (rental_uris.android, rental_uris.ios), lists kept whole, for stores
+    without nested types."""
+    from dockwise.functions.text import flatten_records
+
+    prepare(spark)
+    docs = feeds.spread(raw.feed_documents(spark, source_dir))
+    return flatten_records(feeds.info_records(docs))

@@ -97,3 +97,10 @@ SELECT k AS field_name,
        present_in
 FROM counts
 """
+
+FLATTEN_INFO_RECORDS_SQL = (
+    "SELECT doc_id, fetch_id, system_id, record_index, station_id, name, short_name, region_id, "
+    "lat, lon, capacity, rental_methods, rental_uris.android AS \"rental_uris.android\", "
+    "rental_uris.ios AS \"rental_uris.ios\", station_type, external_id, eightd_has_key_dispenser, "
+    "electric_bike_surcharge_waiver, has_kiosk, fetched_at FROM (" + INFO_FEED_SCAN_SQL + ")"
+)

@@ -37,6 +37,29 @@ def allow_duplicate_keys(spark) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
+def landed_files(spark, path: str, feed: str) -> DataFrame:
+    """Landed feed files (one JSON document per file) as document rows.
+
+    ``path`` is a folder or glob.  The file path names the document
+    (doc_id is a hash of it), fetched_at and landed_at are the file's
+    modification time, which the fetcher stamps when it writes the body.
+    """
+    files = spark.read.option("wholetext", "true").text(path).select(
+        F.col("value").alias("body"),
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_modification_time").alias("modified"),
+    )
+    return files.select(
+        F.xxhash64("file_path").alias("doc_id"),
+        F.xxhash64("file_path").alias("fetch_id"),
+        F.regexp_extract("file_path", r"([^/]+)/[^/]+$", 1).alias("system_id"),
+        F.lit(feed).alias("feed"),
+        F.col("modified").alias("fetched_at"),
+        F.col("modified").alias("landed_at"),
+        "body",
+    )
+
+
 def spread(docs: DataFrame) -> DataFrame:
     """Spread documents over the cluster's cores when the input has fewer
     partitions than cores (a few large files read as a few tasks), so

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -63,6 +63,14 @@ def append(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     writer.parquet(path)
 
 
+def append_counted(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int:
+    """Append ``df`` in one write and return how many rows it wrote,
+    counted by an observation on the write itself (no second pass)."""
+    seen = Observation("append")
+    append(df.observe(seen, F.count(F.lit(1)).alias("rows")), path, partition_by)
+    return int(seen.get["rows"])
+
+
 def guarded_replace(df: DataFrame, path: str) -> bool:
     """Replace the table with ``df`` unless ``df`` is empty.  True if written."""
     if df.isEmpty():

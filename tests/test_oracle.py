@@ -34,6 +34,7 @@ CASES = {
     "feed_document_validation": (feeds.run_feed_document_validation,
                                  feeds_sql.FEED_DOCUMENT_VALIDATION_SQL),
     "infer_feed_schema": (feeds.run_infer_feed_schema, feeds_sql.INFER_FEED_SCHEMA_SQL),
+    "flatten_info_records": (feeds.run_flatten_info_records, feeds_sql.FLATTEN_INFO_RECORDS_SQL),
     "hourly_refresh": (refresh.run_hourly_refresh, refresh_sql.HOURLY_REFRESH_SQL),
     "refresh_rerun": (refresh.run_refresh_rerun, refresh_sql.REFRESH_RERUN_SQL),
 }
