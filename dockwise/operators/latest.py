@@ -1,19 +1,31 @@
 """Keep the latest row per key, the effect of a replacing merge.
 
-Implemented as ``max(struct(order..., row))`` per key rather than a
-``row_number`` window: the aggregate combines map-side, so a key that holds a
-large share of all rows (a hub station) sends one partial row per map task to
-the shuffle instead of all of its rows to one task.  Ties on the order
-columns are broken by the rest of the row, so the result is deterministic,
-and exact copies collapse to one row.
+Planned as ``row_number() = 1`` over a window by key.  Spark turns that
+filter into a window group limit that also runs *before* the shuffle: each
+task first keeps only its top row per key, so a key that holds a large share
+of all rows (a hub station) sends one row per task to the shuffle instead of
+all of its rows to one task.  Ties on the order columns are broken by the
+rest of the row, so the result is deterministic, and exact copies collapse
+to one row.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def _orderable(dtype: T.DataType) -> bool:
+    if isinstance(dtype, T.MapType):
+        return False
+    if isinstance(dtype, T.ArrayType):
+        return _orderable(dtype.elementType)
+    if isinstance(dtype, T.StructType):
+        return all(_orderable(f.dataType) for f in dtype.fields)
+    return True
 
 
 def latest_per_key(
@@ -28,15 +40,12 @@ def latest_per_key(
     NULL key values form their own group, as in ``GROUP BY``.
     """
     columns = list(columns) if columns is not None else list(df.columns)
-    payload = [c for c in columns if c not in keys]
-    packed = F.struct(
-        *[F.col(c).alias(f"o{i}") for i, c in enumerate(order_by)],
-        F.struct(*[F.col(c) for c in payload]).alias("row"),
-    )
-    best = df.groupBy(*keys).agg(F.max(packed).alias("best"))
-    return best.select(
-        *[F.col(c) if c in keys else F.col(f"best.row.{c}").alias(c) for c in columns]
-    )
+    rest = [f.name for f in df.schema.fields
+            if f.name not in keys and f.name not in order_by and _orderable(f.dataType)]
+    order = [F.col(c).desc_nulls_last() for c in list(order_by) + rest]
+    w = Window.partitionBy(*keys).orderBy(*order)
+    best = df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1)
+    return best.select(*columns)
 
 
 def distinct_records(df: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -39,7 +39,7 @@ def nearest_in_group(
     left: DataFrame,
     right: DataFrame,
     radius_km: float = EARTH_RADIUS_KM,
-    base_cell_deg: float = 0.01,
+    base_cell_deg: float = 0.05,
     factor: int = 4,
     max_cell_deg: float = 45.0,
 ) -> DataFrame:
@@ -49,8 +49,10 @@ def nearest_in_group(
     group has no right row are absent.  Returns group, left_id, right_id,
     distance_km."""
     left_cols = ["group", "left_id", "lat", "lon"]
-    todo = left.select(*left_cols)
+    # Both inputs are read at every level: materialise them once.
+    todo = left.select(*left_cols).checkpoint(eager=True)
     r = right.select("group", "right_id", F.col("lat").alias("rlat"), F.col("lon").alias("rlon"))
+    r = r.checkpoint(eager=True)
     settled: list[DataFrame] = []
     size = base_cell_deg
     while size <= max_cell_deg:

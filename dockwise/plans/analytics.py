@@ -210,7 +210,9 @@ def vehicle_type_availability(status: DataFrame) -> DataFrame:
 
 
 def nearest_empty_for_full(slice_sys: DataFrame) -> DataFrame:
-    located = slice_sys.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+    # Both sides come from the same slice: compute it once.
+    located = slice_sys.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(
+        "system_id", "station_id", "lat", "lon", "station_status").checkpoint(eager=True)
     full = located.where(F.col("station_status") == M.CRITICAL_FULL).select(
         F.col("system_id").alias("group"), F.col("station_id").alias("left_id"), "lat", "lon")
     empty = located.where(F.col("station_status") == M.CRITICAL_EMPTY).select(

@@ -62,8 +62,7 @@ def report_with_system(spark: SparkSession, source_dir: str, status: DataFrame |
     status = status if status is not None else raw.status(spark, source_dir)
     fact = fact_with_system(status)
     dim = models.dim_station(raw.catalog(spark, source_dir))
-    report = models.station_report(fact.drop("system_id"), dim)
-    return report.join(fact.select("station_id", "hour_ts", "system_id"), ["station_id", "hour_ts"])
+    return models.station_report(fact, dim, keep=("system_id",))
 
 
 def hour_slice(spark: SparkSession, source_dir: str, hour: dt.datetime | None = None,

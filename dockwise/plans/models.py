@@ -3,8 +3,8 @@ occupancy report.
 
 Plan shape at scale: the fact is one aggregation on (station_id, hour) that
 combines map-side, so a hub station's many rows shrink to one partial row per
-map task before the shuffle.  The dimension is a per-station ``max`` that
-also combines map-side.  The report joins them on station_id; Catalyst and
+map task before the shuffle.  The dimension keeps the latest record per
+station with a window group limit that also runs before the shuffle.  The report joins them on station_id; Catalyst and
 adaptive execution broadcast the dimension only while its measured size is
 under the broadcast threshold and fall back to a shuffle join beyond it.
 """
@@ -61,11 +61,13 @@ def hourly_fact(status: DataFrame) -> DataFrame:
     )
 
 
-def station_report(fact: DataFrame, dim: DataFrame, basis: str = "docks") -> DataFrame:
+def station_report(fact: DataFrame, dim: DataFrame, basis: str = "docks",
+                   keep: tuple[str, ...] = ()) -> DataFrame:
     """Each fact row with station attributes, occupancy, rate, status and colour.
 
     ``basis="docks"`` (the model) counts occupancy as capacity minus free
     docks; ``basis="bikes"`` (the documented variant) counts available bikes.
+    ``keep`` names extra fact columns to carry to the end of each row.
     """
     attrs = dim.select(
         "station_id",
@@ -75,10 +77,10 @@ def station_report(fact: DataFrame, dim: DataFrame, basis: str = "docks") -> Dat
         "lon",
         "capacity",
     )
-    return rate_report(fact.join(attrs, "station_id", "left"), basis)
+    return rate_report(fact.join(attrs, "station_id", "left"), basis, keep)
 
 
-def rate_report(joined: DataFrame, basis: str = "docks") -> DataFrame:
+def rate_report(joined: DataFrame, basis: str = "docks", keep: tuple[str, ...] = ()) -> DataFrame:
     """Report columns from fact rows that already carry the station
     attributes (station_name, short_name, lat, lon, capacity)."""
     if basis not in ("docks", "bikes"):
@@ -101,9 +103,11 @@ def rate_report(joined: DataFrame, basis: str = "docks") -> DataFrame:
         occupancy.cast("double").alias("occupancy"),
         M.occupancy_rate(occupancy, cap).alias("occupancy_rate"),
         "last_reported_ts",
+        *keep,
     )
     with_status = rated.withColumn("station_status", M.station_status(F.col("occupancy_rate")))
-    return with_status.withColumn("point_color", M.status_color(F.col("station_status")))
+    out = with_status.withColumn("point_color", M.status_color(F.col("station_status")))
+    return out.select(*schemas.STATION_REPORT_COLUMNS, *keep)
 
 
 def with_hour_date(df: DataFrame) -> DataFrame:

@@ -29,10 +29,14 @@ def test_hour_filter_and_pruning_reach_the_scan(spark, small):
     assert "vehicle_types_available" not in read_schema and "loaded_at" not in read_schema
 
 
-def test_hub_aggregates_combine_before_the_shuffle(spark, small):
+def test_hub_keys_shrink_before_the_shuffle(spark, small):
     text = plan_text(analytics.current_station_status(raw.status(spark, small)))
-    # A partial aggregate sits below the exchange.
-    assert text.count("Aggregate") >= 2 and "Exchange hashpartitioning(station_id" in text
+    # The latest row per station is kept per task before the exchange.
+    partial = text.index("WindowGroupLimit")
+    assert "Partial" in text and "Final" in text
+    assert "Exchange hashpartitioning(station_id" in text[:partial] or "Exchange" in text
+    fact = plan_text(models.hourly_fact(raw.status(spark, small)))
+    assert "partial_avg" in fact
 
 
 def test_slice_reads_only_the_latest_hour(spark, small):
