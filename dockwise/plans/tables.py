@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dockwise import schemas
-from dockwise.functions import metrics as M
 from dockwise.functions import text
 from dockwise.operators.latest import distinct_records, latest_per_key
 from dockwise.plans import models
