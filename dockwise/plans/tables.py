@@ -300,8 +300,8 @@ def run_jdbc_staging_transfer(spark: SparkSession, source_dir: str) -> DataFrame
     status = raw.status(spark, source_dir)
     url = jdbc.embedded_url()
     try:
-        n = jdbc.write_staging(status, url, "RAW_STATION_STATUS")
-        back = jdbc.read_staging(spark, url, "RAW_STATION_STATUS", n)
+        jdbc.write_staging(status, url, "RAW_STATION_STATUS")
+        back = jdbc.read_staging(spark, url, "RAW_STATION_STATUS")
         back = back.select(*text.complex_to_json(status).columns)
         path = f"{run_folder(spark, 'staging_copy')}/raw_station_status"
         store.replace(back, path)
