@@ -34,7 +34,6 @@ from dockwise.session import prepare, run_folder
 from dockwise.sources import feeds, raw, store
 
 Observer = Callable[[str], None]
-DAY = dt.timedelta(days=1)
 
 
 def batch_id(docs: DataFrame) -> str:
@@ -73,18 +72,20 @@ def append_status_batch(spark: SparkSession, rows: DataFrame, raw_path: str, loa
     ``load_id``, in one write; None when nothing is newer."""
     mark = status_mark(spark, raw_path, load_id)
     new = rows if mark is None else rows.where(F.col("fetched_at") > F.lit(mark))
-    new = new.withColumn("load_id", F.lit(load_id)).checkpoint(eager=True)
+    new = new.withColumn("fetch_date", F.to_date("fetched_at")).withColumn("load_id", F.lit(load_id))
+    new = new.checkpoint(eager=True)
     if new.isEmpty():
         return None
     (
-        new.sortWithinPartitions("station_id", "fetched_at")
+        new.repartitionByRange("fetch_date", "station_id", "fetched_at")
+        .sortWithinPartitions("fetch_date", "station_id", "fetched_at")
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("load_id").parquet(raw_path)
+        .partitionBy("fetch_date", "load_id").parquet(raw_path)
     )
     return (
         store.read_stored(spark, raw_path, schemas.RAW_STATUS_TABLE)
         .where(F.col("load_id") == F.lit(load_id))
-        .drop("load_id")
+        .drop("fetch_date", "load_id")
     )
 
 
@@ -139,12 +140,8 @@ def hourly_refresh(spark: SparkSession, docs: DataFrame, folder: str, fail_on_er
     if batch is not None:
         dates = _dates_of(batch)
         stored = store.read_stored(spark, paths["raw_station_status"], schemas.RAW_STATUS_TABLE)
-        lo = dt.datetime.combine(dates[0], dt.time(), tzinfo=dt.timezone.utc)
-        hi = dt.datetime.combine(dates[-1], dt.time(), tzinfo=dt.timezone.utc) + DAY
-        in_dates = stored.where(
-            (F.col("fetched_at") >= F.lit(lo)) & (F.col("fetched_at") < F.lit(hi))
-            & F.to_date("fetched_at").isin(dates)
-        )
+        # Partition pruning on fetch_date: only the touched dates are read.
+        in_dates = stored.where(F.col("fetch_date").isin(dates))
         _overwrite_dates(models.with_hour_date(models.hourly_fact(in_dates)), paths["hourly_fact"])
         notify("hourly_fact")
         fact = models.read_fact(spark, paths["hourly_fact"]).where(F.to_date("hour_ts").isin(dates))
@@ -212,7 +209,8 @@ def run_status_feed_load(spark: SparkSession, source_dir: str) -> DataFrame:
     first_doc = docs.where(F.col("feed") == "station_status").agg(F.min("fetched_at")).first()[0]
     raw_path = f"{run_folder(spark, 'raw_station_status')}/raw_station_status"
     seed = raw.status(spark, source_dir).where(F.col("fetched_at") < F.lit(first_doc))
-    seed.withColumn("load_id", F.lit("seed")).write.partitionBy("load_id").parquet(raw_path)
+    seed.withColumn("fetch_date", F.to_date("fetched_at")).withColumn("load_id", F.lit("seed")).write \
+        .partitionBy("fetch_date", "load_id").parquet(raw_path)
     appended = load_status_feed(spark, docs, raw_path)
     if appended is None:
         return spark.createDataFrame([], schemas.STATUS_SNAPSHOTS)

@@ -231,6 +231,10 @@ STATION_REPORT_TABLE = T.StructType(
     ]
 )
 
-# The raw status table as the refresh stores it: partitioned by load_id, the
-# identity of the batch of landed documents that produced the rows.
-RAW_STATUS_TABLE = T.StructType(STATUS_SNAPSHOTS.fields + [T.StructField("load_id", T.StringType())])
+# The raw status table as the refresh stores it: partitioned by fetch_date
+# (the UTC date of fetched_at, for pruning) and load_id (the identity of the
+# batch of landed documents that produced the rows).
+RAW_STATUS_TABLE = T.StructType(STATUS_SNAPSHOTS.fields + [
+    T.StructField("fetch_date", T.DateType()),
+    T.StructField("load_id", T.StringType()),
+])
