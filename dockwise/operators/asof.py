@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dockwise.operators.latest import latest_per_key
+
 
 def latest_before(
     events: DataFrame,
@@ -33,6 +35,12 @@ def latest_before(
     Returns the probe columns plus the payload columns.
     """
     probe_cols = probes.columns
+    if tie_order:
+        # Only the last event of a key at one time can ever be chosen: keep
+        # just that one (a top-1 per key and time that also runs before the
+        # shuffle), so a key's window holds one row per distinct time.
+        events = latest_per_key(events, [key, event_time], [tie_order],
+                                columns=[key, event_time, tie_order, *payload])
     ev = events.select(
         F.col(key).alias("_k"),
         F.col(event_time).alias("_t"),
