@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dockwise.functions import metrics as M
+from dockwise.functions import timeutil
 from dockwise.operators.ranking import global_positions
 from dockwise.plans import models
 from dockwise.session import prepare
@@ -34,7 +35,7 @@ def exact_sum(c: str) -> F.Column:
 
 def latest_hour(status: DataFrame) -> dt.datetime | None:
     """The latest report hour: the hour of the largest fetched_at (a scalar)."""
-    return status.agg(M.hour_floor(F.max("fetched_at"))).first()[0]
+    return timeutil.scalar(status, M.hour_floor(F.max("fetched_at")))
 
 
 def fact_with_system(status: DataFrame) -> DataFrame:

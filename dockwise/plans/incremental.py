@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from dockwise import schemas
 from dockwise.functions import metrics as M
+from dockwise.functions import timeutil
 from dockwise.functions.text import clean_text
 from dockwise.operators.asof import latest_before
 from dockwise.plans import models
@@ -42,7 +43,7 @@ def _after(col: str, mark, boundary: str) -> F.Column:
 def _newest_hour(spark: SparkSession, path: str, schema) -> dt.datetime | None:
     if not store.exists(spark, path):
         return None
-    return store.read_stored(spark, path, schema).agg(F.max("hour_ts")).first()[0]
+    return timeutil.scalar(store.read_stored(spark, path, schema), F.max("hour_ts"))
 
 
 def fact_increment(spark: SparkSession, status: DataFrame, fact_path: str,
@@ -136,7 +137,7 @@ def report_drift(inc: DataFrame, full: DataFrame) -> DataFrame:
 def schedule_bounds(status: DataFrame) -> tuple[dt.datetime, int] | None:
     """First run time H (the first whole hour after the earliest snapshot)
     and the index of the last run (the first run later than every load)."""
-    lo, last_load = status.agg(F.min("fetched_at"), F.max("loaded_at")).first()
+    lo, last_load = timeutil.scalars(status, F.min("fetched_at"), F.max("loaded_at"))
     if lo is None:
         return None
     first = lo.replace(minute=0, second=0, microsecond=0) + HOUR
@@ -218,7 +219,7 @@ def replayed_report(status: DataFrame, catalog: DataFrame, broadcast_hours: int
                 (first_lit + F.make_dt_interval(hours=F.col("k_last"))).alias("cutoff"))
     )
     # One row per hour of the span: a proven bound, so broadcast below it.
-    span_hours = int((last + 1) + (first - rows.agg(F.min("hour_ts")).first()[0]) // HOUR)
+    span_hours = int((last + 1) + (first - timeutil.scalar(rows, F.min("hour_ts"))) // HOUR)
     lookup = F.broadcast(last_run) if span_hours <= broadcast_hours else last_run
     visible = rows.join(lookup, "hour_ts").where(F.col("k0") <= F.col("k_last"))
     fact = models.hourly_fact(visible.drop("hour_ts", "k0", "k_last", "cutoff")).join(

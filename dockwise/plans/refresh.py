@@ -11,8 +11,10 @@ again on the same input:
   so a rerun selects the same rows and overwrites the same partition: a
   partial earlier attempt is replaced, nothing is appended twice;
 * the raw information and dimension tables are replaced whole;
-* the fact and report are recomputed for every date the batch touches,
-  from the raw table, and those date partitions are overwritten.
+* the fact and report are recomputed for the station-hours the batch
+  touches, from all stored rows of those hours, and upserted (only the
+  date partitions holding them are rewritten).  A repair mode rebuilds
+  whole dates from the raw table instead.
 
 Checks run only after all writes, on the stored tables.
 """
@@ -26,6 +28,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockwise import schemas
+from dockwise.functions import metrics as M
+from dockwise.functions import timeutil
 from dockwise.operators import quality as Q
 from dockwise.operators.latest import latest_per_key
 from dockwise.plans import models
@@ -34,15 +38,16 @@ from dockwise.session import prepare, run_folder
 from dockwise.sources import feeds, raw, store
 
 Observer = Callable[[str], None]
+HOUR = dt.timedelta(hours=1)
+KEY = "station_id_hour_ts"
 
 
 def batch_id(docs: DataFrame) -> str:
     """A deterministic name for a batch of landed documents."""
     n, last, digest = docs.agg(
-        F.count(F.lit(1)), F.max("landed_at"), F.bit_xor(F.xxhash64("doc_id"))
+        F.count(F.lit(1)), F.unix_micros(F.max("landed_at")), F.bit_xor(F.xxhash64("doc_id"))
     ).first()
-    stamp = last.strftime("%Y%m%dT%H%M%S%f") if last else "none"
-    return f"{stamp}-{n}-{(digest or 0) & 0xFFFFFFFF:08x}"
+    return f"{last if last is not None else 'none'}-{n}-{(digest or 0) & 0xFFFFFFFF:08x}"
 
 
 def quarantine_new(docs: DataFrame, path: str) -> None:
@@ -63,7 +68,7 @@ def status_mark(spark: SparkSession, raw_path: str, load_id: str | None = None):
     stored = store.read_stored(spark, raw_path, schemas.RAW_STATUS_TABLE)
     if load_id is not None:
         stored = stored.where(F.col("load_id") != F.lit(load_id))
-    return stored.agg(F.max("fetched_at")).first()[0]
+    return timeutil.scalar(stored, F.max("fetched_at"))
 
 
 def append_status_batch(spark: SparkSession, rows: DataFrame, raw_path: str, load_id: str
@@ -102,12 +107,59 @@ def _overwrite_dates(df: DataFrame, path: str) -> None:
     )
 
 
+def _refresh_models(spark: SparkSession, batch: DataFrame, paths: dict[str, str], recompute: str,
+                    notify: Observer | None = None) -> None:
+    """Recompute the fact and report rows the new status rows affect.
+
+    ``recompute="hours"`` (the default) recomputes every station-hour in the
+    hours the batch touches, from all stored rows of those hours (earlier
+    loads included), and upserts them: the work follows the batch, not the
+    table.  ``recompute="dates"`` rebuilds whole dates from the raw table
+    and overwrites their partitions, a repair that also restores a date
+    partition lost by an interrupted commit.
+    """
+    notify = notify or (lambda step: None)
+    stored = store.read_stored(spark, paths["raw_station_status"], schemas.RAW_STATUS_TABLE)
+    dim = models.read_dim(spark, paths["dim_station"])
+    if recompute == "dates":
+        dates = _dates_of(batch)
+        # Partition pruning on fetch_date: only the touched dates are read.
+        rows = stored.where(F.col("fetch_date").isin(dates))
+        _overwrite_dates(models.with_hour_date(models.hourly_fact(rows)), paths["hourly_fact"])
+        notify("hourly_fact")
+        fact = models.read_fact(spark, paths["hourly_fact"]).where(F.to_date("hour_ts").isin(dates))
+        _overwrite_dates(models.with_hour_date(models.station_report(fact, dim)), paths["station_report"])
+        notify("station_report")
+        return
+    if recompute != "hours":
+        raise ValueError("recompute must be 'hours' or 'dates'")
+    hours = timeutil.distinct_times(batch, M.hour_floor("fetched_at"))
+    dates = _dates_of(batch)
+    # Date partitions and a time range reach the scan; the exact hour list
+    # (one row per touched hour, a bounded list) is applied after it.
+    rows = stored.where(
+        F.col("fetch_date").isin(dates)
+        & (F.col("fetched_at") >= F.lit(hours[0])) & (F.col("fetched_at") < F.lit(hours[-1] + HOUR))
+        & M.hour_floor("fetched_at").isin(hours)
+    )
+    new_fact = models.with_hour_date(models.hourly_fact(rows))
+    store.upsert(spark, new_fact, paths["hourly_fact"], KEY, "hour_date", schemas.HOURLY_FACT_TABLE)
+    notify("hourly_fact")
+    fact = models.read_fact(spark, paths["hourly_fact"]).where(
+        F.to_date("hour_ts").isin(dates) & F.col("hour_ts").isin(hours))
+    new_report = models.with_hour_date(models.station_report(fact, dim))
+    store.upsert(spark, new_report, paths["station_report"], KEY, "hour_date", schemas.STATION_REPORT_TABLE)
+    notify("station_report")
+
+
 def hourly_refresh(spark: SparkSession, docs: DataFrame, folder: str, fail_on_error: bool = True,
-                   observer: Observer | None = None) -> DataFrame:
+                   observer: Observer | None = None, recompute: str = "hours") -> DataFrame:
     """One refresh from landed documents into the tables under ``folder``.
 
     ``observer`` is called with the name of each completed write (for
-    progress reporting).  Returns the stored report.
+    progress reporting).  ``recompute`` chooses what the new status rows
+    rebuild: the station-hours they touch (default) or whole dates (repair).
+    Returns the stored report.
     """
     notify = observer or (lambda step: None)
     paths = {t: f"{folder}/{t}" for t in (
@@ -138,16 +190,7 @@ def hourly_refresh(spark: SparkSession, docs: DataFrame, folder: str, fail_on_er
     notify("dim_station")
 
     if batch is not None:
-        dates = _dates_of(batch)
-        stored = store.read_stored(spark, paths["raw_station_status"], schemas.RAW_STATUS_TABLE)
-        # Partition pruning on fetch_date: only the touched dates are read.
-        in_dates = stored.where(F.col("fetch_date").isin(dates))
-        _overwrite_dates(models.with_hour_date(models.hourly_fact(in_dates)), paths["hourly_fact"])
-        notify("hourly_fact")
-        fact = models.read_fact(spark, paths["hourly_fact"]).where(F.to_date("hour_ts").isin(dates))
-        dim = models.read_dim(spark, paths["dim_station"])
-        _overwrite_dates(models.with_hour_date(models.station_report(fact, dim)), paths["station_report"])
-        notify("station_report")
+        _refresh_models(spark, batch, paths, recompute, notify)
 
     if not store.exists(spark, paths["station_report"]):
         return spark.createDataFrame([], schemas.STATION_REPORT_TABLE).select(*schemas.STATION_REPORT_COLUMNS)
@@ -206,7 +249,7 @@ def run_status_feed_load(spark: SparkSession, source_dir: str) -> DataFrame:
     status document, then load the landed status documents after its mark."""
     prepare(spark)
     docs = raw.feed_documents(spark, source_dir)
-    first_doc = docs.where(F.col("feed") == "station_status").agg(F.min("fetched_at")).first()[0]
+    first_doc = timeutil.scalar(docs.where(F.col("feed") == "station_status"), F.min("fetched_at"))
     raw_path = f"{run_folder(spark, 'raw_station_status')}/raw_station_status"
     seed = raw.status(spark, source_dir).where(F.col("fetched_at") < F.lit(first_doc))
     seed.withColumn("fetch_date", F.to_date("fetched_at")).withColumn("load_id", F.lit("seed")).write \

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dockwise import schemas
-from dockwise.functions import text
+from dockwise.functions import text, timeutil
 from dockwise.operators.latest import distinct_records, latest_per_key
 from dockwise.plans import models
 from dockwise.session import prepare, run_folder
@@ -26,8 +26,8 @@ RECORD_KEY = ["fetch_id", "record_index"]
 # Scalars -------------------------------------------------------------------
 
 def midpoint_hour(status: DataFrame) -> dt.datetime:
-    """The hour halfway between the earliest and latest fetched_at."""
-    lo, hi = status.agg(F.min("fetched_at"), F.max("fetched_at")).first()
+    """The hour halfway between the earliest and latest fetched_at (UTC)."""
+    lo, hi = timeutil.scalars(status, F.min("fetched_at"), F.max("fetched_at"))
     return (lo + (hi - lo) / 2).replace(minute=0, second=0, microsecond=0)
 
 
@@ -37,7 +37,7 @@ def high_water_mark(spark: SparkSession, path: str, schema: T.StructType = schem
     or holds no rows.  Any other failure propagates: it is not an empty mark."""
     if not store.exists(spark, path):
         return None
-    return store.read_stored(spark, path, schema).agg(F.max("fetched_at")).first()[0]
+    return timeutil.scalar(store.read_stored(spark, path, schema), F.max("fetched_at"))
 
 
 # Raw-table operators ------------------------------------------------------
@@ -240,7 +240,7 @@ def run_guarded_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     day before it."""
     prepare(spark)
     catalog = raw.catalog(spark, source_dir)
-    latest = catalog.agg(F.max("fetched_at")).first()[0]
+    latest = timeutil.scalar(catalog, F.max("fetched_at"))
     path = f"{run_folder(spark, 'raw_station_info')}/raw_station_info"
     guarded_info_refresh(catalog_window(catalog, latest - dt.timedelta(hours=24)), path)
     guarded_info_refresh(catalog_window(catalog, latest), path)

@@ -74,7 +74,8 @@ def test_high_water_mark(spark, folder, small):
     assert tables.high_water_mark(spark, path) is None
     status = tables.raw.status(spark, small)
     store.append(status, path)
-    assert tables.high_water_mark(spark, path) == status.agg(F.max("fetched_at")).first()[0]
+    latest = status.agg(F.max("fetched_at")).first()[0].replace(tzinfo=dt.timezone.utc)
+    assert tables.high_water_mark(spark, path) == latest
 
 
 def test_incremental_append_is_idempotent(spark, folder, small):
