@@ -5,8 +5,9 @@ filter into a window group limit that also runs *before* the shuffle: each
 task first keeps only its top row per key, so a key that holds a large share
 of all rows (a hub station) sends one row per task to the shuffle instead of
 all of its rows to one task.  Ties on the order columns are broken by the
-rest of the row, so the result is deterministic, and exact copies collapse
-to one row.
+row's other scalar columns (comparing nested values would cost a large
+generated comparator for no practical gain), so the result is
+deterministic, and exact copies collapse to one row.
 """
 
 from __future__ import annotations
@@ -18,14 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _orderable(dtype: T.DataType) -> bool:
-    if isinstance(dtype, T.MapType):
-        return False
-    if isinstance(dtype, T.ArrayType):
-        return _orderable(dtype.elementType)
-    if isinstance(dtype, T.StructType):
-        return all(_orderable(f.dataType) for f in dtype.fields)
-    return True
+def _scalar(dtype: T.DataType) -> bool:
+    return not isinstance(dtype, (T.ArrayType, T.MapType, T.StructType))
 
 
 def latest_per_key(
@@ -41,7 +36,7 @@ def latest_per_key(
     """
     columns = list(columns) if columns is not None else list(df.columns)
     rest = [f.name for f in df.schema.fields
-            if f.name not in keys and f.name not in order_by and _orderable(f.dataType)]
+            if f.name not in keys and f.name not in order_by and _scalar(f.dataType)]
     order = [F.col(c).desc_nulls_last() for c in list(order_by) + rest]
     w = Window.partitionBy(*keys).orderBy(*order)
     best = df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1)
