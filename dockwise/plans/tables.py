@@ -44,17 +44,22 @@ def high_water_mark(spark: SparkSession, path: str, schema: T.StructType = schem
 
 def duplicate_snapshots(status: DataFrame) -> DataFrame:
     """Records stored more than once, with their copy count and whether all
-    copies are equal in every column (NULL equal to NULL)."""
+    copies are equal in every column (NULL equal to NULL).
+
+    Rows are first counted per (record, whole row): equal copies fold into
+    one version, map-side where they meet.  A record is identical when it
+    has a single version.
+    """
     whole = F.struct(*[F.col(c) for c in status.columns])
-    per_record = status.groupBy(*RECORD_KEY).agg(
-        F.count(F.lit(1)).alias("copies"), F.min(whole).alias("lo"), F.max(whole).alias("hi")
+    versions = status.groupBy(*RECORD_KEY, whole.alias("row")).agg(F.count(F.lit(1)).alias("n"))
+    per_record = versions.groupBy(*RECORD_KEY).agg(
+        F.sum("n").alias("copies"),
+        F.count(F.lit(1)).alias("versions"),
+        F.min("row.station_id").alias("station_id"),
+        F.min("row.fetched_at").alias("fetched_at"),
     )
     return per_record.where(F.col("copies") > 1).select(
-        *RECORD_KEY,
-        F.col("lo.station_id").alias("station_id"),
-        F.col("lo.fetched_at").alias("fetched_at"),
-        "copies",
-        F.col("lo").eqNullSafe(F.col("hi")).alias("identical"),
+        *RECORD_KEY, "station_id", "fetched_at", "copies", (F.col("versions") == 1).alias("identical"),
     )
 
 
