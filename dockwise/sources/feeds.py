@@ -149,31 +149,40 @@ def typed_field(elem: Column, name: str, spark_type: str, json_prefix: str) -> C
     return F.when(_json_type(v).startswith(json_prefix), F.try_variant_get(v, "$", spark_type))
 
 
-def valid_documents(docs: DataFrame, feed: str | None = None, once_per_fetch: bool = False
-                    ) -> DataFrame:
+def valid_documents(docs: DataFrame, feed: str | None = None, once_per_fetch: bool = False,
+                    strict: bool = False) -> DataFrame:
     """Parsed valid documents (of ``feed`` if given); with ``once_per_fetch``
-    only one landed copy of each fetch is kept."""
+    only one landed copy of each fetch is kept.  With ``strict`` an invalid
+    document fails the task that meets it instead of being left out."""
     if feed is not None:
         docs = docs.where(F.col("feed") == feed)
-    valid = parsed(docs).where(F.col("reason").isNull())
+    docs = parsed(docs)
+    if strict:
+        message = F.concat(F.lit("cannot load document "), F.col("doc_id").cast("string"),
+                           F.lit(": "), F.col("reason"))
+        docs = docs.withColumn(
+            "reason", F.when(F.col("reason").isNotNull(), F.raise_error(message)).otherwise(F.col("reason")))
+    valid = docs.where(F.col("reason").isNull())
     return one_document_per_fetch(valid) if once_per_fetch else valid
 
 
-def records(docs: DataFrame, feed: str, once_per_fetch: bool = False) -> DataFrame:
+def records(docs: DataFrame, feed: str, once_per_fetch: bool = False, strict: bool = False
+            ) -> DataFrame:
     """One row per element of ``data.stations`` of each valid document of
     ``feed``, with its 0-based position as record_index."""
-    valid = valid_documents(docs, feed, once_per_fetch)
+    valid = valid_documents(docs, feed, once_per_fetch, strict)
     return valid.select(
         *DOC_COLUMNS, "fetched_at",
         F.posexplode("stations").alias("record_index", "elem"),
     )
 
 
-def status_records(docs: DataFrame, once_per_fetch: bool = False) -> DataFrame:
-    """Typed status records of the valid station_status documents."""
+def status_records(docs: DataFrame, once_per_fetch: bool = False, strict: bool = False) -> DataFrame:
+    """Typed status records of the valid station_status documents (with
+    ``strict``, an invalid document fails the read)."""
     e = F.col("elem")
     vt_type = schemas.VEHICLE_TYPES.simpleString()
-    return records(docs, "station_status", once_per_fetch).select(
+    return records(docs, "station_status", once_per_fetch, strict).select(
         *DOC_COLUMNS,
         F.col("record_index").cast("int").alias("record_index"),
         text_field(e, "station_id").alias("station_id"),
@@ -185,10 +194,11 @@ def status_records(docs: DataFrame, once_per_fetch: bool = False) -> DataFrame:
     )
 
 
-def info_records(docs: DataFrame, once_per_fetch: bool = False) -> DataFrame:
-    """Typed station information records of the valid documents."""
+def info_records(docs: DataFrame, once_per_fetch: bool = False, strict: bool = False) -> DataFrame:
+    """Typed station information records of the valid documents (with
+    ``strict``, an invalid document fails the read)."""
     e = F.col("elem")
-    return records(docs, "station_information", once_per_fetch).select(
+    return records(docs, "station_information", once_per_fetch, strict).select(
         *DOC_COLUMNS,
         F.col("record_index").cast("int").alias("record_index"),
         text_field(e, "station_id").alias("station_id"),

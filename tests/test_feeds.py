@@ -80,3 +80,15 @@ def test_schema_inference(spark):
     assert got["vehicle_types_available"] == ("array", 1)
     assert got["num_docks_available"] == ("double", 1)
     assert got["x"] == ("bigint", 2)
+
+
+def test_strict_reads_fail_on_invalid_documents(spark):
+    import pytest
+
+    valid_only = docs(spark).where("doc_id in (1, 2)")
+    assert feeds.status_records(valid_only, strict=True).count() == 3
+    with pytest.raises(Exception, match="cannot load document"):
+        feeds.status_records(docs(spark), strict=True).collect()
+    # Valid JSON without data.stations fails too; it must not read as zero rows.
+    with pytest.raises(Exception, match="missing_stations"):
+        feeds.status_records(docs(spark).where("doc_id = 4"), strict=True).collect()
