@@ -92,3 +92,44 @@ def test_strict_reads_fail_on_invalid_documents(spark):
     # Valid JSON without data.stations fails too; it must not read as zero rows.
     with pytest.raises(Exception, match="missing_stations"):
         feeds.status_records(docs(spark).where("doc_id = 4"), strict=True).collect()
+
+
+def _expected(value, kind):
+    """The typed value a field should give, by its JSON type."""
+    if kind == "int":
+        return value if isinstance(value, int) and not isinstance(value, bool) else None
+    if kind == "text":
+        return value if isinstance(value, str) else None
+    if kind == "flag":
+        if isinstance(value, bool):
+            return int(value)
+        return value if isinstance(value, int) else None
+    raise AssertionError(kind)
+
+
+def test_round_trip_of_generated_records(spark):
+    import json
+
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    scalars = st.one_of(st.none(), st.booleans(), st.integers(-10**6, 10**6),
+                        st.floats(-1e3, 1e3, allow_nan=False, allow_infinity=False).filter(lambda f: f != int(f)),
+                        st.text(max_size=8))
+    record = st.fixed_dictionaries({}, optional={
+        "station_id": scalars, "num_bikes_available": scalars, "is_renting": scalars, "extra": scalars})
+
+    @settings(max_examples=15, deadline=None)
+    @given(st.lists(record, min_size=0, max_size=6))
+    def check(recs):
+        # Generated records, made up for the test, serialised by Python.
+        body = json.dumps({"data": {"stations": recs}}, ensure_ascii=bool(len(recs) % 2))
+        df = spark.createDataFrame([(1, 1, "s", "station_status", T0, T0, body)], schemas.FEED_DOCUMENTS)
+        got = sorted(feeds.status_records(df).collect(), key=lambda r: r.record_index)
+        assert [r.record_index for r in got] == list(range(len(recs)))
+        for r, rec in zip(got, recs):
+            assert r.station_id == _expected(rec.get("station_id"), "text")
+            assert r.num_bikes_available == _expected(rec.get("num_bikes_available"), "int")
+            assert r.is_renting == _expected(rec.get("is_renting"), "flag")
+
+    check()
