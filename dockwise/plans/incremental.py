@@ -1,13 +1,14 @@
 """Incremental runs of the fact and report models, full rebuilds, drift
 between them and the replay of the hourly schedule over the history.
 
-An incremental run reads the newest stored hour (a scalar, J2-style), takes
+An incremental run reads the newest stored hour (one scalar), takes
 only the snapshots after it -- the mark is a literal, so the filter reaches
 the Parquet scan -- and upserts the touched station-hours, rewriting only
-their date partitions.  ``boundary="strict"`` reproduces the reference
-filters (``>``), which lose a snapshot taken exactly on the hour and never
-revisit stored report hours; ``boundary="inclusive"`` (``>=``) recomputes the
-newest stored hour from all of its rows.
+their date partitions.  ``boundary="strict"`` takes only what is after
+the mark (``>``), as a plain hourly schedule does; it loses a snapshot
+taken exactly on the hour and never revisits stored report hours.
+``boundary="inclusive"`` (``>=``) recomputes the newest stored hour from
+all of its rows.
 """
 
 from __future__ import annotations

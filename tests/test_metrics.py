@@ -48,7 +48,7 @@ def test_negative_zero_rate_is_zero(spark):
     assert rate == 0.0 and str(rate) == "0.0"
 
 
-def test_reference_thresholds(spark):
+def test_status_thresholds(spark):
     df = spark.createDataFrame([(10.0,), (90.0,), (50.0,), (None,)], "rate double")
     got = [r[0] for r in df.select(M.station_status(F.col("rate"))).collect()]
     assert got == ["Critical Empty", "Critical Full", "Normal", "Normal"]

@@ -6,7 +6,7 @@ from pyspark.sql import types as T
 from dockwise.functions import text
 
 
-def test_spaced_json_like_the_reference_cases(spark):
+def test_spaced_json_of_maps_and_lists(spark):
     maps = spark.createDataFrame([(1, {"key": "value"}), (2, {"foo": "bar"}), (3, None)],
                                  "id bigint, metadata map<string,string>")
     got = [r[0] for r in text.complex_to_json(maps, spaced=True).orderBy("id").select("metadata").collect()]
