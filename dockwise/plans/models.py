@@ -65,8 +65,8 @@ def station_report(fact: DataFrame, dim: DataFrame, basis: str = "docks",
                    keep: tuple[str, ...] = ()) -> DataFrame:
     """Each fact row with station attributes, occupancy, rate, status and colour.
 
-    ``basis="docks"`` (the model) counts occupancy as capacity minus free
-    docks; ``basis="bikes"`` (the documented variant) counts available bikes.
+    ``basis="docks"`` (the default) counts occupancy as capacity minus free
+    docks; ``basis="bikes"`` counts available bikes instead.
     ``keep`` names extra fact columns to carry to the end of each row.
     """
     attrs = dim.select(
@@ -192,5 +192,5 @@ def build_station_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def build_station_report_bike_basis(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The documented variant of the report, occupancy from available bikes."""
+    """The report variant whose occupancy is the available bikes."""
     return _build_report(spark, source_dir, "bikes")
