@@ -72,26 +72,40 @@ def status_mark(spark: SparkSession, raw_path: str, load_id: str | None = None):
 
 
 def append_status_batch(spark: SparkSession, rows: DataFrame, raw_path: str, load_id: str
-                        ) -> DataFrame | None:
+                        ) -> tuple[DataFrame | None, bool]:
     """Write the rows fetched after the stored mark into partition
-    ``load_id``, in one write; None when nothing is newer."""
+    ``load_id``, in one write.
+
+    Returns the batch's stored rows (None when nothing is newer) and whether
+    this call wrote them.  A batch whose partition is already complete (an
+    earlier run of the same input finished its write) is not written again.
+    """
     mark = status_mark(spark, raw_path, load_id)
     new = rows if mark is None else rows.where(F.col("fetched_at") > F.lit(mark))
     new = new.withColumn("fetch_date", F.to_date("fetched_at")).withColumn("load_id", F.lit(load_id))
     new = new.checkpoint(eager=True)
-    if new.isEmpty():
-        return None
+    wanted = new.count()
+    if wanted == 0:
+        return None, False
+    stored = (
+        store.read_stored(spark, raw_path, schemas.RAW_STATUS_TABLE)
+        .where(F.col("load_id") == F.lit(load_id))
+        if store.exists(spark, raw_path) else None
+    )
+    if stored is not None and stored.count() == wanted:
+        return stored.drop("fetch_date", "load_id"), False
     (
         new.repartitionByRange("fetch_date", "station_id", "fetched_at")
         .sortWithinPartitions("fetch_date", "station_id", "fetched_at")
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("fetch_date", "load_id").parquet(raw_path)
     )
-    return (
+    written = (
         store.read_stored(spark, raw_path, schemas.RAW_STATUS_TABLE)
         .where(F.col("load_id") == F.lit(load_id))
         .drop("fetch_date", "load_id")
     )
+    return written, True
 
 
 def _dates_of(rows: DataFrame) -> list[dt.date]:
@@ -178,7 +192,7 @@ def hourly_refresh(spark: SparkSession, docs: DataFrame, folder: str, fail_on_er
         notify("raw_station_info")
 
     status = feeds.raw_status_rows(feeds.status_records(docs, once_per_fetch=True))
-    batch = append_status_batch(spark, status, paths["raw_station_status"], load_id)
+    batch, _ = append_status_batch(spark, status, paths["raw_station_status"], load_id)
     notify("raw_station_status")
 
     if store.exists(spark, paths["raw_station_info"]):
@@ -207,7 +221,8 @@ def load_status_feed(spark: SparkSession, docs: DataFrame, raw_path: str) -> Dat
     table's mark (one document per fetch), in one write."""
     load_id = batch_id(docs)
     status = feeds.raw_status_rows(feeds.status_records(feeds.spread(docs), once_per_fetch=True))
-    return append_status_batch(spark, status, raw_path, load_id)
+    rows, written = append_status_batch(spark, status, raw_path, load_id)
+    return rows if written else None
 
 
 class StopRun(Exception):

@@ -43,3 +43,16 @@ def test_repair_mode_gives_the_same_fact(spark, data_root):
     by_dates, _ = two_batches(spark, src, "dates")
     assert rows(models.read_fact(spark, f"{by_hours}/hourly_fact")) == \
         rows(models.read_fact(spark, f"{by_dates}/hourly_fact"))
+
+
+def test_second_identical_status_load_appends_nothing(spark, data_root):
+    src = f"{data_root}/sf0.01"
+    docs = raw.feed_documents(spark, src)
+    path = f"{run_folder(spark, 'load')}/raw_station_status"
+    first = refresh.load_status_feed(spark, docs, path)
+    n = first.count()
+    assert n > 0
+    assert refresh.load_status_feed(spark, docs, path) is None
+    stored = store.read_stored(spark, path, schemas.RAW_STATUS_TABLE)
+    assert stored.count() == n
+    assert stored.groupBy("fetch_id", "record_index").count().where("count > 1").count() == 0
