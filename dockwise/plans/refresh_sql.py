@@ -12,13 +12,12 @@ _ONCE = """(doc_id IN (SELECT doc_id FROM (
 _VALID = """CASE WHEN json_valid(body)
     THEN coalesce(json_type(body, '$.data.stations') = 'ARRAY', false) ELSE false END"""
 
-_ONCE_SQL = _ONCE.format(valid=_VALID)
-
-_STATUS = STATUS_FEED_SCAN_SQL.replace("FROM feed_documents\n", f"FROM feed_documents WHERE {_ONCE_SQL} AND ", 1)
+# A predicate on feed_documents: the document is its fetch's first valid copy.
+FIRST_VALID_COPY_SQL = _ONCE.format(valid=_VALID)
 
 HOURLY_REFRESH_SQL = f"""
-WITH status_recs AS ({STATUS_FEED_SCAN_SQL.replace("WHERE feed = 'station_status'", f"WHERE {_ONCE_SQL} AND feed = 'station_status'")}),
-info_recs AS ({INFO_FEED_SCAN_SQL.replace("WHERE feed = 'station_information'", f"WHERE {_ONCE_SQL} AND feed = 'station_information'")}),
+WITH status_recs AS ({STATUS_FEED_SCAN_SQL.replace("WHERE feed = 'station_status'", f"WHERE {FIRST_VALID_COPY_SQL} AND feed = 'station_status'")}),
+info_recs AS ({INFO_FEED_SCAN_SQL.replace("WHERE feed = 'station_information'", f"WHERE {FIRST_VALID_COPY_SQL} AND feed = 'station_information'")}),
 fact AS ({HOURLY_FACT_SQL.replace('FROM status_snapshots', 'FROM status_recs')}),
 dim AS ({DIM_STATION_SQL.replace('FROM station_catalog', 'FROM info_recs')})
 {report_select('fact', 'dim')}
