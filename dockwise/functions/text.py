@@ -37,10 +37,12 @@ def clean_text_columns(df: DataFrame, null_tokens: Sequence[str] = NULL_TOKENS)
 
 
 def is_complex(dtype: T.DataType) -> bool:
+    """True for list, map and struct types."""
     return isinstance(dtype, (T.ArrayType, T.MapType, T.StructType))
 
 
 def complex_kind(dtype: T.DataType) -> str | None:
+    """'array', 'map' or 'struct' for complex types, else None."""
     if isinstance(dtype, T.ArrayType):
         return "array"
     if isinstance(dtype, T.MapType):
@@ -101,6 +103,7 @@ def warehouse_type(dtype: T.DataType) -> T.DataType:
 
 
 def conform_column(name: str, dtype: T.DataType) -> Column:
+    """One column cast to its warehouse type family."""
     target = warehouse_type(dtype)
     c = F.col(name)
     if is_complex(dtype):

@@ -16,6 +16,7 @@ EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def from_micros(micros: int | None) -> dt.datetime | None:
+    """A UTC datetime from epoch microseconds (None stays None)."""
     return None if micros is None else EPOCH + dt.timedelta(microseconds=int(micros))
 
 
@@ -26,6 +27,7 @@ def scalars(df: DataFrame, *exprs: Column) -> list[dt.datetime | None]:
 
 
 def scalar(df: DataFrame, expr: Column) -> dt.datetime | None:
+    """Evaluate one timestamp aggregate over ``df``."""
     return scalars(df, expr)[0]
 
 

@@ -45,6 +45,7 @@ def repeated_values(df: DataFrame, column: str) -> DataFrame:
 
 
 def unique(df: DataFrame, table: str, column: str) -> DataFrame:
+    """Distinct non-NULL values of ``column`` that repeat, as a check result."""
     failures = repeated_values(df, column).agg(F.count(F.lit(1)).alias("failures"))
     return _result(failures.select(F.lit(column).alias("column_name"), "failures"), table, "unique")
 
@@ -59,6 +60,7 @@ def unaccepted_values(df: DataFrame, column: str, accepted: Sequence[str]) -> Da
 
 
 def accepted_values(df: DataFrame, table: str, column: str, accepted: Sequence[str]) -> DataFrame:
+    """Distinct non-NULL values outside ``accepted``, as a check result."""
     failures = unaccepted_values(df, column, accepted).agg(F.count(F.lit(1)).alias("failures"))
     return _result(
         failures.select(F.lit(column).alias("column_name"), "failures"), table, "accepted_values"

@@ -33,6 +33,7 @@ def _seconds_between(later: str, earlier: str) -> F.Column:
 
 
 def critical_episodes(report: DataFrame) -> DataFrame:
+    """Runs of consecutive hours a station stayed critically empty or full."""
     runs = consecutive_runs(report, ["station_id"], "hour_ts", "station_status")
     return runs.where(F.col("station_status").isin(M.CRITICAL_EMPTY, M.CRITICAL_FULL)).select(
         "station_id", "station_status",
@@ -42,6 +43,7 @@ def critical_episodes(report: DataFrame) -> DataFrame:
 
 
 def station_daily_summary(report: DataFrame) -> DataFrame:
+    """Per station and UTC day: hours, critical hours and the rate's mean, min and max."""
     return report.groupBy("station_id", F.to_date("hour_ts").alias("day")).agg(
         F.count(F.lit(1)).alias("hours"),
         F.count_if(F.col("station_status") == M.CRITICAL_EMPTY).alias("critical_empty_hours"),
@@ -53,6 +55,7 @@ def station_daily_summary(report: DataFrame) -> DataFrame:
 
 
 def stale_reports(status: DataFrame, threshold_s: int = STALE_AFTER_S) -> DataFrame:
+    """Stations whose own report time lags the fetch by more than the threshold."""
     rows = status.where(F.col("station_id").isNotNull() & F.col("last_reported").isNotNull()).select(
         "station_id", (M.epoch_seconds(F.col("fetched_at")) - F.col("last_reported")).alias("age")
     )
@@ -65,6 +68,7 @@ def stale_reports(status: DataFrame, threshold_s: int = STALE_AFTER_S) -> DataFr
 
 
 def feed_availability(fetch_log: DataFrame) -> DataFrame:
+    """Per system, feed and day: attempts, successes, timeouts and mean latency."""
     latency_ms = (F.unix_micros("finished_at") - F.unix_micros("requested_at")) / F.lit(1000.0)
     daily = fetch_log.groupBy("system_id", "feed", F.to_date("requested_at").alias("day")).agg(
         F.count(F.lit(1)).alias("attempts"),
@@ -81,6 +85,7 @@ def feed_availability(fetch_log: DataFrame) -> DataFrame:
 
 
 def station_coverage(status: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Stations present in only one of the status and catalog tables, with row counts."""
     s = status.where(F.col("station_id").isNotNull()).groupBy("station_id").agg(
         F.count(F.lit(1)).alias("status_rows"))
     c = catalog.where(F.col("station_id").isNotNull()).groupBy("station_id").agg(
@@ -119,6 +124,7 @@ def capacity_mismatch(status: DataFrame, dim: DataFrame) -> DataFrame:
 
 
 def station_attribute_history(catalog: DataFrame) -> DataFrame:
+    """Validity intervals of each station's name, capacity and position."""
     per_fetch = latest_per_key(
         catalog.select("station_id", "fetched_at", "record_index", "name", "capacity", "lat", "lon"),
         ["station_id", "fetched_at"], ["record_index"],
@@ -136,6 +142,7 @@ def station_systems(status: DataFrame) -> DataFrame:
 
 
 def hour_of_day_profile(report: DataFrame, systems: DataFrame, bike_systems: DataFrame) -> DataFrame:
+    """Each station's mean rate and empty share by local hour of day."""
     zones = systems.join(bike_systems.select("system_id", "timezone"), "system_id", "left")
     local = report.join(zones.select("station_id", "timezone"), "station_id", "left").select(
         "station_id",
@@ -151,6 +158,7 @@ def hour_of_day_profile(report: DataFrame, systems: DataFrame, bike_systems: Dat
 
 
 def late_arrivals(status: DataFrame, threshold_s: int = LATE_AFTER_S) -> DataFrame:
+    """Per system and day: rows, rows loaded more than the threshold late, worst delay."""
     rows = status.select(
         "system_id", F.to_date("fetched_at").alias("day"),
         _seconds_between("loaded_at", "fetched_at").alias("delay"),
@@ -163,11 +171,13 @@ def late_arrivals(status: DataFrame, threshold_s: int = LATE_AFTER_S) -> DataFra
 
 
 def station_outage_gaps(fact: DataFrame) -> DataFrame:
+    """Runs of hours without status between a station's first and last hour."""
     gaps = missing_periods(fact, ["station_id"], "hour_ts")
     return gaps.withColumnRenamed("missing", "missing_hours")
 
 
 def approx_stations_per_hour(status: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Estimated distinct reporting stations per hour (HLL), with exact row counts."""
     rows = status.where(F.col("station_id").isNotNull())
     return rows.groupBy(M.hour_floor("fetched_at").alias("hour_ts")).agg(
         F.approx_count_distinct("station_id", rsd).cast("double").alias("stations_estimate"),
@@ -176,6 +186,7 @@ def approx_stations_per_hour(status: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def approx_occupancy_quantiles(report_sys: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Approximate median and 90th percentile of the rate per system and day."""
     rows = report_sys.where(F.col("occupancy_rate").isNotNull())
     q = rows.groupBy("system_id", F.to_date("hour_ts").alias("day")).agg(
         F.count(F.lit(1)).alias("rows"),
@@ -185,6 +196,7 @@ def approx_occupancy_quantiles(report_sys: DataFrame, accuracy: int = 10000) ->
 
 
 def feed_latency_quantiles(fetch_log: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Approximate median and 95th percentile response time per system and feed."""
     latency_ms = (F.unix_micros("finished_at") - F.unix_micros("requested_at")) / F.lit(1000.0)
     rows = fetch_log.where(F.col("finished_at").isNotNull()).select(
         "system_id", "feed", latency_ms.alias("latency_ms"))
@@ -197,6 +209,7 @@ def feed_latency_quantiles(fetch_log: DataFrame, accuracy: int = 10000) -> DataF
 
 
 def vehicle_type_availability(status: DataFrame) -> DataFrame:
+    """Hourly mean available vehicles per station and vehicle type."""
     rows = status.where(
         F.col("station_id").isNotNull() & F.col("vehicle_types_available").isNotNull()
     ).select(
@@ -211,6 +224,7 @@ def vehicle_type_availability(status: DataFrame) -> DataFrame:
 
 def nearest_empty_for_full(slice_sys: DataFrame) -> DataFrame:
     # Both sides come from the same slice: compute it once.
+    """For each critically full station, the nearest critically empty one of its system."""
     located = slice_sys.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(
         "system_id", "station_id", "lat", "lon", "station_status").checkpoint(eager=True)
     full = located.where(F.col("station_status") == M.CRITICAL_FULL).select(
@@ -225,6 +239,7 @@ def nearest_empty_for_full(slice_sys: DataFrame) -> DataFrame:
 
 
 def current_station_status(status: DataFrame) -> DataFrame:
+    """The latest status record of every station, with its report age."""
     cols = ["station_id", "system_id", "fetched_at", "record_index", "num_bikes_available",
             "num_ebikes_available", "num_docks_available", "is_installed", "is_renting",
             "is_returning", "last_reported"]
@@ -241,40 +256,48 @@ def current_station_status(status: DataFrame) -> DataFrame:
 # Jobs ----------------------------------------------------------------------
 
 def run_critical_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Critical episodes over the report built from the raw tables."""
     return critical_episodes(models.report_from_tables(spark, source_dir))
 
 
 def run_station_daily_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily station summary over the report built from the raw tables."""
     return station_daily_summary(models.report_from_tables(spark, source_dir))
 
 
 def run_stale_reports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stale reports in the raw status table."""
     prepare(spark)
     return stale_reports(raw.status(spark, source_dir))
 
 
 def run_feed_availability(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Feed availability from the fetch log."""
     prepare(spark)
     return feed_availability(raw.fetch_log(spark, source_dir))
 
 
 def run_station_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Coverage gaps between the status and catalog tables."""
     prepare(spark)
     return station_coverage(raw.status(spark, source_dir), raw.catalog(spark, source_dir))
 
 
 def run_capacity_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stations reporting more free docks than their current capacity."""
     prepare(spark)
     return capacity_mismatch(raw.status(spark, source_dir),
                              models.dim_station(raw.catalog(spark, source_dir)))
 
 
 def run_station_attribute_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Attribute history from the catalog."""
     prepare(spark)
     return station_attribute_history(raw.catalog(spark, source_dir))
 
 
 def run_hour_of_day_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hour-of-day profile in each system's local time."""
     prepare(spark)
     status = raw.status(spark, source_dir)
     return hour_of_day_profile(models.report_from_tables(spark, source_dir), station_systems(status),
@@ -282,39 +305,47 @@ def run_hour_of_day_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Late arrivals in the raw status table."""
     prepare(spark)
     return late_arrivals(raw.status(spark, source_dir))
 
 
 def run_station_outage_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Outage gaps in the hourly fact."""
     prepare(spark)
     return station_outage_gaps(models.hourly_fact(raw.status(spark, source_dir)))
 
 
 def run_approx_stations_per_hour(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate distinct stations per hour."""
     prepare(spark)
     return approx_stations_per_hour(raw.status(spark, source_dir))
 
 
 def run_approx_occupancy_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate rate quantiles per system and day."""
     return approx_occupancy_quantiles(dashboard.report_with_system(spark, source_dir))
 
 
 def run_feed_latency_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate feed latency quantiles."""
     prepare(spark)
     return feed_latency_quantiles(raw.fetch_log(spark, source_dir))
 
 
 def run_vehicle_type_availability(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hourly availability per vehicle type."""
     prepare(spark)
     return vehicle_type_availability(raw.status(spark, source_dir))
 
 
 def run_nearest_empty_for_full(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Nearest empty station for each full one in the latest hour."""
     return nearest_empty_for_full(dashboard.hour_slice(spark, source_dir, with_system=True))
 
 
 def run_current_station_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The live board of current station status."""
     prepare(spark)
     return current_station_status(raw.status(spark, source_dir))
 
@@ -335,4 +366,5 @@ def station_net_flow(report: DataFrame) -> DataFrame:
 
 
 def run_station_net_flow(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hour-over-hour net flow of bikes per station."""
     return station_net_flow(models.report_from_tables(spark, source_dir))

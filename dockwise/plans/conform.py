@@ -71,25 +71,30 @@ def write_with_sort_keys(df: DataFrame, path: str, keys=STATUS_SORT_KEY) -> None
 # Jobs ----------------------------------------------------------------------
 
 def run_detect_complex_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """List, map and struct columns of the raw tables."""
     return detect_complex_columns(spark, source_dir)
 
 
 def run_complex_to_json(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Status snapshots with the vehicle-type list as compact JSON."""
     prepare(spark)
     return text.complex_to_json(raw.status(spark, source_dir))
 
 
 def run_complex_to_json_spaced(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Catalog rows with lists and records as spaced JSON."""
     prepare(spark)
     return text.complex_to_json(raw.catalog(spark, source_dir), spaced=True)
 
 
 def run_conform_types(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Catalog rows cast to the warehouse type families."""
     prepare(spark)
     return text.conform_types(raw.catalog(spark, source_dir))
 
 
 def run_clean_text(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Catalog rows with NULL and 'None' text turned into ''."""
     prepare(spark)
     return text.clean_text_columns(raw.catalog(spark, source_dir))
 

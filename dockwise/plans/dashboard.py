@@ -89,6 +89,7 @@ def hour_slice(spark: SparkSession, source_dir: str, hour: dt.datetime | None =
 # Queries over a report or a slice -----------------------------------------
 
 def available_hours(report: DataFrame) -> DataFrame:
+    """Every report hour with its station count, the latest one flagged."""
     hours = report.groupBy("hour_ts").agg(F.count(F.lit(1)).alias("stations"))
     latest = hours.select(F.max("hour_ts")).scalar()
     return hours.withColumn("is_latest", F.coalesce(F.col("hour_ts") == latest, F.lit(False)))
@@ -111,6 +112,7 @@ def status_counts(slice_: DataFrame) -> DataFrame:
 
 
 def network_totals(slice_: DataFrame) -> DataFrame:
+    """Distinct stations and summed bikes, docks and capacity of a slice."""
     return slice_.agg(
         F.count_distinct("station_id").alias("stations"),
         exact_sum("available_bikes").alias("bikes"),
@@ -143,6 +145,7 @@ def map_points(slice_: DataFrame, limit: int = 1000,
 
 def critical_stations(slice_: DataFrame,
                       statuses: Sequence[str] = (M.CRITICAL_EMPTY, M.CRITICAL_FULL)) -> DataFrame:
+    """Slice rows whose status is one of ``statuses``."""
     return slice_.where(F.col("station_status").isin(list(statuses))).select(
         "station_id", "station_name", "station_status", "capacity", "available_bikes",
         "available_docks", "occupancy_rate", "lat", "lon",
@@ -160,10 +163,12 @@ def _status_counts_by(report: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def hourly_trend(report: DataFrame) -> DataFrame:
+    """Per hour: stations in each status and total available bikes."""
     return _status_counts_by(report, ["hour_ts"])
 
 
 def system_hourly_health(report_sys: DataFrame) -> DataFrame:
+    """Per system and hour: stations in each status and the critical share."""
     counts = _status_counts_by(report_sys, ["system_id", "hour_ts"]).drop("bikes")
     share = (F.col("critical_empty") + F.col("critical_full")) / F.col("stations")
     return counts.withColumn("critical_share", share)
@@ -189,40 +194,50 @@ def top_critical_stations(report: DataFrame, n: int = 20) -> DataFrame:
 # Jobs ----------------------------------------------------------------------
 
 def run_available_hours(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hour selector over the report built from the raw tables."""
     return available_hours(models.report_from_tables(spark, source_dir))
 
 
 def run_latest_hour_slice(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The report rows of the latest hour."""
     return hour_slice(spark, source_dir)
 
 
 def run_status_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stations per status in the latest hour."""
     return status_counts(hour_slice(spark, source_dir))
 
 
 def run_network_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Network totals for the latest hour."""
     return network_totals(hour_slice(spark, source_dir))
 
 
 def run_station_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ranked station table for the latest hour, emptiest first."""
     return station_breakdown(hour_slice(spark, source_dir))
 
 
 def run_map_points(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Map layer for the latest hour, at most 1,000 points."""
     return map_points(hour_slice(spark, source_dir), limit=1000)
 
 
 def run_critical_stations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Critically empty and full stations of the latest hour."""
     return critical_stations(hour_slice(spark, source_dir))
 
 
 def run_hourly_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Network trend per hour."""
     return hourly_trend(models.report_from_tables(spark, source_dir))
 
 
 def run_system_hourly_health(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per-system health per hour."""
     return system_hourly_health(report_with_system(spark, source_dir))
 
 
 def run_top_critical_stations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 stations with the most critically empty hours."""
     return top_critical_stations(models.report_from_tables(spark, source_dir))

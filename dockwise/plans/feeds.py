@@ -26,14 +26,17 @@ def _scan(spark: SparkSession, source_dir: str, feed: str) -> DataFrame:
 
 
 def run_status_feed_scan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed status records of the landed status documents."""
     return _scan(spark, source_dir, "station_status")
 
 
 def run_info_feed_scan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed information records of the landed information documents."""
     return _scan(spark, source_dir, "station_information")
 
 
 def run_feed_document_validation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landed documents that cannot be loaded, kept in a quarantine table."""
     prepare(spark)
     path = f"{run_folder(spark, 'quarantine')}/rejected_documents"
     quarantine(feeds.spread(raw.feed_documents(spark, source_dir)), path)
@@ -41,6 +44,7 @@ def run_feed_document_validation(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def run_infer_feed_schema(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Field names and inferred types of the landed status records."""
     prepare(spark)
     return feeds.infer_record_schema(feeds.spread(raw.feed_documents(spark, source_dir)), "station_status")
 

@@ -253,10 +253,12 @@ def _fact_job(spark: SparkSession, source_dir: str, boundary: str) -> DataFrame:
 
 
 def run_fact_incremental_strict(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Two runs of the fact split at the midpoint hour, strict filter."""
     return _fact_job(spark, source_dir, "strict")
 
 
 def run_fact_incremental_inclusive(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Two runs of the fact split at the midpoint hour, inclusive filter."""
     return _fact_job(spark, source_dir, "inclusive")
 
 
@@ -268,10 +270,12 @@ def _report_job(spark: SparkSession, source_dir: str, boundary: str) -> DataFram
 
 
 def run_report_incremental_strict(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Two runs of fact and report split at the midpoint hour, strict filters."""
     return _report_job(spark, source_dir, "strict")
 
 
 def run_report_incremental_inclusive(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Two runs of fact and report split at the midpoint hour, inclusive filters."""
     return _report_job(spark, source_dir, "inclusive")
 
 
@@ -289,6 +293,7 @@ def run_full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_report_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where the strict two-run report differs from a full rebuild."""
     inc = run_report_incremental_strict(spark, source_dir)
     return report_drift(inc, models.report_from_tables(spark, source_dir))
 

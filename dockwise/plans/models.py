@@ -130,18 +130,21 @@ def write_keyed(df: DataFrame, path: str) -> None:
 
 
 def read_fact(spark: SparkSession, path: str) -> DataFrame:
+    """Read a stored fact table (without its partition column)."""
     return store.read_stored(spark, path, schemas.HOURLY_FACT_TABLE).select(
         *schemas.HOURLY_FACT_COLUMNS
     )
 
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:
+    """Read a stored report table (without its partition column)."""
     return store.read_stored(spark, path, schemas.STATION_REPORT_TABLE).select(
         *schemas.STATION_REPORT_COLUMNS
     )
 
 
 def read_dim(spark: SparkSession, path: str) -> DataFrame:
+    """Read a stored dimension table."""
     return store.read_stored(spark, path, schemas.DIM_STATION)
 
 

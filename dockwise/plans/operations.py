@@ -170,6 +170,7 @@ def score(features: DataFrame, model: DataFrame, threshold: float = 0.5) -> Data
 
 
 def stockout_forecast(report: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """Each station's latest hour scored for a stock-out in the next hour."""
     feats = _features(report).checkpoint(eager=True)
     model = fit_stockout_model(feats)
     latest = feats.groupBy("station_id").agg(F.max("hour_ts").alias("hour_ts"))
@@ -183,6 +184,7 @@ def stockout_forecast(report: DataFrame, threshold: float = 0.5) -> DataFrame:
 
 
 def run_stockout_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Next-hour stock-out forecast from the report built from the raw tables."""
     from dockwise.plans import models
 
     return stockout_forecast(models.report_from_tables(spark, source_dir))

@@ -61,6 +61,7 @@ def _column_results(df: DataFrame) -> DataFrame:
 
 
 def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Not-null check on the status table's key and measure columns."""
     prepare(spark)
     status = raw.status(spark, source_dir)
     cols = ["station_id", "fetched_at", "num_bikes_available", "num_docks_available"]
@@ -68,6 +69,7 @@ def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Uniqueness check on the landed documents' identifiers."""
     prepare(spark)
     docs = raw.feed_documents(spark, source_dir)
     return _column_results(
@@ -76,6 +78,7 @@ def check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_accepted_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Station types outside the accepted list, with row counts."""
     prepare(spark)
     return Q.unaccepted_values(raw.catalog(spark, source_dir), "station_type", STATION_TYPES)
 

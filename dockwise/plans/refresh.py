@@ -232,6 +232,7 @@ class StopRun(Exception):
 # Jobs ----------------------------------------------------------------------
 
 def run_hourly_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One end-to-end refresh of the landed documents into fresh tables."""
     prepare(spark)
     return hourly_refresh(spark, raw.feed_documents(spark, source_dir), run_folder(spark, "refresh"))
 
@@ -253,6 +254,7 @@ def refresh_after_stops(spark: SparkSession, docs: DataFrame, folder: str, stop_
 
 
 def run_refresh_rerun(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A refresh stopped after two of its writes, then run to completion and once more."""
     prepare(spark)
     docs = raw.feed_documents(spark, source_dir)
     return refresh_after_stops(spark, docs, run_folder(spark, "refresh_rerun"),

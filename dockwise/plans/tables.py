@@ -166,25 +166,30 @@ def run_dedupe_raw_status(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_keep_latest_per_key(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The last record of each station within each status document."""
     prepare(spark)
     return keep_latest_per_key(raw.status(spark, source_dir))
 
 
 def run_duplicate_snapshots(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Status records stored more than once."""
     prepare(spark)
     return duplicate_snapshots(raw.status(spark, source_dir))
 
 
 def run_load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per status fetch attempt: records reported against rows landed."""
     prepare(spark)
     return load_audit(raw.fetch_log(spark, source_dir), raw.status(spark, source_dir))
 
 
 def run_schema_probe(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Column count and emptiness of each raw table."""
     return schema_probe(spark, source_dir)
 
 
 def run_high_water_mark(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The status table's largest fetched_at and its row count."""
     prepare(spark)
     return raw.status(spark, source_dir).agg(
         F.max("fetched_at").alias("mark"), F.count(F.lit(1)).alias("rows"))
@@ -202,6 +207,7 @@ def run_incremental_raw_load(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_read_declared_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The raw status table read by its logical name."""
     prepare(spark)
     return read_logical(spark, source_dir, "raw_station_status")
 
@@ -263,6 +269,7 @@ def run_copy_table(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_create_table_if_absent(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Create the conformed raw status table if absent; describe it."""
     prepare(spark)
     schema = spark.read.parquet(raw.table_path(source_dir, "status_snapshots")).schema
     path = f"{run_folder(spark, 'raw_station_status')}/raw_station_status"
@@ -270,6 +277,7 @@ def run_create_table_if_absent(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def run_materialize_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The dimension materialised as a table."""
     prepare(spark)
     dim = models.dim_station(raw.catalog(spark, source_dir))
     path = f"{run_folder(spark, 'dim_station')}/dim_station"
@@ -289,6 +297,7 @@ def run_keyed_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_key_ordered_write(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fact written by date, key-ordered in each file, read back."""
     prepare(spark)
     path = f"{run_folder(spark, 'hourly_fact')}/hourly_fact"
     models.write_keyed(models.hourly_fact(raw.status(spark, source_dir)), path)

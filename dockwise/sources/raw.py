@@ -22,20 +22,25 @@ def read_raw(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 
 def status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The status snapshots table."""
     return read_raw(spark, source_dir, "status_snapshots")
 
 
 def catalog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The station catalog table."""
     return read_raw(spark, source_dir, "station_catalog")
 
 
 def fetch_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fetch log table."""
     return read_raw(spark, source_dir, "fetch_log")
 
 
 def feed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The landed feed documents table."""
     return read_raw(spark, source_dir, "feed_documents")
 
 
 def bike_systems(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The bike systems table."""
     return read_raw(spark, source_dir, "bike_systems")
