@@ -112,11 +112,13 @@ def _field(elem: Column, name: str) -> Column:
 
 
 def text_field(elem: Column, name: str) -> Column:
+    """A JSON string field as text; any other JSON type gives NULL."""
     v = _field(elem, name)
     return F.when(_json_type(v) == "STRING", F.variant_get(v, "$", "string"))
 
 
 def integer_field(elem: Column, name: str) -> Column:
+    """A JSON integer field as bigint; any other JSON type gives NULL."""
     v = _field(elem, name)
     return F.when(_json_type(v) == "BIGINT", F.variant_get(v, "$", "bigint"))
 
@@ -130,6 +132,7 @@ def number_field(elem: Column, name: str) -> Column:
 
 
 def boolean_field(elem: Column, name: str) -> Column:
+    """A JSON boolean field; any other JSON type gives NULL."""
     v = _field(elem, name)
     return F.when(_json_type(v) == "BOOLEAN", F.variant_get(v, "$", "boolean"))
 
@@ -145,6 +148,7 @@ def flag_field(elem: Column, name: str) -> Column:
 
 
 def typed_field(elem: Column, name: str, spark_type: str, json_prefix: str) -> Column:
+    """A list or object field cast to ``spark_type`` when its JSON type matches."""
     v = _field(elem, name)
     return F.when(_json_type(v).startswith(json_prefix), F.try_variant_get(v, "$", spark_type))
 
