@@ -10,12 +10,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockwise.llm.byte_bpe import decode, encode, read_ranks
 from dockwise.llm.chat_format import loss_text, read_turns, training_windows
+from dockwise.llm.decontamination import find_contamination
 from dockwise.llm.line_dedup import drop_common_lines
 from dockwise.llm.private_data import find_private_data
 from dockwise.llm.quality_rules import clean_lines
 from dockwise.llm.secret_scan import find_secrets
+from dockwise.llm.simhash import group_near_duplicates
 from dockwise.llm.spans import count_kind, spans_text
+from dockwise.llm.url_filter import judge_urls
 from dockwise.session import prepare
 
 
@@ -98,3 +102,54 @@ def format_chats(conversations: DataFrame) -> DataFrame:
         _digest(loss).alias("loss_sha256"),
         "formatted_chars",
     )
+
+
+# Pages of these hosts and paths are settled before any mined rule.
+URL_RULES = [
+    ("net", "/", "block"),
+    ("example.net", "/en/", "allow"),
+    ("example.com", "/de/", "block"),
+    ("org", "/fr/", "allow"),
+]
+
+
+def filter_urls(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A verdict for every page by its URL; labels of low quality or toxic pages train the rules."""
+    pages = table(spark, source_dir, "pages").select("page_id", "url")
+    labels = table(spark, source_dir, "labels")
+    bad = labels.select(F.col("doc_id").alias("page_id"), ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("bad"))
+    return judge_urls(pages, bad, URL_RULES).select("page_id", "host", "path", "rule", "verdict", "confidence")
+
+
+def group_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The near-duplicate group of every document, by fingerprints of four-word shingles."""
+    groups = group_near_duplicates(table(spark, source_dir, "documents").select("doc_id", "text"), shingle=4)
+    return groups.select(
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
+    )
+
+
+def encode_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Encode every document with the vocabulary in TOKENIZER_DIR, and decode it again."""
+    ranks = read_ranks()
+    encoded = encode(table(spark, source_dir, "documents").select("doc_id", "text"), ranks)
+    return decode(encoded.drop("text"), ranks).select(
+        "doc_id",
+        (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def decontaminate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of every document is benchmark text, in windows of 13 words."""
+    docs = table(spark, source_dir, "documents").select("doc_id", "text")
+    found = find_contamination(docs, table(spark, source_dir, "benchmark"))
+    return found.select("doc_id", "contamination.*").select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        _digest(F.array_join("items", ",")).alias("items_sha256"),
+        "contaminated",
+    )
