@@ -145,16 +145,16 @@ def find_contamination(
     item_text: str = "text",
     window: int = 13,
     one_in: int = 20,
+    output: str = "contamination",
 ) -> DataFrame:
-    """Add ``contamination``: a struct of ``n_words``, ``n_hit`` (words inside
+    """Add or replace the column ``output``: a struct of ``n_words``, ``n_hit`` (words inside
     any benchmark window), ``items`` (their ids as sorted strings) and
     ``contaminated`` (some words are hit, and at least one in ``one_in``).
 
     The benchmark is a test set of bounded size and is broadcast; one with
     over 64 MB of words raises an error and should be searched in parts.  An
     item with fewer words than ``window`` is one window; null and wordless items match nothing, null and wordless
-    texts are never contaminated.  Repeated items are all reported.  An
-    existing column ``contamination`` is replaced.
+    texts are never contaminated.  Repeated items are all reported.
     """
     size = benchmark.select(F.coalesce(F.sum(F.octet_length(item_text)), F.lit(0))).first()[0]
     if size > MAX_ITEMS_BYTES:
@@ -176,8 +176,8 @@ def find_contamination(
             rows += known.judge(chunk) if chunk else []
             yield pd.DataFrame(rows, columns=["n_words", "n_hit", "items"])
 
-    found = docs.withColumn("contamination", judge(F.col(text)))
-    c = F.col("contamination")
+    found = docs.withColumn(output, judge(F.col(text)))
+    c = F.col(output)
     return found.withColumn(
-        "contamination", c.withField("contaminated", (c["n_hit"] > 0) & (c["n_hit"] * one_in >= c["n_words"]))
+        output, c.withField("contaminated", (c["n_hit"] > 0) & (c["n_hit"] * one_in >= c["n_words"]))
     )

@@ -19,6 +19,7 @@ from dockwise.llm.quality_rules import clean_lines
 from dockwise.llm.secret_scan import find_secrets
 from dockwise.llm.simhash import group_near_duplicates
 from dockwise.llm.spans import count_kind, spans_text
+from dockwise.llm.substring_dedup import remove_repeats
 from dockwise.llm.url_filter import judge_urls
 from dockwise.session import prepare
 
@@ -41,7 +42,7 @@ def dedup_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document without the lines found in ten documents or more."""
     docs = table(spark, source_dir, "documents").select("doc_id", "text")
     return drop_common_lines(docs, min_docs=10, min_chars=1).select(
-        "doc_id", "n_lines", "n_dropped", _digest(F.col("text")).alias("kept_sha256")
+        "doc_id", "line_dedup.*", _digest(F.col("text")).alias("kept_sha256")
     )
 
 
@@ -153,3 +154,11 @@ def decontaminate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
         _digest(F.array_join("items", ",")).alias("items_sha256"),
         "contaminated",
     )
+
+
+def dedup_substrings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document without the strings of 200 bytes that occur more than once."""
+    docs = table(spark, source_dir, "documents").select("doc_id", "text")
+    return remove_repeats(docs, length=200).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )

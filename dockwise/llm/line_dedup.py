@@ -88,12 +88,13 @@ def drop_common_lines(
     min_docs: int = 10,
     min_chars: int = 1,
     batches: int = 4,
+    output: str = "line_dedup",
 ) -> DataFrame:
     """Remove every line whose key is found in ``min_docs`` documents or more.
 
     ``key`` identifies a document.  Returns the input with ``text`` replaced
-    by the lines that stay (joined by newlines) and with ``n_lines`` and
-    ``n_dropped`` added; existing columns of those names are replaced.
+    by the lines that stay (joined by newlines) and with the column ``output``
+    added or replaced, a struct of ``n_lines`` (before) and ``n_dropped``.
 
     A null or empty text is one empty line, which has no key with
     ``min_chars`` of 1 or more, so it stays.  A line repeated in one document counts once.  Repeated
@@ -113,24 +114,34 @@ def drop_common_lines(
     for batch in range(batches):
         runs.add(lines.where(F.col("batch") == batch).select("doc", "line"))
     shared = stored(
-        lines.join(runs.common_lines(), "line").groupBy("doc").agg(F.collect_set("line").alias("_common")),
+        lines.join(runs.common_lines(), "line").groupBy("doc").agg(F.collect_set("line").alias("lines")),
         spark,
         "common-lines",
     )
-    joined = docs.join(shared, docs[key].eqNullSafe(shared["doc"]), "left").drop(shared["doc"])
+    # Work columns have names of their own, whatever else the input has.
+    joined = docs.join(
+        shared.select(F.col("doc").alias("_line_doc"), F.col("lines").alias("_line_common")),
+        F.col(key).eqNullSafe(F.col("_line_doc")),
+        "left",
+    )
     all_lines = F.split(F.coalesce(F.col(text), F.lit("")), "\n", -1)
-    kept = F.when(F.col("_common").isNull(), all_lines).otherwise(
+    kept = F.when(F.col("_line_common").isNull(), all_lines).otherwise(
         let(
             line_keys(F.col(text), min_chars),
             lambda keys: F.filter(
-                all_lines, lambda _, i: ~F.coalesce(F.array_contains(F.col("_common"), F.get(keys, i)), F.lit(False))
+                all_lines, lambda _, i: ~F.coalesce(F.array_contains(F.col("_line_common"), F.get(keys, i)), F.lit(False))
             ),
         )
     )
     return (
-        joined.withColumn("_kept", kept)
-        .withColumn("n_lines", F.size(all_lines).cast("long"))
-        .withColumn("n_dropped", F.col("n_lines") - F.size("_kept"))
-        .withColumn(text, F.array_join("_kept", "\n"))
-        .drop("_kept", "_common")
+        joined.withColumn("_line_kept", kept)
+        .withColumn(
+            output,
+            F.struct(
+                F.size(all_lines).cast("long").alias("n_lines"),
+                (F.size(all_lines) - F.size("_line_kept")).cast("long").alias("n_dropped"),
+            ),
+        )
+        .withColumn(text, F.array_join("_line_kept", "\n"))
+        .drop("_line_doc", "_line_common", "_line_kept")
     )

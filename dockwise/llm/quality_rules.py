@@ -96,10 +96,11 @@ def clean_lines(
     max_lost: float = 0.5,
     min_words: int = 50,
     max_repeated: float = 0.5,
+    output: str = "quality",
 ) -> DataFrame:
     """Judge and clean every document; one row per input row.
 
-    Adds ``quality``, a struct of
+    Adds or replaces the column ``output``, a struct of
 
     * ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` and
       ``n_repeat_words`` (words in three-word windows that occur twice or more),
@@ -110,8 +111,7 @@ def clean_lines(
       characters were lost with the failing lines.
 
     A null or blank text has no words and is rejected; its clean text is
-    empty.  Repeated rows are judged alike.  Other columns pass through, but a
-    column already called ``quality`` is replaced.
+    empty.  Repeated rows are judged alike.  Other columns pass through.
     """
     body = F.coalesce(F.col(text), F.lit(""))
     lines = F.split(body, "\n", -1)
@@ -126,7 +126,7 @@ def clean_lines(
         ),
     )
     measured = docs.withColumn(
-        "quality",
+        output,
         let(
             F.struct(
                 counted.alias("c"),
@@ -152,7 +152,7 @@ def clean_lines(
             ),
         ),
     )
-    q = F.col("quality")
+    q = F.col(output)
     return measured.withColumn(
-        "quality", q.withField("kept", ~q["base_failed"] & q["enough_left"]).dropFields("enough_left")
+        output, q.withField("kept", ~q["base_failed"] & q["enough_left"]).dropFields("enough_left")
     )
