@@ -13,7 +13,7 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import pandas as pd
 import regex
@@ -24,10 +24,10 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # What a Python worker remembers is bounded: encoded pieces in each of two
 # generations, and pairs of tokens that may or may not stand side by side.
-REMEMBERED = 300_000
-PAIRS_REMEMBERED = 1_000_000
+REMEMBERED = 120_000
+PAIRS_REMEMBERED = 300_000
 # Characters of text that are split into pieces at a time.
-CHUNK = 1 << 21
+CHUNK = 1 << 20
 
 
 class Vocabulary:
@@ -37,11 +37,14 @@ class Vocabulary:
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.longest = max(map(len, ranks))
-        # Every end of a token, with its own rank if it is a token itself.
-        self.ends = {token[i:]: None for token in ranks for i in range(len(token))} | ranks
         self._halves: dict[int, tuple[int, int] | None] = {}
         self._fits: dict[int, bool] = {}
 
+    @cached_property
+    def ends(self) -> dict[bytes, int | None]:
+        """Every end of a token, with its own rank if it is a token itself."""
+        return {token[i:]: None for token in self.ranks for i in range(len(token))} | self.ranks
+
     @classmethod
     def load(cls, lines: bytes) -> Vocabulary:
         """Read lines of a base64 token and its rank."""
