@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 from functools import cached_property, lru_cache
 
@@ -22,12 +23,13 @@ from pyspark.sql import functions as F
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPACE_INSIDE = re.compile(r"\s (?!\S)| \Z").search
 # What a Python worker remembers is bounded: encoded pieces in each of two
 # generations, and pairs of tokens that may or may not stand side by side.
-REMEMBERED = 120_000
+REMEMBERED = 150_000
 PAIRS_REMEMBERED = 300_000
 # Characters of text that are split into pieces at a time.
-CHUNK = 1 << 20
+CHUNK = 1 << 22
 
 
 class Vocabulary:
@@ -38,7 +40,7 @@ class Vocabulary:
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.longest = max(map(len, ranks))
         self._halves: dict[int, tuple[int, int] | None] = {}
-        self._fits: dict[int, bool] = {}
+        self.fits: dict[int, bool] = {}
 
     @cached_property
     def ends(self) -> dict[bytes, int | None]:
@@ -76,7 +78,7 @@ class Vocabulary:
         merges, the left one comes first.
         """
         key = left << 32 | right
-        known = self._fits.get(key)
+        known = self.fits.get(key)
         if known is None:
             known, a, b, until = True, left, right, float("inf")
             tokens, rank_of = self.tokens, self.ranks.get
@@ -93,9 +95,9 @@ class Vocabulary:
                 else:
                     # An equal merge further right waits for the one across.
                     until, b = b + 0.5, whole_b[0]
-            if len(self._fits) > PAIRS_REMEMBERED:
-                self._fits.clear()
-            self._fits[key] = known
+            if len(self.fits) > PAIRS_REMEMBERED:
+                self.fits.clear()
+            self.fits[key] = known
         return known
 
 
@@ -108,27 +110,35 @@ class PrefixEncoder:
         self.last: list[int] = []  # the last token of the prefix that ends after each byte
         self.append(data)
 
-    def _last_token(self, end: int) -> int:
+    def _extend(self, until: int) -> None:
+        """Find the last tokens of the prefixes that end after ``until`` bytes or fewer."""
         data, last, ends = self.data, self.last, self.vocabulary.ends
-        candidates, start = [], end - 1
-        while start >= 0 and (token := ends.get(data[start:end], -1)) != -1:
-            if token is not None:
-                candidates.append((start, token))
-            start -= 1
-        for start, token in reversed(candidates):
-            if start == 0 or self.vocabulary.may_follow(last[start - 1], token):
-                return token
-        raise ValueError("the vocabulary lacks a single byte")
+        fits, may_follow = self.vocabulary.fits, self.vocabulary.may_follow
+        for end in range(len(last) + 1, until + 1):
+            starts, start = [], end - 1
+            while start >= 0 and (token := ends.get(data[start:end], -1)) != -1:
+                if token is not None:
+                    starts.append((start, token))
+                start -= 1
+            while starts:
+                start, token = starts.pop()
+                if start == 0:
+                    break
+                before = last[start - 1]
+                fit = fits.get(before << 32 | token)
+                if fit or fit is None and may_follow(before, token):
+                    break
+            else:
+                raise ValueError("the vocabulary lacks a single byte")
+            last.append(token)
 
     def truncate(self, end: int) -> None:
         self.data = self.data[:end]
         del self.last[end:]
 
     def append(self, data: bytes) -> None:
-        start = len(self.data)
         self.data += data
-        for end in range(start + 1, len(self.data) + 1):
-            self.last.append(self._last_token(end))
+        self._extend(len(self.data))
 
     def replace(self, start: int, end: int, data: bytes) -> int:
         """Put ``data`` in place of bytes ``start`` to ``end``.
@@ -146,7 +156,7 @@ class PrefixEncoder:
             if same >= self.vocabulary.longest:
                 self.last += old[i:]
                 break
-            self.last.append(self._last_token(at + i + 1))
+            self._extend(at + i + 1)
             same = same + 1 if self.last[-1] == token else 0
             done += 1
         return done
@@ -164,32 +174,44 @@ def _vocabulary(lines: bytes) -> Vocabulary:
     return Vocabulary.load(lines)
 
 
-class _Pieces:
-    """Token ids of pieces as little-endian 32-bit integers.
+class _Remembered(dict):
+    """Token ids by text, in two generations of bounded size.
 
-    When full, the pieces move to an older generation, from which those still
-    in use come back.
+    When the newer one is full it becomes the older, from which what is still
+    in use comes back.
+    """
+
+    older: dict[str, bytes] = {}
+
+    def missing(self, wanted: set[str]) -> set[str]:
+        if len(self) > REMEMBERED:
+            self.older = dict(self)
+            self.clear()
+        rest = wanted.difference(self)
+        for text in rest & self.older.keys():
+            self[text] = self.older[text]
+        return rest.difference(self.older)
+
+
+class TextEncoder:
+    """Encodes texts to little-endian 32-bit token ids.
+
+    A space before a word always begins a match of the split pattern, so most
+    texts are cut at spaces first, and each different word is split and
+    encoded once.
     """
 
     def __init__(self, vocabulary: Vocabulary):
-        self.vocabulary = vocabulary
-        self.known: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
-
-    def encode(self, texts: list[list[str]]) -> list[bytes]:
-        """Join the ids of every text's pieces."""
-        wanted = {piece for pieces in texts for piece in pieces}
-        if len(self.known) > REMEMBERED:
-            self.known, self.older = {}, self.known
-        missing = wanted.difference(self.known)
-        for piece in missing & self.older.keys():
-            self.known[piece] = self.older[piece]
+        self.vocabulary, self.split = vocabulary, regex.compile(PIECES).findall
+        self.pieces, self.words = _Remembered(), _Remembered()
+
+    def _learn(self, pieces: set[str]) -> None:
         # In order, pieces share beginnings: only what follows is appended.
         encoder, ranks = PrefixEncoder(self.vocabulary), self.vocabulary.ranks
-        for data, piece in sorted((piece.encode(), piece) for piece in missing.difference(self.older)):
+        for data, piece in sorted((piece.encode(), piece) for piece in self.pieces.missing(pieces)):
             token = ranks.get(data)
             if token is not None:
-                self.known[piece] = token.to_bytes(4, "little")
+                self.pieces[piece] = token.to_bytes(4, "little")
                 continue
             shared = 0
             for a, b in zip(encoder.data, data):
@@ -198,8 +220,22 @@ class _Pieces:
                 shared += 1
             encoder.truncate(shared)
             encoder.append(data[shared:])
-            self.known[piece] = b"".join(t.to_bytes(4, "little") for t in encoder.tokens())
-        return [b"".join(map(self.known.__getitem__, pieces)) for pieces in texts]
+            self.pieces[piece] = b"".join(t.to_bytes(4, "little") for t in encoder.tokens())
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        # A space inside a longer stretch of white space begins no match: such texts stay whole.
+        cut = [[text] if SPACE_INSIDE(text) else text.split(" ") for text in texts]
+        words = self.words.missing({word for parts in cut for word in parts[1:]})
+        split_words = {word: self.split(" " + word) for word in words}
+        beginnings = [self.split(parts[0]) for parts in cut]
+        self._learn({piece for pieces in (*split_words.values(), *beginnings) for piece in pieces})
+        ids = self.pieces.__getitem__
+        for word, pieces in split_words.items():
+            self.words[word] = b"".join(map(ids, pieces))
+        return [
+            b"".join(map(ids, first)) + b"".join(map(self.words.__getitem__, parts[1:]))
+            for first, parts in zip(beginnings, cut)
+        ]
 
 
 def _chunks(texts: pd.Series) -> Iterator[list[str]]:
@@ -214,8 +250,8 @@ def _chunks(texts: pd.Series) -> Iterator[list[str]]:
 
 
 @lru_cache(maxsize=2)
-def _pieces(lines: bytes) -> _Pieces:
-    return _Pieces(_vocabulary(lines))
+def _encoder(lines: bytes) -> TextEncoder:
+    return TextEncoder(_vocabulary(lines))
 
 
 def read_ranks(folder: str | None = None) -> bytes:
@@ -224,10 +260,10 @@ def read_ranks(folder: str | None = None) -> bytes:
         return file.read()
 
 
-def encode(docs: DataFrame, ranks: bytes, text: str = "text", pattern: str = PIECES) -> DataFrame:
+def encode(docs: DataFrame, ranks: bytes, text: str = "text") -> DataFrame:
     """Add ``token_ids``: the text's ids as little-endian unsigned 32-bit integers.
 
-    Each match of ``pattern`` is encoded separately; no special tokens.
+    Each match of PIECES is encoded separately; no special tokens.
     ``ranks`` holds the lines of a rank file; a vocabulary has a fixed size,
     so it is broadcast.  A null or empty text has no tokens.
     """
@@ -235,10 +271,9 @@ def encode(docs: DataFrame, ranks: bytes, text: str = "text", pattern: str = PIE
 
     @F.pandas_udf("binary")
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        known, split = _pieces(shared.value), regex.compile(pattern).findall
+        encoder = _encoder(shared.value)
         for texts in batches:
-            encoded = [ids for chunk in _chunks(texts) for ids in known.encode([split(text) for text in chunk])]
-            yield pd.Series(encoded, dtype=object)
+            yield pd.Series([ids for chunk in _chunks(texts) for ids in encoder.encode(chunk)], dtype=object)
 
     return docs.withColumn("token_ids", ids(F.col(text)))
 
