@@ -29,7 +29,7 @@ SPACE_INSIDE = re.compile(r"\s (?!\S)| \Z").search
 REMEMBERED = 150_000
 PAIRS_REMEMBERED = 300_000
 # Characters of text that are split into pieces at a time.
-CHUNK = 1 << 22
+CHUNK = 1 << 21
 
 
 class Vocabulary:
@@ -278,6 +278,29 @@ def encode(docs: DataFrame, ranks: bytes, text: str = "text") -> DataFrame:
     return docs.withColumn("token_ids", ids(F.col(text)))
 
 
+def _decoded(tokens: dict[int, bytes], ids: bytes) -> bytes:
+    return b"".join(map(tokens.__getitem__, memoryview(ids).cast("I")))
+
+
+def encode_and_decode(docs: DataFrame, ranks: bytes, text: str = "text") -> DataFrame:
+    """Add ``token_ids`` as :func:`encode` does, and ``decoded``, the bytes that the ids give back.
+
+    Checks the round trip while the ids are at hand, without sending them to a second worker.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+
+    @F.pandas_udf("token_ids binary, decoded binary")
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encoder = _encoder(shared.value)
+        tokens = encoder.vocabulary.tokens
+        for texts in batches:
+            ids = [i for chunk in _chunks(texts) for i in encoder.encode(chunk)]
+            yield pd.DataFrame({"token_ids": ids, "decoded": [_decoded(tokens, i) for i in ids]}, dtype=object)
+
+    coded = docs.withColumn("_coded", both(F.col(text)))
+    return coded.withColumns({"token_ids": F.col("_coded.token_ids"), "decoded": F.col("_coded.decoded")}).drop("_coded")
+
+
 def decode(encoded: DataFrame, ranks: bytes, ids: str = "token_ids") -> DataFrame:
     """Add ``decoded``: the bytes that the token ids stand for; null ids give none."""
     shared = encoded.sparkSession.sparkContext.broadcast(ranks)
@@ -286,8 +309,6 @@ def decode(encoded: DataFrame, ranks: bytes, ids: str = "token_ids") -> DataFram
     def data(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         tokens = _vocabulary(shared.value).tokens
         for rows in batches:
-            yield pd.Series(
-                [b"".join(map(tokens.__getitem__, memoryview(r).cast("I"))) if r else b"" for r in rows], dtype=object
-            )
+            yield pd.Series([_decoded(tokens, ids) if ids else b"" for ids in rows], dtype=object)
 
     return encoded.withColumn("decoded", data(F.col(ids)))

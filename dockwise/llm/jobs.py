@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockwise.llm.byte_bpe import decode, encode, read_ranks
+from dockwise.llm.byte_bpe import encode_and_decode, read_ranks
 from dockwise.llm.chat_format import loss_text, read_turns, training_windows
 from dockwise.llm.decontamination import find_contamination
 from dockwise.llm.line_dedup import drop_common_lines
@@ -132,9 +132,8 @@ def group_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def encode_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Encode every document with the vocabulary in TOKENIZER_DIR, and decode it again."""
-    ranks = read_ranks()
-    encoded = encode(table(spark, source_dir, "documents").select("doc_id", "text"), ranks)
-    return decode(encoded.drop("text"), ranks).select(
+    docs = table(spark, source_dir, "documents").select("doc_id", "text")
+    return encode_and_decode(docs, read_ranks()).select(
         "doc_id",
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
