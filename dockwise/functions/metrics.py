@@ -15,7 +15,6 @@ NORMAL = "Normal"
 CRITICAL_FULL = "Critical Full"
 STATUSES = (CRITICAL_EMPTY, NORMAL, CRITICAL_FULL)
 STATUS_COLORS = {CRITICAL_EMPTY: "#FF0000", CRITICAL_FULL: "#1E90FF", NORMAL: "#32CD32"}
-UNKNOWN_COLOR = "#808080"
 
 # A rate at or below EMPTY_AT percent is critically empty, at or above
 # FULL_AT percent critically full.
@@ -79,7 +78,7 @@ def status_color(status: Column) -> Column:
     expr = F.when(status == CRITICAL_EMPTY, F.lit(STATUS_COLORS[CRITICAL_EMPTY]))
     expr = expr.when(status == CRITICAL_FULL, F.lit(STATUS_COLORS[CRITICAL_FULL]))
     expr = expr.when(status == NORMAL, F.lit(STATUS_COLORS[NORMAL]))
-    return expr.otherwise(F.lit(UNKNOWN_COLOR))
+    return expr
 
 
 def epoch_seconds(ts: Column) -> Column:

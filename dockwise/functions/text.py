@@ -52,6 +52,22 @@ def complex_kind(dtype: T.DataType) -> str | None:
     return None
 
 
+def without_nan(c: Column, dtype: T.DataType) -> Column:
+    """NaN, which JSON cannot hold, as NULL at every depth of ``c``."""
+    if isinstance(dtype, (T.FloatType, T.DoubleType)):
+        return F.when(~F.isnan(c), c)
+    if "float" not in dtype.simpleString() and "double" not in dtype.simpleString():
+        return c
+    if isinstance(dtype, T.ArrayType):
+        return F.transform(c, lambda x: without_nan(x, dtype.elementType))
+    if isinstance(dtype, T.MapType):
+        return F.transform_values(c, lambda _, x: without_nan(x, dtype.valueType))
+    if isinstance(dtype, T.StructType):
+        fields = [without_nan(c[f.name], f.dataType).alias(f.name) for f in dtype.fields]
+        return F.when(c.isNotNull(), F.struct(*fields))
+    return c
+
+
 def to_json_text(c: Column, spaced: bool = False) -> Column:
     """Serialise a list, map or struct column to JSON text.
 
@@ -76,7 +92,7 @@ def complex_to_json(df: DataFrame, spaced: bool = False,
     }
     return df.select(
         *[
-            to_json_text(F.col(f.name), spaced).alias(f.name) if f.name in chosen else F.col(f.name)
+            to_json_text(without_nan(F.col(f.name), f.dataType), spaced).alias(f.name) if f.name in chosen else F.col(f.name)
             for f in df.schema.fields
         ]
     )
@@ -89,7 +105,7 @@ def warehouse_type(dtype: T.DataType) -> T.DataType:
     floats widen to double; booleans become tinyint 0/1; everything else is
     text, with complex values as compact JSON.
     """
-    if isinstance(dtype, T.TimestampType):
+    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
         return T.TimestampType()
     if isinstance(dtype, T.LongType):
         return T.LongType()
@@ -107,7 +123,7 @@ def conform_column(name: str, dtype: T.DataType) -> Column:
     target = warehouse_type(dtype)
     c = F.col(name)
     if is_complex(dtype):
-        return to_json_text(c).alias(name)
+        return to_json_text(without_nan(c, dtype)).alias(name)
     if isinstance(dtype, T.BooleanType):
         return F.when(c, F.lit(1).cast("tinyint")).when(~c, F.lit(0).cast("tinyint")).alias(name)
     if dtype == target:

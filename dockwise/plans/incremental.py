@@ -166,8 +166,7 @@ def replay_hourly_runs(spark: SparkSession, status: DataFrame, catalog: DataFram
     return models.read_report(spark, report_path)
 
 
-def replayed_report(status: DataFrame, catalog: DataFrame, broadcast_hours: int = 200_000
-                    ) -> DataFrame:
+def replayed_report(status: DataFrame, catalog: DataFrame) -> DataFrame:
     """The report the strict hourly replay leaves, computed in one pass.
 
     With strict filters, the newest stored fact hour and the newest stored
@@ -219,12 +218,9 @@ def replayed_report(status: DataFrame, catalog: DataFrame, broadcast_hours: int
         .select("hour_ts", "k_last",
                 (first_lit + F.make_dt_interval(hours=F.col("k_last"))).alias("cutoff"))
     )
-    # One row per hour of the span: a proven bound, so broadcast below it.
-    span_hours = int((last + 1) + (first - timeutil.scalar(rows, F.min("hour_ts"))) // HOUR)
-    lookup = F.broadcast(last_run) if span_hours <= broadcast_hours else last_run
-    visible = rows.join(lookup, "hour_ts").where(F.col("k0") <= F.col("k_last"))
+    visible = rows.join(last_run, "hour_ts").where(F.col("k0") <= F.col("k_last"))
     fact = models.hourly_fact(visible.drop("hour_ts", "k0", "k_last", "cutoff")).join(
-        lookup.select("hour_ts", "cutoff"), "hour_ts")
+        last_run.select("hour_ts", "cutoff"), "hour_ts")
     # Catalog as of each cutoff: latest fetched_at before it, then highest index.
     probes_dim = fact.select("station_id", "cutoff").distinct()
     attrs = latest_before(

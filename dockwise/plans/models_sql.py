@@ -43,7 +43,7 @@ def report_select(fact: str, dim: str, occupancy: str = "d.capacity - f.avg_dock
     return f"""
 SELECT *, CASE station_status WHEN 'Critical Empty' THEN '#FF0000'
                               WHEN 'Critical Full' THEN '#1E90FF'
-                              WHEN 'Normal' THEN '#32CD32' ELSE '#808080' END AS point_color
+                              WHEN 'Normal' THEN '#32CD32' END AS point_color
 FROM (
     SELECT *, CASE WHEN occupancy_rate <= 10 THEN 'Critical Empty'
                    WHEN occupancy_rate >= 90 THEN 'Critical Full'
@@ -86,7 +86,7 @@ rated AS (
 )
 SELECT *, CASE station_status WHEN 'Critical Empty' THEN '#FF0000'
                               WHEN 'Critical Full' THEN '#1E90FF'
-                              WHEN 'Normal' THEN '#32CD32' ELSE '#808080' END AS point_color
+                              WHEN 'Normal' THEN '#32CD32' END AS point_color
 FROM classified
 """
 

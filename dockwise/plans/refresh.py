@@ -7,10 +7,11 @@ again on the same input:
 * rejected documents are appended only when their doc_id is not already in
   the quarantine table;
 * status rows are written into a ``load_id`` partition named after the
-  batch of landed documents.  The high-water mark ignores that partition,
-  so a rerun selects the same rows and overwrites the same partition: a
-  partial earlier attempt is replaced, nothing is appended twice;
-* the raw information and dimension tables are replaced whole;
+  batch of landed documents, and the load is then recorded as finished.
+  Marks and models read finished loads only, so rows of a stopped attempt
+  count for nothing until a rerun overwrites them;
+* the raw information table keeps every station's latest record over all
+  batches; it and the dimension are replaced whole;
 * the fact and report are recomputed for the station-hours the batch
   touches, from all stored rows of those hours, and upserted (only the
   date partitions holding them are rewritten).  A repair mode rebuilds
@@ -55,20 +56,36 @@ def quarantine_new(docs: DataFrame, path: str) -> None:
     spark = docs.sparkSession
     bad = feeds.invalid_documents(docs)
     if store.exists(spark, path):
-        bad = bad.join(spark.read.parquet(path).select("doc_id"), "doc_id", "left_anti")
+        bad = bad.join(store.read_stored(spark, path, bad.schema).select("doc_id"), "doc_id", "left_anti")
     bad = bad.checkpoint(eager=True)
     if not bad.isEmpty():
         store.append(bad, path)
 
 
-def status_mark(spark: SparkSession, raw_path: str, load_id: str | None = None):
-    """Largest fetched_at stored, ignoring partition ``load_id``."""
+def finished_loads(spark: SparkSession, raw_path: str) -> DataFrame:
+    """The loads whose rows are complete: one ``load_id`` each."""
+    path = f"{raw_path}_loads"
+    if not store.exists(spark, path):
+        return spark.createDataFrame([], "load_id string")
+    return spark.read.schema("load_id string").parquet(path).distinct()
+
+
+def finish_load(spark: SparkSession, raw_path: str, load_id: str) -> None:
+    """Record a load whose rows are all written."""
+    store.append(spark.createDataFrame([(load_id,)], "load_id string").coalesce(1), f"{raw_path}_loads")
+
+
+def loaded_status(spark: SparkSession, raw_path: str) -> DataFrame:
+    """The raw status rows of finished loads."""
+    stored = store.read_stored(spark, raw_path, schemas.RAW_STATUS_TABLE)
+    return stored.join(finished_loads(spark, raw_path), "load_id", "left_semi")
+
+
+def status_mark(spark: SparkSession, raw_path: str):
+    """Largest fetched_at of the finished loads."""
     if not store.exists(spark, raw_path):
         return None
-    stored = store.read_stored(spark, raw_path, schemas.RAW_STATUS_TABLE)
-    if load_id is not None:
-        stored = stored.where(F.col("load_id") != F.lit(load_id))
-    return timeutil.scalar(stored, F.max("fetched_at"))
+    return timeutil.scalar(loaded_status(spark, raw_path), F.max("fetched_at"))
 
 
 def append_status_batch(spark: SparkSession, rows: DataFrame, raw_path: str, load_id: str
@@ -77,35 +94,30 @@ def append_status_batch(spark: SparkSession, rows: DataFrame, raw_path: str, loa
     ``load_id``, in one write.
 
     Returns the batch's stored rows (None when nothing is newer) and whether
-    this call wrote them.  A batch whose partition is already complete (an
-    earlier run of the same input finished its write) is not written again.
+    this call wrote them.  A batch recorded as finished (by an earlier run of
+    the same input) is not written again.
     """
-    mark = status_mark(spark, raw_path, load_id)
+
+    def written() -> DataFrame:
+        stored = store.read_stored(spark, raw_path, schemas.RAW_STATUS_TABLE)
+        return stored.where(F.col("load_id") == F.lit(load_id)).drop("fetch_date", "load_id")
+
+    if not finished_loads(spark, raw_path).where(F.col("load_id") == F.lit(load_id)).isEmpty():
+        return written(), False
+    mark = status_mark(spark, raw_path)
     new = rows if mark is None else rows.where(F.col("fetched_at") > F.lit(mark))
     new = new.withColumn("fetch_date", F.to_date("fetched_at")).withColumn("load_id", F.lit(load_id))
     new = new.checkpoint(eager=True)
-    wanted = new.count()
-    if wanted == 0:
+    if new.isEmpty():
         return None, False
-    stored = (
-        store.read_stored(spark, raw_path, schemas.RAW_STATUS_TABLE)
-        .where(F.col("load_id") == F.lit(load_id))
-        if store.exists(spark, raw_path) else None
-    )
-    if stored is not None and stored.count() == wanted:
-        return stored.drop("fetch_date", "load_id"), False
     (
         new.repartitionByRange("fetch_date", "station_id", "fetched_at")
         .sortWithinPartitions("fetch_date", "station_id", "fetched_at")
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("fetch_date", "load_id").parquet(raw_path)
     )
-    written = (
-        store.read_stored(spark, raw_path, schemas.RAW_STATUS_TABLE)
-        .where(F.col("load_id") == F.lit(load_id))
-        .drop("fetch_date", "load_id")
-    )
-    return written, True
+    finish_load(spark, raw_path, load_id)
+    return written(), True
 
 
 def _dates_of(rows: DataFrame) -> list[dt.date]:
@@ -133,7 +145,7 @@ def _refresh_models(spark: SparkSession, batch: DataFrame, paths: dict[str, str]
     partition lost by an interrupted commit.
     """
     notify = notify or (lambda step: None)
-    stored = store.read_stored(spark, paths["raw_station_status"], schemas.RAW_STATUS_TABLE)
+    stored = loaded_status(spark, paths["raw_station_status"])
     dim = models.read_dim(spark, paths["dim_station"])
     if recompute == "dates":
         dates = _dates_of(batch)
@@ -187,7 +199,11 @@ def hourly_refresh(spark: SparkSession, docs: DataFrame, folder: str, fail_on_er
     notify("rejected_documents")
 
     info = feeds.info_records(docs, once_per_fetch=True)
+    if store.exists(spark, paths["raw_station_info"]):
+        # Stations that the new documents don't list keep their stored record.
+        info = info.unionByName(store.read_stored(spark, paths["raw_station_info"], info.schema))
     current = latest_per_key(info, ["station_id"], ["fetched_at", "record_index"], columns=info.columns)
+    current = current.checkpoint(eager=True)  # the table is read before it is replaced
     if store.guarded_replace(current, paths["raw_station_info"]):
         notify("raw_station_info")
 
@@ -218,9 +234,12 @@ def hourly_refresh(spark: SparkSession, docs: DataFrame, folder: str, fail_on_er
 
 def load_status_feed(spark: SparkSession, docs: DataFrame, raw_path: str) -> DataFrame | None:
     """Append the status records of landed documents newer than the raw
-    table's mark (one document per fetch), in one write."""
+    table's mark (one document per fetch), in one write.  Invalid documents
+    are set aside in the table ``<raw_path>_rejected``."""
     load_id = batch_id(docs)
-    status = feeds.raw_status_rows(feeds.status_records(feeds.spread(docs), once_per_fetch=True))
+    docs = feeds.parsed(feeds.spread(docs.where(F.col("feed") == "station_status"))).checkpoint(eager=True)
+    quarantine_new(docs, f"{raw_path}_rejected")
+    status = feeds.raw_status_rows(feeds.status_records(docs, once_per_fetch=True))
     rows, written = append_status_batch(spark, status, raw_path, load_id)
     return rows if written else None
 
@@ -271,6 +290,7 @@ def run_status_feed_load(spark: SparkSession, source_dir: str) -> DataFrame:
     seed = raw.status(spark, source_dir).where(F.col("fetched_at") < F.lit(first_doc))
     seed.withColumn("fetch_date", F.to_date("fetched_at")).withColumn("load_id", F.lit("seed")).write \
         .partitionBy("fetch_date", "load_id").parquet(raw_path)
+    finish_load(spark, raw_path, "seed")
     appended = load_status_feed(spark, docs, raw_path)
     if appended is None:
         return spark.createDataFrame([], schemas.STATUS_SNAPSHOTS)

@@ -1,9 +1,10 @@
 """Scans of landed GBFS feed documents: validation, record extraction with
 declared field types, and schema inference for unknown feeds.
 
-Each body is parsed once into a Variant.  Wrapping it in ``[...]`` and
-requiring exactly one element makes trailing text or a second value count
-as malformed, which a plain parse would accept.  A valid document must be an
+Each body is parsed once into a Variant.  It is wrapped in a list with an end
+mark behind it; unless exactly the body and the mark come back, the body held
+trailing text, a second value or a closing bracket of its own, which a plain
+parse would accept, and counts as malformed.  A valid document must be an
 object whose ``data.stations`` is an array; other documents are set aside
 with a reason instead of silently giving zero rows.  Each field is taken
 only when its JSON type is the declared one (an integer where a count is
@@ -14,13 +15,14 @@ produced by one ``posexplode``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dockwise import schemas
-
 MALFORMED = "malformed_json"
 MISSING_STATIONS = "missing_stations"
+END_MARK = "end of landed document"
 
 STATUS_COUNT_FIELDS = (
     "num_bikes_available", "num_ebikes_available", "num_bikes_disabled",
@@ -61,13 +63,11 @@ def landed_files(spark, path: str, feed: str) -> DataFrame:
 
 
 def spread(docs: DataFrame) -> DataFrame:
-    """Spread documents over the cluster's cores when the input has fewer
-    partitions than cores (a few large files read as a few tasks), so
-    parsing runs in parallel."""
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    if docs.rdd.getNumPartitions() < cores:
-        return docs.repartition(cores)
-    return docs
+    """Spread documents evenly over the session's shuffle partitions.
+
+    Parsing costs far more than moving the bodies, and landed files differ
+    widely in size."""
+    return docs.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def parsed(docs: DataFrame) -> DataFrame:
@@ -83,10 +83,14 @@ def parsed(docs: DataFrame) -> DataFrame:
     if "stations" in docs.columns:
         return docs
     allow_duplicate_keys(docs.sparkSession)
-    parse = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]")))
+    marked = F.concat(F.lit("["), F.col("body"), F.lit(f',"{END_MARK}"]'))
+    parse = F.try_parse_json(F.when(~F.contains("body", F.lit(END_MARK)), marked))
     once = docs.select("*", F.explode(F.array(parse)).alias("wrapped"))
     values = F.try_variant_get(F.col("wrapped"), "$", "array<variant>")
-    doc = F.when(F.array_size(values) == 1, F.try_variant_get(F.col("wrapped"), "$[0]", "variant"))
+    doc = F.when(
+        (F.array_size(values) == 2) & (F.try_variant_get(F.col("wrapped"), "$[1]", "string") == END_MARK),
+        F.try_variant_get(F.col("wrapped"), "$[0]", "variant"),
+    )
     out = once.withColumn("doc", doc).drop("wrapped")
     out = out.withColumn("stations", F.try_variant_get(F.col("doc"), "$.data.stations", "array<variant>"))
     reason = (
@@ -147,10 +151,29 @@ def flag_field(elem: Column, name: str) -> Column:
     )
 
 
-def typed_field(elem: Column, name: str, spark_type: str, json_prefix: str) -> Column:
-    """A list or object field cast to ``spark_type`` when its JSON type matches."""
+def list_field(elem: Column, name: str, item: Callable[[Column], Column]) -> Column:
+    """A JSON list field with ``item`` applied to each element; any other JSON type gives NULL."""
     v = _field(elem, name)
-    return F.when(_json_type(v).startswith(json_prefix), F.try_variant_get(v, "$", spark_type))
+    return F.when(_json_type(v).startswith("ARRAY"), F.transform(F.try_variant_get(v, "$", "array<variant>"), item))
+
+
+def _is_object(v: Column) -> Column:
+    return _json_type(v).startswith("OBJECT")
+
+
+def _text_item(v: Column) -> Column:
+    return F.when(_json_type(v) == "STRING", F.variant_get(v, "$", "string"))
+
+
+def _vehicle_type(v: Column) -> Column:
+    typed = F.struct(text_field(v, "vehicle_type_id").alias("vehicle_type_id"), integer_field(v, "count").alias("count"))
+    return F.when(_is_object(v), typed)
+
+
+def rental_uris_field(elem: Column) -> Column:
+    """The app links, each NULL unless it is text."""
+    v = _field(elem, "rental_uris")
+    return F.when(_is_object(v), F.struct(text_field(v, "android").alias("android"), text_field(v, "ios").alias("ios")))
 
 
 def valid_documents(docs: DataFrame, feed: str | None = None, once_per_fetch: bool = False,
@@ -185,7 +208,6 @@ def status_records(docs: DataFrame, once_per_fetch: bool = False, strict: bool =
     """Typed status records of the valid station_status documents (with
     ``strict``, an invalid document fails the read)."""
     e = F.col("elem")
-    vt_type = schemas.VEHICLE_TYPES.simpleString()
     return records(docs, "station_status", once_per_fetch, strict).select(
         *DOC_COLUMNS,
         F.col("record_index").cast("int").alias("record_index"),
@@ -193,7 +215,7 @@ def status_records(docs: DataFrame, once_per_fetch: bool = False, strict: bool =
         *[integer_field(e, f).alias(f) for f in STATUS_COUNT_FIELDS[:5]],
         *[flag_field(e, f).alias(f) for f in STATUS_FLAG_FIELDS],
         integer_field(e, "last_reported").alias("last_reported"),
-        typed_field(e, "vehicle_types_available", vt_type, "ARRAY").alias("vehicle_types_available"),
+        list_field(e, "vehicle_types_available", _vehicle_type).alias("vehicle_types_available"),
         "fetched_at",
     )
 
@@ -210,8 +232,8 @@ def info_records(docs: DataFrame, once_per_fetch: bool = False, strict: bool = F
         number_field(e, "lat").alias("lat"),
         number_field(e, "lon").alias("lon"),
         integer_field(e, "capacity").alias("capacity"),
-        typed_field(e, "rental_methods", "array<string>", "ARRAY").alias("rental_methods"),
-        typed_field(e, "rental_uris", schemas.RENTAL_URIS.simpleString(), "OBJECT").alias("rental_uris"),
+        list_field(e, "rental_methods", _text_item).alias("rental_methods"),
+        rental_uris_field(e).alias("rental_uris"),
         text_field(e, "station_type").alias("station_type"),
         text_field(e, "external_id").alias("external_id"),
         *[boolean_field(e, f).alias(f) for f in INFO_BOOL_FIELDS],

@@ -13,12 +13,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from dockwise import schemas
 from dockwise.sources import feeds, store
 
 BATCH_COLUMN = "batch_id"
+SEEN = T.StructType([
+    T.StructField("fetch_id", T.LongType()), T.StructField("doc_id", T.LongType()),
+    T.StructField(BATCH_COLUMN, T.LongType()),
+])
 
 
 def _overwrite_batch(df: DataFrame, path: str) -> None:
@@ -43,7 +48,7 @@ def ingest_batch(docs: DataFrame, batch_id: int, raw_path: str, seen_path: str,
     # by earlier batches (this batch's own partition is ignored on replay).
     first = feeds.one_document_per_fetch(valid)
     if store.exists(spark, seen_path):
-        seen = spark.read.parquet(seen_path).where(F.col(BATCH_COLUMN) != batch_id).select("fetch_id")
+        seen = store.read_stored(spark, seen_path, SEEN).where(F.col(BATCH_COLUMN) != batch_id).select("fetch_id")
         first = first.join(seen, "fetch_id", "left_anti")
     first = first.checkpoint(eager=True)
 
@@ -72,7 +77,7 @@ def start_status_ingest(spark: SparkSession, landing: str, raw_path: str, seen_p
 
 def read_ingested(spark: SparkSession, raw_path: str) -> DataFrame:
     """The ingested status records, without the batch partition column."""
+    schema = feeds.status_records(spark.createDataFrame([], schemas.FEED_DOCUMENTS)).schema
     if not store.exists(spark, raw_path):
-        return spark.createDataFrame([], feeds.status_records(
-            spark.createDataFrame([], schemas.FEED_DOCUMENTS)).schema)
-    return spark.read.parquet(raw_path).drop(BATCH_COLUMN)
+        return spark.createDataFrame([], schema)
+    return store.read_stored(spark, raw_path, schema)

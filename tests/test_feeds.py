@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from dockwise import schemas
 from dockwise.sources import feeds
 
@@ -133,3 +135,16 @@ def test_round_trip_of_generated_records(spark):
             assert r.is_renting == _expected(rec.get("is_renting"), "flag")
 
     check()
+
+
+def test_closing_bracket_and_wrong_nested_types(spark):
+    # Made-up documents: trailing brackets, and values of the wrong type inside lists and objects.
+    station = ('{"station_id":"a","vehicle_types_available":[{"vehicle_type_id":"x","count":"3"},'
+               '{"vehicle_type_id":5,"count":2.7},7]}')
+    good = '{"data":{"stations":[' + station + "]}}"
+    rows = [(i, i, "s", "station_status", body) for i, body in enumerate([good, good + "]", good + "] junk", good + ",1"])]
+    docs = spark.createDataFrame(rows, "doc_id long, fetch_id long, system_id string, feed string, body string")
+    docs = docs.withColumns({"fetched_at": F.current_timestamp(), "landed_at": F.current_timestamp()})
+    assert {r.doc_id: r.reason for r in feeds.invalid_documents(docs).collect()} == dict.fromkeys([1, 2, 3], "malformed_json")
+    found = feeds.status_records(docs).first().vehicle_types_available
+    assert [v and tuple(v) for v in found] == [("x", None), (None, None), None]

@@ -56,3 +56,39 @@ def test_second_identical_status_load_appends_nothing(spark, data_root):
     stored = store.read_stored(spark, path, schemas.RAW_STATUS_TABLE)
     assert stored.count() == n
     assert stored.groupBy("fetch_id", "record_index").count().where("count > 1").count() == 0
+
+
+def test_rows_of_a_stopped_load_count_for_nothing(spark, small, monkeypatch):
+    docs = raw.feed_documents(spark, small)
+    lo, hi = docs.agg(F.min("landed_at"), F.max("landed_at")).first()
+    first = docs.where(F.col("landed_at") < F.lit(lo + (hi - lo) / 2))
+    path = f"{run_folder(spark, 'stopped')}/raw_station_status"
+
+    def stop(*_):
+        raise refresh.StopRun
+
+    with monkeypatch.context() as patch:
+        patch.setattr(refresh, "finish_load", stop)
+        try:
+            refresh.load_status_feed(spark, first, path)
+        except refresh.StopRun:
+            pass
+    # More documents land before the rerun, so the batch has another name.
+    refresh.load_status_feed(spark, docs, path)
+    clean = f"{run_folder(spark, 'clean')}/raw_station_status"
+    refresh.load_status_feed(spark, docs, clean)
+    assert rows(refresh.loaded_status(spark, path).drop("load_id", "loaded_at")) == \
+        rows(refresh.loaded_status(spark, clean).drop("load_id", "loaded_at"))
+
+
+def test_new_documents_alone_keep_stored_stations(spark, small):
+    docs = raw.feed_documents(spark, small)
+    info = docs.where("feed = 'station_information'")
+    folder = run_folder(spark, "apart")
+    refresh.hourly_refresh(spark, info, folder)
+    one = info.orderBy(F.desc("fetched_at"), "doc_id").limit(1)
+    refresh.hourly_refresh(spark, docs.where("feed = 'station_status'").unionByName(one), folder)
+    whole = run_folder(spark, "whole")
+    refresh.hourly_refresh(spark, docs, whole)
+    assert rows(models.read_report(spark, f"{folder}/station_report")) == \
+        rows(models.read_report(spark, f"{whole}/station_report"))

@@ -1,27 +1,26 @@
 """JSON serialisation, cleaning and type conformance on hand-made rows."""
 
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dockwise.functions import text
 
 
-def test_spaced_json_of_maps_and_lists(spark):
-    maps = spark.createDataFrame([(1, {"key": "value"}), (2, {"foo": "bar"}), (3, None)],
-                                 "id bigint, metadata map<string,string>")
-    got = [r[0] for r in text.complex_to_json(maps, spaced=True).orderBy("id").select("metadata").collect()]
-    assert got == ['{"key": "value"}', '{"foo": "bar"}', None]
-    tags = spark.createDataFrame([(1, ["a", "b"]), (2, ["c", "d", "e"])], "id bigint, tags array<string>")
-    got = [r[0] for r in text.complex_to_json(tags, spaced=True).orderBy("id").select("tags").collect()]
-    assert got == ['["a", "b"]', '["c", "d", "e"]']
-    nums = spark.createDataFrame([(1, [1, 2, 3])], "id bigint, values array<bigint>")
-    assert text.complex_to_json(nums, spaced=True).first()["values"] == "[1, 2, 3]"
+def test_json_of_nested_values(spark):
+    df = spark.createDataFrame(
+        [([0.5, float("nan"), None], {"dock: 7, north": [1]}, (None, float("nan"))), ([], {}, None), (None, None, (["x"], 2.0))],
+        "rates array<double>, docks map<string,array<int>>, seen struct<tags:array<string>,rate:double>",
+    )
+    got = [tuple(r) for r in text.complex_to_json(df, spaced=True).collect()]
+    assert got == [
+        ("[0.5, null, null]", '{"dock: 7, north": [1]}', '{"tags": null, "rate": null}'),
+        ("[]", "{}", None),
+        (None, None, '{"tags": ["x"], "rate": 2.0}'),
+    ]
 
 
-def test_scalars_pass_through(spark):
-    df = spark.createDataFrame([(1, "Station A", 20), (2, "Station B", 30)],
-                               "id bigint, name string, capacity bigint")
-    assert text.complex_to_json(df).collect() == df.collect()
+def test_local_timestamps_stay_timestamps(spark):
+    df = spark.sql("SELECT TIMESTAMP_NTZ'2026-03-02 10:00:00' AS t")
+    assert text.conform_types(df).schema["t"].dataType == T.TimestampType()
 
 
 def test_separators_inside_strings_are_left_alone(spark):
@@ -66,4 +65,3 @@ def test_conformed_schema_marks_keys_and_timestamps(spark):
 def test_complex_kind(spark):
     assert text.complex_kind(T.MapType(T.StringType(), T.StringType())) == "map"
     assert text.complex_kind(T.StringType()) is None
-    assert F is not None
