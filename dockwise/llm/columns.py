@@ -24,6 +24,15 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def with_value(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add or replace a column whose value is costly and used more than once.
+
+    The optimizer copies a plain expression into every filter and projection
+    above it, but never the input of a generator.
+    """
+    return df.select(*(c for c in df.columns if c != name), F.explode(F.array(value)).alias(name))
+
+
 def lower_ascii(text: Column) -> Column:
     """Lower-case A-Z only; other letters stay as they are."""
     return F.translate(text, UPPER, LOWER)

@@ -18,7 +18,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from dockwise.llm.columns import let
+from dockwise.llm.columns import let, with_value
 from dockwise.llm.spans import clear_of, find_spans, in_order
 
 # A match can start only where a run of its first characters starts, or where
@@ -168,4 +168,4 @@ def find_private_data(docs: DataFrame, text: str = "text", threshold: float = 0.
         more = F.filter(loose(body), lambda s: clear_of(s, firm) & personal(s))
         return in_order(firm, F.transform(more, lambda s: s.dropFields("votes")))
 
-    return docs.withColumn("private_data", let(firm_spans(body), with_loose))
+    return with_value(docs, "private_data", let(firm_spans(body), with_loose))

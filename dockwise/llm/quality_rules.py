@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockwise.llm.columns import WHITE_SPACE, let, words
+from dockwise.llm.columns import WHITE_SPACE, let, with_value, words
 
 SYMBOLS = "#*$%&|<>"
 BOILERPLATE = (
@@ -125,7 +125,8 @@ def clean_lines(
             F.size(w).cast("long").alias("n_words"), _repeated_window_words(w).alias("n_repeat_words")
         ),
     )
-    measured = docs.withColumn(
+    measured = with_value(
+        docs,
         output,
         let(
             F.struct(

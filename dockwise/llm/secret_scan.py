@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockwise.llm.columns import let
+from dockwise.llm.columns import let, with_value
 from dockwise.llm.spans import clear_of, find_spans, in_order
 
 ASSIGNMENT = (
@@ -106,4 +106,4 @@ def find_secrets(docs: DataFrame, text: str = "text", window: int = 20) -> DataF
         )
         return in_order(known, random)
 
-    return docs.withColumn("secrets", let(by_form, with_random))
+    return with_value(docs, "secrets", let(by_form, with_random))
