@@ -80,4 +80,4 @@ def read_ingested(spark: SparkSession, raw_path: str) -> DataFrame:
     schema = feeds.status_records(spark.createDataFrame([], schemas.FEED_DOCUMENTS)).schema
     if not store.exists(spark, raw_path):
         return spark.createDataFrame([], schema)
-    return store.read_stored(spark, raw_path, schema)
+    return store.read_stored(spark, raw_path, schema).drop(BATCH_COLUMN)
