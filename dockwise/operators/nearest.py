@@ -101,3 +101,27 @@ def nearest_in_group(
         "group", "left_id", F.col("best.right_id").alias("right_id"),
         F.col("best.distance_km").alias("distance_km"),
     )
+
+
+def pairs_within(places: DataFrame, distance_km: float, radius_km: float = EARTH_RADIUS_KM) -> DataFrame:
+    """Every pair of ``places`` (distinct lat, lon) at most ``distance_km`` apart,
+    each place with itself included.  Returns lat, lon, near_lat, near_lon.
+
+    Places are put into cubes of that size inside the sphere.  A straight line
+    is never longer than the way over the surface, so a partner is always in
+    one of the 27 cubes around, also near the poles and the date line.
+    """
+    lat, lon = F.radians("lat"), F.radians("lon")
+    axes = (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))
+    side = distance_km * (1 + 1e-9) + 1e-6
+    cube = dict(zip(("x", "y", "z"), (F.floor(a * F.lit(radius_km / side)) for a in axes)))
+    placed = places.select("lat", "lon", *(c.alias(name) for name, c in cube.items()))
+    steps = (-1, 0, 1)
+    around = F.array(*(
+        F.struct((F.col("x") + i).alias("x"), (F.col("y") + j).alias("y"), (F.col("z") + k).alias("z"))
+        for i in steps for j in steps for k in steps
+    ))
+    near = placed.withColumnsRenamed({"lat": "near_lat", "lon": "near_lon"})
+    return placed.select("lat", "lon", F.inline(around)).join(near, ["x", "y", "z"]).where(
+        haversine_km(F.col("lat"), F.col("lon"), F.col("near_lat"), F.col("near_lon"), radius_km) <= distance_km
+    ).select("lat", "lon", "near_lat", "near_lon")

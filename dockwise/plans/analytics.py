@@ -253,6 +253,40 @@ def current_station_status(status: DataFrame) -> DataFrame:
     )
 
 
+def system_daily_kpis(report_sys: DataFrame, fetch_log: DataFrame, status: DataFrame) -> DataFrame:
+    """Per system and UTC day: station-hours in each status, mean rate, feed
+    availability and the share of late rows.
+
+    Each source is brought down to one row per system and day first; a
+    system-day found in any of them gets a row.
+    """
+    def in_status(label: str) -> F.Column:
+        return F.count_if(F.col("station_status") == label)
+
+    hours = report_sys.groupBy("system_id", F.to_date("hour_ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("station_hours"),
+        in_status(M.CRITICAL_EMPTY).alias("critical_empty"),
+        in_status(M.NORMAL).alias("normal"),
+        in_status(M.CRITICAL_FULL).alias("critical_full"),
+        F.avg("occupancy_rate").alias("mean_rate"),
+    )
+    feeds = feed_availability(fetch_log).select("system_id", "day", "scheduled", "succeeded")
+    late = late_arrivals(status).select("system_id", "day", "rows", "late_rows")
+    parts = hours.unionByName(feeds, allowMissingColumns=True).unionByName(late, allowMissingColumns=True)
+
+    def share(part: str, whole: str) -> F.Column:
+        total = F.sum(whole)
+        return F.sum(part) / F.when(total > 0, total)
+
+    return parts.groupBy("system_id", "day").agg(
+        *(F.coalesce(F.sum(c), F.lit(0)).alias(c)
+          for c in ("station_hours", "critical_empty", "normal", "critical_full")),
+        F.max("mean_rate").alias("mean_rate"),
+        share("succeeded", "scheduled").alias("feed_availability"),
+        share("late_rows", "rows").alias("late_share"),
+    )
+
+
 # Jobs ----------------------------------------------------------------------
 
 def run_critical_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -368,3 +402,9 @@ def station_net_flow(report: DataFrame) -> DataFrame:
 def run_station_net_flow(spark: SparkSession, source_dir: str) -> DataFrame:
     """Hour-over-hour net flow of bikes per station."""
     return station_net_flow(models.report_from_tables(spark, source_dir))
+
+
+def run_system_daily_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The daily summary of every system."""
+    return system_daily_kpis(dashboard.report_with_system(spark, source_dir),
+                             raw.fetch_log(spark, source_dir), raw.status(spark, source_dir))

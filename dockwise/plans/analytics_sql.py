@@ -192,3 +192,28 @@ steps AS (
 SELECT station_id, hour_ts, bikes_change, docks_change FROM steps
 WHERE prev_hour = hour_ts - INTERVAL 1 HOUR
 """
+
+SYSTEM_DAILY_KPIS_SQL = f"""
+WITH {_REPORT},
+systems AS (SELECT coalesce(station_id, '') AS station_id,
+                   date_trunc('hour', fetched_at AT TIME ZONE 'UTC') AS hour_ts, min(system_id) AS system_id
+            FROM status_snapshots GROUP BY 1, 2),
+events AS (
+    SELECT system_id, CAST(hour_ts AS DATE) AS day, station_status, occupancy_rate AS rate,
+           NULL AS ok, NULL AS scheduled, NULL AS late
+    FROM report JOIN systems USING (station_id, hour_ts)
+    UNION ALL
+    SELECT system_id, CAST(requested_at AT TIME ZONE 'UTC' AS DATE), NULL, NULL,
+           coalesce(http_status = 200, false), coalesce(attempt = 1, false), NULL FROM fetch_log
+    UNION ALL
+    SELECT system_id, CAST(fetched_at AT TIME ZONE 'UTC' AS DATE), NULL, NULL, NULL, NULL,
+           floor((epoch_us(loaded_at) - epoch_us(fetched_at)) / 1000000) > 3600 FROM status_snapshots)
+SELECT system_id, day, count(station_status) AS station_hours,
+       count(*) FILTER (WHERE station_status = 'Critical Empty') AS critical_empty,
+       count(*) FILTER (WHERE station_status = 'Normal') AS normal,
+       count(*) FILTER (WHERE station_status = 'Critical Full') AS critical_full,
+       avg(rate) AS mean_rate,
+       count(*) FILTER (WHERE ok) / nullif(count(*) FILTER (WHERE scheduled), 0) AS feed_availability,
+       count(*) FILTER (WHERE late) / nullif(count(late), 0) AS late_share
+FROM events GROUP BY 1, 2
+"""

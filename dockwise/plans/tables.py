@@ -8,6 +8,8 @@ upsert and key-ordered writes.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +18,7 @@ from pyspark.sql import types as T
 from dockwise import schemas
 from dockwise.functions import text, timeutil
 from dockwise.operators.latest import distinct_records, latest_per_key
-from dockwise.plans import models
+from dockwise.plans import models, views
 from dockwise.session import prepare, run_folder
 from dockwise.sources import raw, store
 
@@ -142,18 +144,53 @@ def created_definition(spark: SparkSession, schema: T.StructType, path: str,
     return spark.createDataFrame(rows, out)
 
 
-def materialize(spark: SparkSession, df: DataFrame, name: str, path: str, materialized: str = "table"
-                ) -> DataFrame:
-    """Store ``df`` as a table at ``path`` or register it as view ``name``."""
+def materialize_dim(spark: SparkSession, catalog_path: str, name: str, path: str, materialized: str = "table"
+                    ) -> DataFrame:
+    """The station dimension of the catalog at ``catalog_path``: stored as a table at
+    ``path``, or as view ``name``, which follows later changes of the catalog."""
     if materialized == "table":
-        store.replace(df, path)
-        return spark.read.parquet(path)
+        store.replace(models.dim_station(store.read_stored(spark, catalog_path, schemas.STATION_CATALOG)), path)
+        return models.read_dim(spark, path)
     if materialized == "view":
-        df.createOrReplaceTempView(name)
+        views.define_dim_station(spark, name, catalog_path)
         return spark.table(name)
     raise ValueError("materialized must be 'table' or 'view'")
 
 
+def load_undeclared(spark: SparkSession, sources: dict[str, DataFrame], folder: str) -> DataFrame:
+    """Store tables without a declared schema by the general type rules and list what was stored.
+
+    Each table goes to ``folder`` under its name; lists become JSON text.
+    Returns one row per stored column: its type, the table's rows, its NULLs and
+    the null items inside its JSON arrays.
+    """
+    listed = []
+    for name, df in sources.items():
+        stored_schema = text.conformed_schema(df.schema)
+        store.replace(text.conform_types(df), f"{folder}/{name}")
+        stored = store.read_stored(spark, f"{folder}/{name}", stored_schema)
+        lists = {f.name for f in df.schema.fields if isinstance(f.dataType, T.ArrayType)}
+
+        def null_items(column: str) -> F.Column:
+            items = F.from_json(F.col(column), "array<string>")
+            return F.sum(F.coalesce(F.size(F.filter(items, lambda x: x.isNull())), F.lit(0)))
+
+        described = [
+            F.struct(
+                F.lit(f.name).alias("column_name"),
+                F.lit(f.dataType.simpleString()).alias("stored_type"),
+                F.count(F.lit(1)).alias("rows"),
+                F.count_if(F.col(f.name).isNull()).alias("nulls"),
+                F.coalesce(null_items(f.name) if f.name in lists else F.lit(0), F.lit(0)).cast("bigint")
+                .alias("null_items"),
+            )
+            for f in stored_schema.fields
+        ]
+        listed.append(stored.agg(F.array(*described).alias("columns")).select(
+            F.lit(name).alias("table_name"), F.inline("columns")))
+    return reduce(DataFrame.unionAll, listed)
+
+
 # Jobs ----------------------------------------------------------------------
 
 def run_dedupe_raw_status(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -279,9 +316,28 @@ def run_create_table_if_absent(spark: SparkSession, source_dir: str) -> DataFram
 def run_materialize_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """The dimension materialised as a table."""
     prepare(spark)
-    dim = models.dim_station(raw.catalog(spark, source_dir))
     path = f"{run_folder(spark, 'dim_station')}/dim_station"
-    return materialize(spark, dim, "dim_station", path, "table")
+    return materialize_dim(spark, raw.table_path(source_dir, "station_catalog"), "dim_station", path)
+
+
+def run_report_views(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Define the models as views over half-filled raw tables, load the rest of the
+    data, and read the report view."""
+    prepare(spark)
+    folder, run = run_folder(spark, "report_views"), uuid.uuid4().hex[:12]
+    status, catalog = raw.status(spark, source_dir), raw.catalog(spark, source_dir)
+    status_path, catalog_path = f"{folder}/raw_station_status", f"{folder}/raw_station_info"
+    cut = F.lit(midpoint_hour(status))
+    early = F.coalesce(F.col("loaded_at") < cut, F.lit(False))
+    store.append(status.where(early), status_path)
+    store.replace(catalog.where(F.col("fetched_at") < cut), catalog_path)
+    fact, dim, report = f"hourly_fact_{run}", f"dim_station_{run}", f"station_report_{run}"
+    views.define_hourly_fact(spark, fact, status_path)
+    views.define_dim_station(spark, dim, catalog_path)
+    views.define_station_report(spark, report, fact, dim)
+    store.append(status.where(~early), status_path)
+    store.replace(catalog, catalog_path)
+    return spark.table(report)
 
 
 def run_keyed_upsert(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for the raw-table and stored-table queries."""
 
-from dockwise.plans.models_sql import DIM_STATION_SQL, HOURLY_FACT_SQL
+from dockwise.plans.models_sql import DIM_STATION_SQL, HOURLY_FACT_SQL, STATION_REPORT_SQL
 
 _STATUS_COLUMNS = """station_id, fetch_id, record_index, system_id, num_bikes_available,
        num_ebikes_available, num_bikes_disabled, num_docks_available, num_docks_disabled,
@@ -130,3 +130,5 @@ SELECT station_id, fetch_id, record_index, system_id, num_bikes_available, num_e
            AS vehicle_types_available, fetched_at, loaded_at
 FROM status_snapshots
 """
+
+REPORT_VIEWS_SQL = STATION_REPORT_SQL

@@ -4,7 +4,7 @@ import pytest
 
 from dockwise.plans import (
     analytics, analytics_sql, conform, conform_sql, dashboard, dashboard_sql, feeds, feeds_sql,
-    incremental, incremental_sql, models, models_sql, quality, quality_sql, refresh, refresh_sql,
+    incremental, incremental_sql, models, models_sql, outages, outages_sql, quality, quality_sql, refresh, refresh_sql,
     tables, tables_sql,
 )
 from tests.compare import assert_same
@@ -39,7 +39,7 @@ CASES = {
     "refresh_rerun": (refresh.run_refresh_rerun, refresh_sql.REFRESH_RERUN_SQL),
 }
 for module, sqls in ((dashboard, dashboard_sql), (analytics, analytics_sql), (conform, conform_sql),
-                     (tables, tables_sql)):
+                     (tables, tables_sql), (outages, outages_sql)):
     for const in dir(sqls):
         if const.endswith("_SQL") and not const.startswith("_"):
             name = const[:-4].lower()
@@ -59,7 +59,8 @@ def test_matches_reference_sql(spark, small, name):
 
 
 ODD_ROWS = ["station_report", "dim_station", "hourly_refresh", "status_feed_scan",
-            "report_incremental_strict", "capacity_mismatch", "current_station_status"]
+            "report_incremental_strict", "capacity_mismatch", "current_station_status",
+            "report_views", "system_daily_kpis", "stockout_minutes", "lost_rentals", "area_outages"]
 
 
 @pytest.mark.parametrize("name", ODD_ROWS)

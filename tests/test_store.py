@@ -103,8 +103,23 @@ def test_key_ordered_files(spark, small):
         assert rows == sorted(rows)
 
 
-def test_materialize_as_view_follows_the_source(spark, folder, small):
-    dim = models.dim_station(tables.raw.catalog(spark, small))
-    view = tables.materialize(spark, dim, "dim_view_test", f"{folder}/dim", "view")
-    table = tables.materialize(spark, dim, "dim_view_test", f"{folder}/dim", "table")
-    assert view.count() == table.count() == dim.count()
+def test_view_follows_its_source_and_table_does_not(spark, folder):
+    def station(name, hour):
+        row = {f.name: None for f in schemas.STATION_CATALOG.fields}
+        row |= {"station_id": name, "record_index": 0, "name": name, "capacity": hour,
+                "fetched_at": dt.datetime(2024, 5, 1, hour)}
+        return spark.createDataFrame([tuple(row.values())], schemas.STATION_CATALOG)
+
+    def capacities(df):
+        return {r.station_id: r.capacity for r in df.collect()}
+
+    catalog = f"{folder}/catalog"
+    store.append(station("a", 1), catalog)
+    tables.materialize_dim(spark, catalog, "dim_followed", f"{folder}/dim", "view")
+    stored = tables.materialize_dim(spark, catalog, "dim_followed", f"{folder}/dim", "table")
+    assert capacities(spark.table("dim_followed")) == capacities(stored) == {"a": 1}
+    store.append(station("a", 2).unionByName(station("b", 3)), catalog)
+    assert capacities(spark.table("dim_followed")) == {"a": 2, "b": 3}
+    store.replace(station("c", 4), catalog)
+    assert capacities(spark.table("dim_followed")) == {"c": 4}
+    assert capacities(stored) == {"a": 1}
