@@ -74,20 +74,17 @@ def line_passes(line: Column) -> Column:
     * has four words or more but no sentence punctuation anywhere, and no
       digits or code marks that would explain it.
     """
-    n_words = F.size(words(line))
 
     def judge(w: Column) -> Column:
         n = F.size(w)
         symbols = _count_of(line, SYMBOLS) * 5 >= n
         notice = (n <= 20) & F.lower(line).rlike(BOILERPLATE)
-        shouting = (n >= 5) & (F.lower(line) != line) & (F.upper(line) == line)
+        shouting = (n >= 5) & (F.upper(line) == line) & (F.lower(line) != line)
         stutter = (n >= 10) & (F.size(F.array_distinct(F.transform(w, lambda x: F.xxhash64(x)))) * 5 < n)
         no_sentence = (n >= 4) & ~line.rlike("[.!?;:,\\u2026\\u3002\\uff01\\uff1f0-9=(){}\"'-]")
-        return ~(
-            (_count_of(line, SYMBOLS) > 0) & symbols | notice | shouting | stutter | no_sentence
-        )
+        return (n == 0) | ~(symbols | notice | shouting | stutter | no_sentence)
 
-    return (n_words == 0) | let(words(line), judge)
+    return let(words(line), judge)
 
 
 def clean_lines(
