@@ -44,8 +44,8 @@ def _repeated_window_words(tokens: Column) -> Column:
         )
 
     def count(windows: Column) -> Column:
-        pairs = F.array_sort(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
-        starts = let(pairs, lambda p: F.array_sort(F.transform(repeated(p), lambda x: x["i"])))
+        pairs = F.sort_array(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+        starts = let(pairs, lambda p: F.sort_array(F.transform(repeated(p), lambda x: x["i"])))
         return F.when(F.size(F.array_distinct(windows)) == F.size(windows), F.lit(0).cast("long")).otherwise(
             let(starts, covered)
         )
