@@ -39,7 +39,7 @@ def nearest_in_group(
     left: DataFrame,
     right: DataFrame,
     radius_km: float = EARTH_RADIUS_KM,
-    base_cell_deg: float = 0.05,
+    base_cell_deg: float = 0.0125,
     factor: int = 4,
     max_cell_deg: float = 45.0,
 ) -> DataFrame:
@@ -50,9 +50,10 @@ def nearest_in_group(
     distance_km."""
     left_cols = ["group", "left_id", "lat", "lon"]
     # Both inputs are read at every level: materialise them once.
-    todo = left.select(*left_cols).checkpoint(eager=True)
     r = right.select("group", "right_id", F.col("lat").alias("rlat"), F.col("lon").alias("rlon"))
     r = r.checkpoint(eager=True)
+    # Without a target in its group a point would go through every level in vain.
+    todo = left.select(*left_cols).join(r.select("group").distinct(), "group", "left_semi").checkpoint(eager=True)
     settled: list[DataFrame] = []
     size = base_cell_deg
     while size <= max_cell_deg:

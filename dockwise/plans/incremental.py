@@ -42,9 +42,12 @@ def _after(col: str, mark, boundary: str) -> F.Column:
 
 
 def _newest_hour(spark: SparkSession, path: str, schema) -> dt.datetime | None:
+    """The newest stored hour, read from the newest date partition only."""
     if not store.exists(spark, path):
         return None
-    return timeutil.scalar(store.read_stored(spark, path, schema), F.max("hour_ts"))
+    table = store.read_stored(spark, path, schema)
+    newest = table.agg(F.max("hour_date")).first()[0]
+    return timeutil.scalar(table.where(F.col("hour_date") == F.lit(newest)), F.max("hour_ts"))
 
 
 def fact_increment(spark: SparkSession, status: DataFrame, fact_path: str,

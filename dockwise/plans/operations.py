@@ -4,24 +4,27 @@ critical stations, and a next-hour stock-out forecast.
 Rebalancing: in the selected hour, a critically full station has a surplus
 (bikes to take away until its rate is below the full threshold) and a
 critically empty one a deficit (bikes to bring until its rate is above the
-empty threshold).  Within each system both lists are ordered along the same
-serpentine path over a latitude/longitude grid, laid end to end as
-cumulative intervals, and every overlap of a surplus interval with a
-deficit interval is a move.  Consecutive stations on the path are close,
-so moves stay short, every surplus or deficit is used at most once, and the
-total moved is the smaller of the two totals.  It is one window per system
-over its critical stations: no station pairs are enumerated.
+empty threshold).  Within an area both lists
+are ordered along the same serpentine path, laid end to end as cumulative
+intervals, and every overlap of a surplus interval with a deficit interval is
+a move.  Small areas come first; what they leave over goes to larger ones and
+in the end to the whole system.  So bikes leave an area only when it cannot
+use them, every surplus or deficit is used at most once, and the total moved
+is the smaller of the two totals.  No station pairs are enumerated.
 
 Forecast: each station-hour with a next hour in the report is a training
 example.  Its features are the rounded rate in 5-point bins and the trend
 from the previous hour (down, flat, up or unknown); the model is the
 smoothed share of examples in each (bin, trend) cell whose next hour was
 critically empty.  The model has a fixed number of cells, so it is joined
-to the stations by broadcast.  Each station's latest hour is scored.
+to the stations by broadcast.  Stations that reported in the newest hour are
+scored; others have stopped, and their next hour is already past.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +32,7 @@ from dockwise.functions import metrics as M
 from dockwise.plans import dashboard
 
 GRID_DEG = 0.01
+AREAS_DEG = (0.015, 0.04, 0.1)  # sides of the areas served first, in degrees
 RATE_BIN = 5.0
 MIN_BIN, MAX_BIN = -20.0, 120.0
 SMOOTHING = 2.0
@@ -64,12 +68,15 @@ def _path_key() -> list:
     return [row, lon, F.col("station_id")]
 
 
+AREA = ["system_id", "area_row", "area_col"]
+
+
 def _intervals(needs: DataFrame, amount: str, role: str) -> DataFrame:
-    w = Window.partitionBy("system_id").orderBy(*_path_key()).rowsBetween(
+    w = Window.partitionBy(*AREA).orderBy(*_path_key()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     side = needs.where(F.col(amount) > 0)
     return side.select(
-        "system_id",
+        *AREA,
         F.sum(amount).over(w).alias("pos"),
         F.col("station_id").alias(f"{role}_id"),
         F.col("lat").alias(f"{role}_lat"),
@@ -77,41 +84,62 @@ def _intervals(needs: DataFrame, amount: str, role: str) -> DataFrame:
     )
 
 
-def rebalancing_transfers(slice_sys: DataFrame) -> DataFrame:
-    """Moves (system_id, from_station_id, to_station_id, bikes, distance_km)."""
-    needs = station_needs(slice_sys)
+def _moves_within_areas(needs: DataFrame) -> DataFrame:
+    """Moves between stations of one area, until it has no surplus or no deficit left."""
     give = _intervals(needs, "surplus", "from")
     take = _intervals(needs, "deficit", "to")
     cols = ["from_id", "from_lat", "from_lon", "to_id", "to_lat", "to_lon"]
 
     def side(df, role):
         present = [c for c in cols if c.startswith(role)]
-        return df.select("system_id", "pos", *present,
+        return df.select(*AREA, "pos", *present,
                          *[F.lit(None).cast("string" if c.endswith("_id") else "double").alias(c)
                            for c in cols if c not in present])
 
     ends = side(give, "from").unionByName(side(take, "to"))
-    totals = needs.groupBy("system_id").agg(
+    totals = needs.groupBy(*AREA).agg(
         F.least(F.sum("surplus"), F.sum("deficit")).alias("movable"))
-    w_next = Window.partitionBy("system_id").orderBy("pos").rowsBetween(
+    w_next = Window.partitionBy(*AREA).orderBy("pos").rowsBetween(
         Window.currentRow, Window.unboundedFollowing)
-    w_prev = Window.partitionBy("system_id").orderBy("pos")
+    w_prev = Window.partitionBy(*AREA).orderBy("pos")
     # Each breakpoint closes the segment since the previous one; the station
     # covering it on each side is the first interval ending at or after it.
     segs = ends.select(
-        "system_id", "pos",
+        *AREA, "pos",
         F.coalesce(F.lag("pos").over(w_prev), F.lit(0)).alias("prev_pos"),
         *[F.first(c, ignorenulls=True).over(w_next).alias(c) for c in cols],
     )
-    segs = segs.join(totals, "system_id").where(
+    segs = segs.join(totals, AREA).where(
         (F.col("pos") > F.col("prev_pos")) & (F.col("pos") <= F.col("movable")))
-    moves = segs.groupBy("system_id", *cols).agg(
-        F.sum(F.col("pos") - F.col("prev_pos")).alias("bikes"))
-    return moves.select(
+    return segs.groupBy("system_id", *cols).agg(
+        F.sum(F.col("pos") - F.col("prev_pos")).cast("bigint").alias("bikes"))
+
+
+def _left_over(needs: DataFrame, moves: DataFrame) -> DataFrame:
+    """``needs`` after ``moves``."""
+    given = moves.groupBy("system_id", F.col("from_id").alias("station_id")).agg(F.sum("bikes").alias("given"))
+    taken = moves.groupBy("system_id", F.col("to_id").alias("station_id")).agg(F.sum("bikes").alias("taken"))
+    station = ["system_id", "station_id"]
+    return needs.join(given, station, "left").join(taken, station, "left").select(
+        *station, "lat", "lon",
+        (F.col("surplus") - F.coalesce("given", F.lit(0))).alias("surplus"),
+        (F.col("deficit") - F.coalesce("taken", F.lit(0))).alias("deficit"),
+    )
+
+
+def rebalancing_transfers(slice_sys: DataFrame) -> DataFrame:
+    """Moves (system_id, from_station_id, to_station_id, bikes, distance_km)."""
+    needs = station_needs(slice_sys).drop("station_status").where("surplus > 0 OR deficit > 0").checkpoint()
+    found = []
+    for side in (*AREAS_DEG, None):
+        row, col = (F.floor(F.col(c) / side) if side else F.lit(0) for c in ("lat", "lon"))
+        found.append(_moves_within_areas(needs.withColumns({"area_row": row, "area_col": col})).checkpoint())
+        needs = _left_over(needs, found[-1])
+    return reduce(DataFrame.unionAll, found).select(
         "system_id",
         F.col("from_id").alias("from_station_id"),
         F.col("to_id").alias("to_station_id"),
-        F.col("bikes").cast("bigint").alias("bikes"),
+        "bikes",
         M.haversine_km(F.col("from_lat"), F.col("from_lon"), F.col("to_lat"), F.col("to_lon"))
         .alias("distance_km"),
     )
@@ -170,12 +198,12 @@ def score(features: DataFrame, model: DataFrame, threshold: float = 0.5) -> Data
 
 
 def stockout_forecast(report: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """Each station's latest hour scored for a stock-out in the next hour."""
+    """The newest hour of every station still reporting, scored for a stock-out in the next hour."""
     feats = _features(report).checkpoint(eager=True)
     model = fit_stockout_model(feats)
-    latest = feats.groupBy("station_id").agg(F.max("hour_ts").alias("hour_ts"))
+    newest = feats.agg(F.max("hour_ts").alias("hour_ts"))  # one row
     # Snapshots without a station id train the model but are not a station.
-    current = feats.join(latest, ["station_id", "hour_ts"]).where(F.col("station_id") != "")
+    current = feats.join(F.broadcast(newest), "hour_ts").where(F.col("station_id") != "")
     return score(current, model, threshold).select(
         "station_id", "hour_ts",
         (F.col("hour_ts") + F.expr("INTERVAL 1 HOUR")).alias("forecast_hour"),

@@ -48,10 +48,17 @@ def duplicate_snapshots(status: DataFrame) -> DataFrame:
     """Records stored more than once, with their copy count and whether all
     copies are equal in every column (NULL equal to NULL).
 
-    Rows are first counted per (record, whole row): equal copies fold into
-    one version, map-side where they meet.  A record is identical when it
-    has a single version.
+    Records are first counted by their two key columns alone.  Whole rows are
+    read and compared only for the repeated ones, whose keys are stored so
+    that the planner knows their size.  A record is identical when all its
+    rows fold into a single version.
     """
+    spark = status.sparkSession
+    path = run_folder(spark, "repeated-records")
+    repeated = status.groupBy(*RECORD_KEY).count().where("count > 1")
+    repeated.select(*(F.col(c).alias(f"repeated_{c}") for c in RECORD_KEY)).write.parquet(path)
+    same = [F.col(c).eqNullSafe(F.col(f"repeated_{c}")) for c in RECORD_KEY]
+    status = status.join(spark.read.parquet(path), same, "left_semi")
     whole = F.struct(*[F.col(c) for c in status.columns])
     versions = status.groupBy(*RECORD_KEY, whole.alias("row")).agg(F.count(F.lit(1)).alias("n"))
     per_record = versions.groupBy(*RECORD_KEY).agg(
@@ -60,7 +67,7 @@ def duplicate_snapshots(status: DataFrame) -> DataFrame:
         F.min("row.station_id").alias("station_id"),
         F.min("row.fetched_at").alias("fetched_at"),
     )
-    return per_record.where(F.col("copies") > 1).select(
+    return per_record.select(
         *RECORD_KEY, "station_id", "fetched_at", "copies", (F.col("versions") == 1).alias("identical"),
     )
 

@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# The order of rows in the files of station-hour tables.
+STATION_HOUR = ("station_id", "hour_ts")
+
+
 class MissingTable(Exception):
     """A logical name or path that resolves to no stored table."""
 
@@ -111,6 +115,7 @@ def upsert(
     key: str,
     partition_col: str,
     schema: T.StructType,
+    sort_cols: Sequence[str] = STATION_HOUR,
 ) -> None:
     """Keyed upsert into a date-partitioned table.
 
@@ -119,11 +124,17 @@ def upsert(
     rewritten (dynamic partition overwrite), so the cost follows the batch,
     not the table.  ``new`` is checkpointed once because it feeds the list of
     touched dates, the anti join and the union.  Reruns with the same ``new``
-    leave the same table.  Assumes one writer at a time.
+    leave the same table.  Each date is written to few files, sorted by
+    ``sort_cols``; only a date too large for one task is split.  Assumes one
+    writer at a time.
     """
+
+    def ordered(df: DataFrame) -> DataFrame:
+        return df.hint("rebalance", partition_col).sortWithinPartitions(partition_col, *sort_cols)
+
     new = new.checkpoint(eager=True)
     if not exists(spark, path):
-        new.write.partitionBy(partition_col).parquet(path)
+        ordered(new).write.partitionBy(partition_col).parquet(path)
         return
     touched = [r[0] for r in new.select(partition_col).distinct().collect()]
     if not touched:
@@ -132,7 +143,7 @@ def upsert(
     kept = stored.join(new.select(key), key, "left_anti")
     merged = kept.unionByName(new.select(*stored.columns))
     (
-        merged.write.mode("overwrite")
+        ordered(merged).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .parquet(path)

@@ -44,6 +44,21 @@ def test_transfers_on_a_made_up_system(spark):
     assert ("f1", "e1", 3) in got and ("f2", "e2", 2) in got
 
 
+def test_bikes_leave_a_town_only_when_it_cannot_use_them(spark):
+    # Two towns 55 km apart, invented for the test, with 20 docks a station.
+    # North has 3 bikes too many and lacks 6; south has 6 too many and lacks 3.
+    full, empty = (20.0, "Critical Full"), (0.0, "Critical Empty")
+    rows = [("x", "n1", 40.501, -74.001, 20, *full), ("x", "n2", 40.502, -74.002, 20, *empty),
+            ("x", "n3", 40.503, -74.003, 20, *empty), ("x", "s1", 40.001, -74.001, 20, *full),
+            ("x", "s2", 40.002, -74.002, 20, *full), ("x", "s3", 40.003, -74.003, 20, *empty)]
+    df = spark.createDataFrame(rows, "system_id string, station_id string, lat double, lon double, "
+                                     "capacity bigint, occupancy double, station_status string")
+    moves = operations.rebalancing_transfers(df).collect()
+    assert sum(m.bikes for m in moves if m.distance_km < 1) == 6
+    assert sum(m.bikes for m in moves if m.distance_km > 50) == 3
+    assert sum(m.bikes for m in moves) == 9
+
+
 def test_forecast_beats_majority_on_held_out_hours(spark, data_root):
     report = models.report_from_tables(spark, f"{data_root}/sf0.01")
     lo, hi = report.agg(F.min("hour_ts"), F.max("hour_ts")).first()
@@ -58,4 +73,5 @@ def test_forecast_scores_each_station_once(spark, small):
     ids = [r.station_id for r in out]
     assert len(ids) == len(set(ids)) and "" not in ids
     assert all(0.0 <= r.p_empty_next <= 1.0 for r in out)
+    assert {r.hour_ts for r in out} == {report.agg(F.max("hour_ts")).first()[0]}
     assert all(r.forecast_hour - r.hour_ts == dt.timedelta(hours=1) for r in out)

@@ -34,6 +34,19 @@ def test_upsert_replaces_keys_and_keeps_the_rest(spark, folder):
     assert got == [("a", H.hour, 9.0), ("a", H.hour + 1, 2.0), ("b", H.hour, 3.0), ("c", H.hour, 4.0)]
 
 
+def test_upserted_dates_stay_sorted_and_compact(spark, folder):
+    path = f"{folder}/fact"
+    for value in (1.0, 2.0, 3.0):
+        rows = [(f"s{i * 7 % 50:02}", H + dt.timedelta(hours=i % 3), value) for i in range(int(value), 150, 2)]
+        store.upsert(spark, fact_rows(spark, rows).repartition(8), path, "station_id_hour_ts", "hour_date",
+                     schemas.HOURLY_FACT_TABLE)
+    files = {}
+    for r in spark.read.parquet(path).select(F.input_file_name().alias("f"), "station_id", "hour_ts").collect():
+        files.setdefault(r.f, []).append((r.station_id, r.hour_ts))
+    assert len(files) == 1
+    assert all(rows == sorted(rows) for rows in files.values())
+
+
 def test_guarded_replace_and_copy(spark, folder):
     path = f"{folder}/t"
     full = spark.createDataFrame([(1,), (2,)], "x int")
