@@ -118,9 +118,10 @@ def drop_common_lines(
         spark,
         "common-lines",
     )
-    # Work columns have names of their own, whatever else the input has.
+    # Work columns have names of their own, whatever else the input has.  The
+    # common lines by document grow with the corpus, so they are never broadcast.
     joined = docs.join(
-        shared.select(F.col("doc").alias("_line_doc"), F.col("lines").alias("_line_common")),
+        shared.select(F.col("doc").alias("_line_doc"), F.col("lines").alias("_line_common")).hint("merge"),
         F.col(key).eqNullSafe(F.col("_line_doc")),
         "left",
     )
