@@ -20,7 +20,7 @@ from dockwise.llm.secret_scan import find_secrets
 from dockwise.llm.simhash import group_near_duplicates
 from dockwise.llm.spans import count_kind, spans_text
 from dockwise.llm.substring_dedup import remove_repeats
-from dockwise.llm.url_filter import judge_urls
+from dockwise.llm.url_filter import judge_urls, url_parts
 from dockwise.session import prepare
 
 
@@ -114,11 +114,16 @@ URL_RULES = [
 ]
 
 
+def shown_document(url: Column) -> Column:
+    """The id of the document that a page shows, the number at the end of its URL's path; null without one."""
+    return F.regexp_extract(url_parts(url)[1], "/([0-9]+)(/|\\.[A-Za-z]+)?$", 1).try_cast("long")
+
+
 def filter_urls(spark: SparkSession, source_dir: str) -> DataFrame:
-    """A verdict for every page by its URL; labels of low quality or toxic pages train the rules."""
+    """A verdict for every page by its URL; pages that show a document labelled as low quality or toxic train the rules."""
     pages = table(spark, source_dir, "pages").select("page_id", "url")
-    labels = table(spark, source_dir, "labels")
-    bad = labels.select(F.col("doc_id").alias("page_id"), ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("bad"))
+    labels = table(spark, source_dir, "labels").select("doc_id", ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("bad"))
+    bad = pages.select("page_id", shown_document(F.col("url")).alias("doc_id")).join(labels, "doc_id").select("page_id", "bad")
     return judge_urls(pages, bad, URL_RULES).select("page_id", "host", "path", "rule", "verdict", "confidence")
 
 

@@ -16,6 +16,7 @@ from dockwise.llm.byte_bpe import PIECES, PrefixEncoder, TextEncoder, Vocabulary
 from dockwise.llm.chat_format import loss_text, read_turns, training_windows
 from dockwise.llm.components import connected_components
 from dockwise.llm.decontamination import find_contamination
+from dockwise.llm.jobs import filter_urls
 from dockwise.llm.line_dedup import LineRuns, drop_common_lines
 from dockwise.llm.private_data import find_private_data
 from dockwise.llm.quality_rules import clean_lines
@@ -137,6 +138,17 @@ def test_urls_by_fixed_and_mined_rules(spark):
     assert judge_urls(pages, bad.limit(0), fixed).where("verdict = 'block'").count() == 1
 
 
+def test_url_rules_learn_from_the_documents_that_pages_show(spark, folder):
+    # Made-up pages: page i shows document 399 - i, and every fourth document is on a bad host.
+    ends = ["", "/", ".html", "?page=2", "#top"]
+    rows = [(399 - d, f"https://{'ads' if d % 4 == 0 else 'news'}.site.example/en/{d}{ends[d % 5]}") for d in range(400)]
+    spark.createDataFrame([*rows, (400, "https://news.site.example/about")], "page_id long, url string").write.parquet(f"{folder}/pages.parquet")
+    labels = [(d, int(d % 4 > 0), 0) for d in range(200)]
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
+    got = {r.page_id: r.verdict for r in filter_urls(spark, folder).collect()}
+    assert got == {399 - d: "block" if d % 4 == 0 else "allow" for d in range(400)} | {400: "allow"}
+
+
 def test_near_fingerprints_are_all_linked(spark):
     rng = random.Random(5)
     base = [rng.getrandbits(64) for _ in range(60)]
