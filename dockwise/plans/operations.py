@@ -17,8 +17,10 @@ example.  Its features are the rounded rate in 5-point bins and the trend
 from the previous hour (down, flat, up or unknown); the model is the
 smoothed share of examples in each (bin, trend) cell whose next hour was
 critically empty.  The model has a fixed number of cells, so it is joined
-to the stations by broadcast.  Stations that reported in the newest hour are
-scored; others have stopped, and their next hour is already past.
+to the stations by broadcast.  Stations are scored in their own newest hour
+if their last snapshot is at most an hour older than the newest of all, so that
+data ending just after the full hour keeps the stations not polled again yet.
+Others have stopped reporting.  The hour a forecast is for is never fully past.
 """
 
 from __future__ import annotations
@@ -30,6 +32,7 @@ from pyspark.sql import functions as F
 
 from dockwise.functions import metrics as M
 from dockwise.plans import dashboard
+from dockwise.sources import raw
 
 GRID_DEG = 0.01
 AREAS_DEG = (0.015, 0.04, 0.1)  # sides of the areas served first, in degrees
@@ -197,13 +200,22 @@ def score(features: DataFrame, model: DataFrame, threshold: float = 0.5) -> Data
     return scored.withColumn("p_empty_next", p).withColumn("predicted_empty", p >= F.lit(threshold))
 
 
-def stockout_forecast(report: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """The newest hour of every station still reporting, scored for a stock-out in the next hour."""
+def stockout_forecast(report: DataFrame, status: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """The newest hour of every station still reporting, scored for a stock-out in the next hour.
+
+    ``status`` has the snapshots that the report was built from.
+    """
     feats = _features(report).checkpoint(eager=True)
     model = fit_stockout_model(feats)
-    newest = feats.agg(F.max("hour_ts").alias("hour_ts"))  # one row
+    last = status.groupBy("station_id").agg(F.max("fetched_at").alias("last_read")).checkpoint(eager=True)
+    newest = last.agg(F.max("last_read").alias("newest"))  # one row
+    reporting = (
+        last.crossJoin(F.broadcast(newest))
+        .where(F.col("last_read") >= F.col("newest") - F.expr("INTERVAL 1 HOUR"))
+        .select("station_id", M.hour_floor("last_read").alias("hour_ts"))
+    )
     # Snapshots without a station id train the model but are not a station.
-    current = feats.join(F.broadcast(newest), "hour_ts").where(F.col("station_id") != "")
+    current = feats.join(reporting, ["station_id", "hour_ts"]).where(F.col("station_id") != "")
     return score(current, model, threshold).select(
         "station_id", "hour_ts",
         (F.col("hour_ts") + F.expr("INTERVAL 1 HOUR")).alias("forecast_hour"),
@@ -215,7 +227,7 @@ def run_stockout_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """Next-hour stock-out forecast from the report built from the raw tables."""
     from dockwise.plans import models
 
-    return stockout_forecast(models.report_from_tables(spark, source_dir))
+    return stockout_forecast(models.report_from_tables(spark, source_dir), raw.status(spark, source_dir))
 
 
 def holdout_accuracy(report: DataFrame, split_hour, threshold: float = 0.5) -> tuple[float, float]:

@@ -6,6 +6,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from dockwise.plans import dashboard, models, operations
+from dockwise.sources import raw
 
 
 def test_transfers_respect_needs(spark, data_root):
@@ -69,9 +70,21 @@ def test_forecast_beats_majority_on_held_out_hours(spark, data_root):
 
 def test_forecast_scores_each_station_once(spark, small):
     report = models.report_from_tables(spark, small)
-    out = operations.stockout_forecast(report).collect()
+    out = operations.stockout_forecast(report, raw.status(spark, small)).collect()
     ids = [r.station_id for r in out]
     assert len(ids) == len(set(ids)) and "" not in ids
     assert all(0.0 <= r.p_empty_next <= 1.0 for r in out)
     assert {r.hour_ts for r in out} == {report.agg(F.max("hour_ts")).first()[0]}
     assert all(r.forecast_hour - r.hour_ts == dt.timedelta(hours=1) for r in out)
+
+
+def test_forecast_keeps_stations_not_polled_since_the_full_hour(spark, small):
+    # Made-up snapshots that end at 09:02; "stopped" was last read over an hour before.
+    reads = [("new", "09:02"), ("new", "08:40"), ("due", "08:45"), ("due", "07:45"), ("slow", "08:02"), ("stopped", "08:01")]
+    status = spark.createDataFrame([(s, f"2026-03-02 {t}:00", 3, 7, 0) for s, t in reads],
+                                   "station_id string, fetched_at string, num_bikes_available int, "
+                                   "num_docks_available int, last_reported bigint")
+    status = status.withColumn("fetched_at", F.to_timestamp("fetched_at"))
+    report = models.station_report(models.hourly_fact(status), models.dim_station(raw.catalog(spark, small)))
+    got = operations.stockout_forecast(report, status).select("station_id", F.hour("hour_ts")).collect()
+    assert sorted(map(tuple, got)) == [("due", 8), ("new", 9), ("slow", 8)]
