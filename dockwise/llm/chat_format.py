@@ -1,18 +1,18 @@
 """Formatting conversations for training on the assistant's turns.
 
 Turns are rendered with a plain-text template and packed into windows within
-a token budget.  Running sums of turn tokens decide where windows begin, always
-between turns.  Every window keeps the system turn and repeats a little
+a token budget.  A window begins, always between turns, where the next turn
+would pass what the budget leaves beside the repeated turns.  Every window keeps the system turn and repeats a little
 history; the loss mask covers each assistant turn once, in the window where it
 is new.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockwise.llm.columns import let
+from dockwise.llm.columns import let, with_value
 
 TURN_START, ROLE_END, TURN_END = "### ", ": ", "</turn>\n"
 
@@ -33,12 +33,48 @@ def _header(role: Column) -> Column:
     return F.concat(F.lit(TURN_START), F.replace(escape(role), F.lit(ROLE_END), F.lit(":\\ ")), F.lit(ROLE_END))
 
 
+def _formatted(role: Column, text: Column) -> Column:
+    return F.concat(_header(role), escape(text), F.lit(TURN_END))
+
+
 def token_count(text: Column) -> Column:
     """A tokenizer-free estimate: words count by started groups of six letters,
     digits by threes, and every other sign by itself."""
     return F.regexp_count(text, F.lit("\\p{L}{1,6}|\\p{N}{1,3}|[^\\s\\p{L}\\p{N}]")).cast("long")
 
 
+def _window_begins(said: Column, budget: int, history_turns: int) -> Column:
+    """Where windows begin: ``at`` (from 1), and how many ``system`` and ``history`` turns are repeated there."""
+
+    def tokens(at: Column) -> Column:
+        return F.get(said, at - 1)["tokens"]
+
+    def begin(at: Column) -> Column:
+        system = F.when((at > 1) & (said[0]["role"] == "system"), 1).otherwise(0)
+        needed = tokens(at) + F.when(system == 1, tokens(F.lit(1))).otherwise(0)
+        room = F.least(F.lit(budget // 4), budget - needed)
+        history, repeated = F.lit(0), F.lit(0).cast("long")
+        before = F.lit(0).cast("long")
+        for back in range(1, history_turns + 1):
+            before = before + tokens(at - back)
+            fits = (at - back > system) & (before <= room)
+            history, repeated = F.when(fits, back).otherwise(history), F.when(fits, before).otherwise(repeated)
+        return F.struct(
+            (needed + repeated).alias("used"),
+            F.struct(at.alias("at"), system.alias("system"), history.alias("history")).alias("begin"),
+        )
+
+    def take(state: Column, at: Column) -> Column:
+        used = state["used"] + tokens(at)
+        return F.when(used <= budget, F.struct(used.alias("used"), state["begins"].alias("begins"))).otherwise(
+            let(begin(at), lambda b: F.struct(b["used"].alias("used"), F.concat(state["begins"], F.array(b["begin"])).alias("begins")))
+        )
+
+    # Nothing fits into the window before the first.
+    none = F.struct(F.lit(budget + 1).cast("long").alias("used"), F.array().cast("array<struct<at:int,system:int,history:int>>").alias("begins"))
+    return F.aggregate(F.sequence(F.lit(1), F.size(said)), none, take, lambda s: s["begins"])
+
+
 def training_windows(
     conversations: DataFrame,
     budget: int = 2048,
@@ -53,58 +89,35 @@ def training_windows(
     the spans of the new assistant texts in ``formatted`` (code points, end
     exclusive).
 
-    New turns take up to half of the budget's tokens.  A longer turn is never
-    cut: it has a window to itself.  Up to ``history_turns`` turns before the
-    window are repeated while they fit into a quarter of the budget, and the
-    conversation's first turn is repeated if it is a system turn.
+    A window has at most ``budget`` tokens as formatted, template included.
+    Every window after the first begins with the conversation's first turn if
+    that is a system turn, then repeats up to ``history_turns`` turns while they
+    fit into a quarter of the budget; new turns fill the rest.  No turn is ever
+    cut: one too long to fit beside the system turn is the only new turn of its
+    window, without history, and only such a window exceeds the budget.
 
     Null roles and texts are empty; a null ``conv_id`` is a conversation of
     its own.  Turns are taken by ``turn``, nulls first, then by role and text;
-    repeated rows are separate turns.
+    repeated rows are separate turns.  A task holds one conversation at a time.
     """
-    span, room = budget // 2, budget // 4
-    turns = conversations.select(
-        "conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text")
-    ).withColumn("tokens", token_count(F.col("text")))
-    by_turn = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
-    so_far = by_turn.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    turns = (
-        turns.withColumn("at", F.row_number().over(by_turn))
-        .withColumn("end", F.sum("tokens").over(so_far))
-        .withColumn("long", F.col("tokens") > span)
-        .withColumn("slot", F.floor(F.greatest(F.col("end") - 1, F.lit(0)) / span))
-        .withColumn("system", F.first(F.when(F.col("role") == "system", F.col("text"))).over(so_far))
-    )
-    in_order = Window.partitionBy("conv_id").orderBy("at")
-    begins = F.coalesce(
-        (F.col("slot") != F.lag("slot").over(in_order)) | F.col("long") | F.lag("long").over(in_order), F.lit(True)
-    )
-    turns = turns.withColumn("begins", begins)
-    turns = turns.withColumn("window", F.sum(F.col("begins").cast("long")).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    # A turn is repeated in the windows that begin one to history_turns turns later.
-    repeats = []
-    for ahead in range(1, history_turns + 1):
-        fits = F.lag("end", -(ahead - 1)).over(in_order) - F.col("end") + F.col("tokens") <= room
-        repeats.append(
-            F.when(F.lead("begins", ahead).over(in_order) & fits, F.lead("window", ahead).over(in_order))
+    role, text = (F.coalesce(c, F.lit("")) for c in ("role", "text"))
+    turn = F.struct("turn", role.alias("role"), text.alias("text"), token_count(_formatted(role, text)).alias("tokens"))
+    chats = conversations.select("conv_id", turn.alias("said")).groupBy("conv_id").agg(F.collect_list("said").alias("said"))
+    chats = with_value(chats, "said", F.sort_array("said"))
+    chats = with_value(chats, "begins", _window_begins(F.col("said"), budget, history_turns))
+
+    def fill(begin: Column, i: Column) -> Column:
+        until = F.coalesce(F.get(F.col("begins"), i + 1)["at"], F.size("said") + 1)
+        first = begin["at"] - begin["history"]
+        system = F.slice("said", F.lit(1), begin["system"])
+        turns = F.concat(system, F.slice("said", first, until - first))
+        n_context = begin["system"] + begin["history"]
+        return F.struct(
+            (i + 1).cast("long").alias("window"),
+            F.transform(turns, lambda t, j: F.struct((j >= n_context).alias("new"), t["role"].alias("role"), t["text"].alias("text"))).alias("turns"),
         )
-    turns = turns.withColumn("again", F.array_distinct(F.array_compact(F.array(*repeats)))) if repeats else turns.withColumn("again", F.array().cast("array<bigint>"))
-    leading = F.col("begins") & (F.col("at") > 1) & F.col("system").isNotNull()
 
-    def piece(at: Column, role: Column, text: Column, new: Column) -> Column:
-        return F.struct(at.alias("at"), new.alias("new"), role.alias("role"), text.alias("text"))
-
-    own = F.array(F.struct(F.col("window").alias("window"), piece(F.col("at"), F.col("role"), F.col("text"), F.lit(True)).alias("turn")))
-    history = F.transform(
-        "again", lambda w: F.struct(w.alias("window"), piece(F.col("at"), F.col("role"), F.col("text"), F.lit(False)).alias("turn"))
-    )
-    system = F.when(
-        leading,
-        F.array(F.struct(F.col("window").alias("window"), piece(F.lit(1), F.lit("system"), F.col("system"), F.lit(False)).alias("turn"))),
-    ).otherwise(F.array().cast("array<struct<window:bigint,turn:struct<at:int,new:boolean,role:string,text:string>>>"))
-    placed = turns.select("conv_id", F.inline(F.concat(own, history, system)))
-    # The system turn may also come as history; a set keeps it once.
-    windows = placed.groupBy("conv_id", "window").agg(F.array_sort(F.collect_set("turn")).alias("turns"))
+    windows = chats.select("conv_id", F.inline(F.transform("begins", fill)))
 
     def render(state: Column, t: Column) -> Column:
         head, body = _header(t["role"]), escape(t["text"])
@@ -124,7 +137,7 @@ def training_windows(
         "conv_id",
         "window",
         F.array_join(
-            F.transform("turns", lambda t: F.concat(_header(t["role"]), escape(t["text"]), F.lit(TURN_END))), ""
+            F.transform("turns", lambda t: _formatted(t["role"], t["text"])), ""
         ).alias("formatted"),
         F.size(F.filter("turns", lambda t: ~t["new"])).alias("n_context"),
         F.aggregate("turns", empty, render, lambda s: s["loss"]).alias("loss"),

@@ -13,7 +13,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from dockwise.llm.byte_bpe import PIECES, PrefixEncoder, TextEncoder, Vocabulary, decode, encode, read_ranks
-from dockwise.llm.chat_format import loss_text, read_turns, training_windows
+from dockwise.llm.chat_format import loss_text, read_turns, token_count, training_windows
 from dockwise.llm.components import connected_components
 from dockwise.llm.decontamination import find_contamination
 from dockwise.llm.jobs import filter_urls
@@ -124,6 +124,19 @@ def test_chats_survive_the_round_trip(spark):
     assert got.groupBy("conv_id").count().agg(F.max("count")).first()[0] > 1
 
 
+def test_only_a_single_long_turn_exceeds_the_token_budget(spark):
+    # Made-up chats of repeated words; the numbers are the tokens of their turns.
+    rng = random.Random(17)
+    chats = [[600, 425, 1024, 1023], [3000, 10, 2040, 10, 10], *([rng.randint(1, 900) for _ in range(30)] for _ in range(4))]
+    rows = [(c, t, "system" if c % 2 and t == 0 else "user", "word " * n) for c, chat in enumerate(chats) for t, n in enumerate(chat)]
+    windows = training_windows(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
+    got = windows.select("conv_id", "n_context", token_count(F.col("formatted")).alias("tokens"), F.size(read_turns(F.col("formatted"))).alias("n")).collect()
+    assert sum(r.n - r.n_context for r in got) == len(rows)
+    assert all(r.tokens <= 2048 or (r.n - r.n_context == 1 and r.n_context == r.conv_id % 2 * (r.n > 1)) for r in got)
+    assert {r.conv_id for r in got if r.tokens > 2048} == {1}
+    assert any(r.n_context == 3 for r in got)
+
+
 def test_urls_by_fixed_and_mined_rules(spark):
     rows = [(i, f"https://{'ads' if i % 4 == 0 else 'news'}.site.example/x/{i}") for i in range(400)]
     rows += [(1000, None), (1001, "no scheme"), (1002, "http://A.Good.ORG/fr/x?q"), (1003, "http://good.org"), (1004, "x://notgood.org/fr/")]
