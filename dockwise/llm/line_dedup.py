@@ -1,10 +1,11 @@
 """Removing lines that many documents share.
 
 The counts of line keys are kept like a log-structured index: sorted runs of
-(hash, number of documents) in levels.  A batch of documents first drops the
-lines already known to be common by a merge anti-join, then adds its own run
-to the lowest level.  When a level is full its runs are merged into one of the
-next level, and keys that have reached the threshold move to the common run.
+(hash, number of documents) in levels.  Before a batch of documents is counted,
+the runs of every full level are merged into one of the next level, and keys
+that have reached the threshold move to the common run.  The batch then drops
+the lines known to be common by an anti-join and adds its own run to the lowest
+level.
 """
 
 from __future__ import annotations
@@ -39,7 +40,7 @@ def line_keys(text: Column, min_chars: int = 1) -> Column:
 class LineRuns:
     """Levelled sorted runs of line hashes with their document counts."""
 
-    def __init__(self, spark: SparkSession, min_docs: int = 10, runs_per_level: int = 4):
+    def __init__(self, spark: SparkSession, min_docs: int = 10, runs_per_level: int = 2):
         self.spark, self.min_docs, self.runs_per_level = spark, min_docs, runs_per_level
         self.levels: list[list[DataFrame]] = [[]]
         self.common = spark.createDataFrame([], RUN_SCHEMA)
@@ -49,13 +50,13 @@ class LineRuns:
 
         A document must come in one batch only, or its lines count again.
         """
-        fresh = lines.groupBy("line").agg(F.count("*").alias("n_docs"))
-        fresh = fresh.join(self.common.select("line"), "line", "left_anti")
-        self.levels[0].append(self._run(fresh))
         level = 0
         while len(self.levels[level]) >= self.runs_per_level:
             self._compact(level)
             level += 1
+        fresh = lines.groupBy("line").agg(F.count("*").alias("n_docs"))
+        fresh = fresh.join(self.common.select("line"), "line", "left_anti")
+        self.levels[0].append(self._run(fresh))
 
     def _run(self, df: DataFrame) -> DataFrame:
         return stored(df.sortWithinPartitions("line"), self.spark, "line-run")

@@ -17,7 +17,7 @@ from dockwise.llm.chat_format import loss_text, read_turns, token_count, trainin
 from dockwise.llm.components import connected_components
 from dockwise.llm.decontamination import find_contamination
 from dockwise.llm.jobs import filter_urls
-from dockwise.llm.line_dedup import LineRuns, drop_common_lines
+from dockwise.llm.line_dedup import LineRuns, drop_common_lines, line_keys
 from dockwise.llm.private_data import find_private_data
 from dockwise.llm.quality_rules import clean_lines
 from dockwise.llm.secret_scan import find_secrets
@@ -79,6 +79,16 @@ def test_line_runs_count_across_levels(spark):
     assert sorted(r.line for r in runs.common_lines().collect()) == sorted(x for x, n in counts.items() if n >= 5)
 
 
+def test_later_batches_know_the_common_lines(spark, monkeypatch):
+    runs = []
+    monkeypatch.setattr(LineRuns, "_run", lambda self, df, run=LineRuns._run: runs.append(run(self, df)) or runs[-1])
+    out = drop_common_lines(docs_of(spark, [f"Common line\nonly {i}" for i in range(80)]))
+    assert {r.text for r in out.collect()} == {f"only {i}" for i in range(80)}
+    common = line_keys(F.lit("common line"))[0]
+    # Two batches, their merged run and the common run hold the line; the last two batches drop it.
+    assert [run.where(F.col("line") == common).count() for run in runs] == [1, 1, 1, 1, 0, 0]
+
+
 def test_private_data_spans(spark):
     # Made-up contact data.
     texts = [*ODD, "é a.b@mail.example.com_x@y.org", "at 10.0.0.256 or 1.2.3.4.5.6.7.8", "4111 1111 1111 1111, 4111 1111 1111 1112",
