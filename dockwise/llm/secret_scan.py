@@ -30,12 +30,15 @@ ENTROPY_BITS = {"[0-9]+": 9.9, "[0-9A-Fa-f-]+": 3.0, "[A-Za-z0-9]+": 3.6, "[A-Za
 # Strings that are random or long for a known, harmless reason.
 ALLOWED = (
     "[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"  # UUIDs
-    "|[A-Za-z]+([-_/+=][A-Za-z]*)*"  # words, paths and slugs without digits
     "|[-_=+/]+"  # rules drawn with characters
     "|sha(1|256|384|512)-.*"  # integrity digests
-    "|([A-Za-z]+|[0-9]{1,8})([-_/]([A-Za-z]+|[0-9]{1,8}))+"  # dated paths and slugs
-    "|data/.*|image/.*"  # embedded media types
 )
+# Words, paths and slugs, also dated ones, are allowed if their letters look like words.
+WORDS = "[A-Za-z]+([-_/+=][A-Za-z]*)*|([A-Za-z]+|[0-9]{1,8})([-_/]([A-Za-z]+|[0-9]{1,8}))+"
+# Where a new word begins inside a run of letters, as in camelCase; random letters have one every two or three.
+WORD_BREAK = "(?<=[A-Za-z])([A-Z][a-z]+|[A-Z]+(?![a-z]))"
+# No word has so many consonants in a row.
+UNSPEAKABLE = "(?i)[b-df-hj-np-tv-xz]{9}"
 
 
 def highest_entropy(candidate: Column, window: int = 20) -> Column:
@@ -78,8 +81,12 @@ def _random_enough(candidate: Column, window: int) -> Column:
     needed = F.lit(None).cast("double")
     for pattern, bits in reversed(ENTROPY_BITS.items()):
         needed = F.when(candidate.rlike(f"^(?:{pattern})$"), F.lit(bits)).otherwise(needed)
-    allowed = candidate.rlike(f"^(?:{ALLOWED})$")
-    return F.when(allowed, F.lit(False)).otherwise(highest_entropy(candidate, window) >= needed)
+    words = (
+        candidate.rlike(f"^(?:{WORDS})$")
+        & (F.regexp_count(candidate, F.lit(WORD_BREAK)) * 4 < F.length(candidate))
+        & ~candidate.rlike(UNSPEAKABLE)
+    )
+    return F.when(candidate.rlike(f"^(?:{ALLOWED})$") | words, F.lit(False)).otherwise(highest_entropy(candidate, window) >= needed)
 
 
 def find_secrets(docs: DataFrame, text: str = "text", window: int = 20) -> DataFrame:

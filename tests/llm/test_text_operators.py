@@ -110,6 +110,14 @@ def test_secret_spans(spark):
     assert out[n:] == ["assign:0:23", "access:0:18", "hex:0:17", "entropy:4:28", "", ""]
 
 
+def test_random_letters_are_secrets_and_words_are_not(spark):
+    # Made-up credentials, then harmless names and paths.
+    keys = ["qXvKtRzLmWpYhBnJcGdFsAeUiO", "qxvktrzlmwpyhbnjcgdfsaeuio", "data/zX9wQ2kL7vB4nM1pR8tY3uJ6", "image/zX9wQ2kL7vB4nM1pR8tY3uJ6"]
+    names = ["numberOfAvailableBikesByStation", "to-be-or-not-to-be-that-is-it", "blog/2024/05/quick-brown-foxes", "Rechtschreibkorrekturen", "MAX_FORWARDED_BYTES_PER_JOB"]
+    out = find_secrets(docs_of(spark, keys + names)).orderBy("doc_id").select(spans_text(F.col("secrets")).alias("s")).collect()
+    assert [r.s for r in out] == [f"entropy:0:{len(k)}" for k in keys] + [""] * len(names)
+
+
 def test_chats_survive_the_round_trip(spark):
     # Made-up chats whose texts hold the template's control strings.
     rng = random.Random(3)
