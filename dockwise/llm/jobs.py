@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from dockwise.llm.byte_bpe import encode_and_decode, read_ranks
 from dockwise.llm.chat_format import loss_text, read_turns, training_windows
 from dockwise.llm.decontamination import find_contamination
+from dockwise.llm.filter_audit import audit_orders, failure_counts
 from dockwise.llm.line_dedup import drop_common_lines
+from dockwise.llm.packing import pack_documents
 from dockwise.llm.private_data import find_private_data
 from dockwise.llm.quality_rules import clean_lines
 from dockwise.llm.secret_scan import find_secrets
@@ -166,3 +168,17 @@ def dedup_substrings(spark: SparkSession, source_dir: str) -> DataFrame:
     return remove_repeats(docs, length=200).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def audit_filters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What five document filters remove by language, in each of their 120 orders."""
+    docs, labels = (table(spark, source_dir, name) for name in ("documents", "labels"))
+    return audit_orders(failure_counts(docs, labels, part="lang"), "ABCDE")
+
+
+def pack_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's pieces in training sequences of 1024 tokens."""
+    docs = table(spark, source_dir, "documents").select("doc_id", "text")
+    return pack_documents(docs, read_ranks(), window=1024).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
