@@ -7,15 +7,17 @@ again on the same input:
 * rejected documents are appended only when their doc_id is not already in
   the quarantine table;
 * status rows are written into a ``load_id`` partition named after the
-  batch of landed documents, and the load is then recorded as finished.
-  Marks and models read finished loads only, so rows of a stopped attempt
-  count for nothing until a rerun overwrites them;
+  batch of landed documents, and the load is then recorded as finished with
+  its newest fetch time.  Marks and models read finished loads only, so rows
+  of a stopped attempt count for nothing until a rerun overwrites them;
 * the raw information table keeps every station's latest record over all
   batches; it and the dimension are replaced whole;
-* the fact and report are recomputed for the station-hours the batch
-  touches, from all stored rows of those hours, and upserted (only the
-  date partitions holding them are rewritten).  A repair mode rebuilds
-  whole dates from the raw table instead.
+* the fact and report are recomputed for the station-hours touched by every
+  finished load they don't hold yet, from all stored rows of those hours, and
+  upserted (only the date partitions holding them are rewritten).  The loads
+  are then recorded as applied.  So a later run also picks up what a stopped
+  one left, even if more documents have landed meanwhile.  A repair mode
+  rebuilds whole dates from the raw table instead.
 
 Checks run only after all writes, on the stored tables.
 """
@@ -41,6 +43,7 @@ from dockwise.sources import feeds, raw, store
 Observer = Callable[[str], None]
 HOUR = dt.timedelta(hours=1)
 KEY = "station_id_hour_ts"
+LOADS = "load_id string, newest timestamp"
 
 
 def batch_id(docs: DataFrame) -> str:
@@ -62,17 +65,24 @@ def quarantine_new(docs: DataFrame, path: str) -> None:
         store.append(bad, path)
 
 
+def _load_log(spark: SparkSession, path: str) -> DataFrame:
+    return store.read_stored(spark, path, LOADS) if store.exists(spark, path) else spark.createDataFrame([], LOADS)
+
+
 def finished_loads(spark: SparkSession, raw_path: str) -> DataFrame:
     """The loads whose rows are complete: one ``load_id`` each."""
-    path = f"{raw_path}_loads"
-    if not store.exists(spark, path):
-        return spark.createDataFrame([], "load_id string")
-    return spark.read.schema("load_id string").parquet(path).distinct()
+    return _load_log(spark, f"{raw_path}_loads").select("load_id").distinct()
+
 
+def finish_load(spark: SparkSession, raw_path: str, load_id: str, newest: dt.datetime | None) -> None:
+    """Record a load whose rows are all written, and the latest fetched_at among them."""
+    store.append(spark.createDataFrame([(load_id, newest)], LOADS).coalesce(1), f"{raw_path}_loads")
 
-def finish_load(spark: SparkSession, raw_path: str, load_id: str) -> None:
-    """Record a load whose rows are all written."""
-    store.append(spark.createDataFrame([(load_id,)], "load_id string").coalesce(1), f"{raw_path}_loads")
+
+def waiting_loads(spark: SparkSession, raw_path: str) -> list[str]:
+    """Finished loads that the fact and report don't hold yet, usually one."""
+    applied = _load_log(spark, f"{raw_path}_applied").select("load_id")
+    return [r[0] for r in finished_loads(spark, raw_path).join(applied, "load_id", "left_anti").collect()]
 
 
 def loaded_status(spark: SparkSession, raw_path: str) -> DataFrame:
@@ -81,43 +91,42 @@ def loaded_status(spark: SparkSession, raw_path: str) -> DataFrame:
     return stored.join(finished_loads(spark, raw_path), "load_id", "left_semi")
 
 
-def status_mark(spark: SparkSession, raw_path: str):
-    """Largest fetched_at of the finished loads."""
-    if not store.exists(spark, raw_path):
-        return None
-    return timeutil.scalar(loaded_status(spark, raw_path), F.max("fetched_at"))
+def status_mark(spark: SparkSession, raw_path: str) -> dt.datetime | None:
+    """Largest fetched_at of the finished loads, read from the log of loads alone."""
+    return timeutil.scalar(_load_log(spark, f"{raw_path}_loads"), F.max("newest"))
 
 
-def append_status_batch(spark: SparkSession, rows: DataFrame, raw_path: str, load_id: str
-                        ) -> tuple[DataFrame | None, bool]:
-    """Write the rows fetched after the stored mark into partition
-    ``load_id``, in one write.
+def _rows_of(spark: SparkSession, raw_path: str, loads: list[str]) -> DataFrame:
+    stored = store.read_stored(spark, raw_path, schemas.RAW_STATUS_TABLE)
+    return stored.where(F.col("load_id").isin(loads)).drop("fetch_date", "load_id")
 
-    Returns the batch's stored rows (None when nothing is newer) and whether
-    this call wrote them.  A batch recorded as finished (by an earlier run of
-    the same input) is not written again.
-    """
 
-    def written() -> DataFrame:
-        stored = store.read_stored(spark, raw_path, schemas.RAW_STATUS_TABLE)
-        return stored.where(F.col("load_id") == F.lit(load_id)).drop("fetch_date", "load_id")
+def unread_documents(docs: DataFrame, mark: dt.datetime | None) -> DataFrame:
+    """``docs`` without the status documents up to the mark, whose bodies need no parsing."""
+    return docs if mark is None else docs.where((F.col("feed") != "station_status") | (F.col("fetched_at") > F.lit(mark)))
 
+
+def append_status_batch(spark: SparkSession, rows: DataFrame, raw_path: str, load_id: str) -> bool:
+    """Write status rows into partition ``load_id``, in one write, and record the load.
+
+    ``rows`` come from documents after the stored mark.  Returns False when
+    there are none, or when an earlier run of the same input wrote them.
+    """
     if not finished_loads(spark, raw_path).where(F.col("load_id") == F.lit(load_id)).isEmpty():
-        return written(), False
-    mark = status_mark(spark, raw_path)
-    new = rows if mark is None else rows.where(F.col("fetched_at") > F.lit(mark))
-    new = new.withColumn("fetch_date", F.to_date("fetched_at")).withColumn("load_id", F.lit(load_id))
+        return False
+    new = rows.withColumn("fetch_date", F.to_date("fetched_at")).withColumn("load_id", F.lit(load_id))
     new = new.checkpoint(eager=True)
-    if new.isEmpty():
-        return None, False
+    newest = timeutil.scalar(new, F.max("fetched_at"))
+    if newest is None:
+        return False
     (
         new.repartitionByRange("fetch_date", "station_id", "fetched_at")
         .sortWithinPartitions("fetch_date", "station_id", "fetched_at")
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("fetch_date", "load_id").parquet(raw_path)
     )
-    finish_load(spark, raw_path, load_id)
-    return written(), True
+    finish_load(spark, raw_path, load_id, newest)
+    return True
 
 
 def _dates_of(rows: DataFrame) -> list[dt.date]:
@@ -191,8 +200,10 @@ def hourly_refresh(spark: SparkSession, docs: DataFrame, folder: str, fail_on_er
     paths = {t: f"{folder}/{t}" for t in (
         "rejected_documents", "raw_station_info", "raw_station_status", "dim_station",
         "hourly_fact", "station_report")}
+    raw_path = paths["raw_station_status"]
     load_id = batch_id(docs)
-    # Parse every body once; the quarantine and both feeds read the result.
+    # Parse every new body once; the quarantine and both feeds read the result.
+    docs = unread_documents(docs, status_mark(spark, raw_path))
     docs = feeds.parsed(feeds.spread(docs)).checkpoint(eager=True)
 
     quarantine_new(docs, paths["rejected_documents"])
@@ -208,7 +219,7 @@ def hourly_refresh(spark: SparkSession, docs: DataFrame, folder: str, fail_on_er
         notify("raw_station_info")
 
     status = feeds.raw_status_rows(feeds.status_records(docs, once_per_fetch=True))
-    batch, _ = append_status_batch(spark, status, paths["raw_station_status"], load_id)
+    append_status_batch(spark, status, raw_path, load_id)
     notify("raw_station_status")
 
     if store.exists(spark, paths["raw_station_info"]):
@@ -219,8 +230,12 @@ def hourly_refresh(spark: SparkSession, docs: DataFrame, folder: str, fail_on_er
     models.write_dim(dim_rows, paths["dim_station"])
     notify("dim_station")
 
-    if batch is not None:
-        _refresh_models(spark, batch, paths, recompute, notify)
+    loads = waiting_loads(spark, raw_path)
+    if recompute == "dates":
+        loads = [r[0] for r in finished_loads(spark, raw_path).collect() if r[0] in (load_id, *loads)]
+    if loads:
+        _refresh_models(spark, _rows_of(spark, raw_path, loads), paths, recompute, notify)
+        store.append(spark.createDataFrame([(load, None) for load in loads], LOADS).coalesce(1), f"{raw_path}_applied")
 
     if not store.exists(spark, paths["station_report"]):
         return spark.createDataFrame([], schemas.STATION_REPORT_TABLE).select(*schemas.STATION_REPORT_COLUMNS)
@@ -237,11 +252,11 @@ def load_status_feed(spark: SparkSession, docs: DataFrame, raw_path: str) -> Dat
     table's mark (one document per fetch), in one write.  Invalid documents
     are set aside in the table ``<raw_path>_rejected``."""
     load_id = batch_id(docs)
-    docs = feeds.parsed(feeds.spread(docs.where(F.col("feed") == "station_status"))).checkpoint(eager=True)
+    docs = unread_documents(docs.where(F.col("feed") == "station_status"), status_mark(spark, raw_path))
+    docs = feeds.parsed(feeds.spread(docs)).checkpoint(eager=True)
     quarantine_new(docs, f"{raw_path}_rejected")
     status = feeds.raw_status_rows(feeds.status_records(docs, once_per_fetch=True))
-    rows, written = append_status_batch(spark, status, raw_path, load_id)
-    return rows if written else None
+    return _rows_of(spark, raw_path, [load_id]) if append_status_batch(spark, status, raw_path, load_id) else None
 
 
 class StopRun(Exception):
@@ -290,7 +305,7 @@ def run_status_feed_load(spark: SparkSession, source_dir: str) -> DataFrame:
     seed = raw.status(spark, source_dir).where(F.col("fetched_at") < F.lit(first_doc))
     seed.withColumn("fetch_date", F.to_date("fetched_at")).withColumn("load_id", F.lit("seed")).write \
         .partitionBy("fetch_date", "load_id").parquet(raw_path)
-    finish_load(spark, raw_path, "seed")
+    finish_load(spark, raw_path, "seed", timeutil.scalar(seed, F.max("fetched_at")))
     appended = load_status_feed(spark, docs, raw_path)
     if appended is None:
         return spark.createDataFrame([], schemas.STATUS_SNAPSHOTS)

@@ -1,6 +1,7 @@
 """The hourly refresh over two batches keeps the fact equal to a
 recomputation from its own raw table, and repair mode gives the same."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from dockwise import schemas
@@ -81,6 +82,26 @@ def test_rows_of_a_stopped_load_count_for_nothing(spark, small, monkeypatch):
         rows(refresh.loaded_status(spark, clean).drop("load_id", "loaded_at"))
 
 
+@pytest.mark.parametrize("write", ["raw_station_status", "dim_station", "hourly_fact", "station_report"])
+def test_a_later_run_finishes_what_a_stopped_one_left(spark, small, write):
+    docs = raw.feed_documents(spark, small)
+    lo, hi = docs.agg(F.min("fetched_at"), F.max("fetched_at")).first()
+    first = docs.where(F.col("fetched_at") < F.lit(lo + (hi - lo) / 2))
+
+    def stop(done):
+        if done == write:
+            raise refresh.StopRun
+
+    folder, clean = run_folder(spark, "stopped"), run_folder(spark, "clean")
+    with pytest.raises(refresh.StopRun):
+        refresh.hourly_refresh(spark, first, folder, observer=stop)
+    # More documents land before the next run.
+    report = refresh.hourly_refresh(spark, docs, folder)
+    assert rows(report) == rows(refresh.hourly_refresh(spark, docs, clean))
+    for table in ("hourly_fact", "dim_station"):
+        assert rows(spark.read.parquet(f"{folder}/{table}")) == rows(spark.read.parquet(f"{clean}/{table}"))
+
+
 def test_new_documents_alone_keep_stored_stations(spark, small):
     docs = raw.feed_documents(spark, small)
     info = docs.where("feed = 'station_information'")
