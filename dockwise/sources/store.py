@@ -112,14 +112,14 @@ def upsert(
     spark: SparkSession,
     new: DataFrame,
     path: str,
-    key: str,
+    key: str | Sequence[str],
     partition_col: str,
     schema: T.StructType,
     sort_cols: Sequence[str] = STATION_HOUR,
 ) -> None:
     """Keyed upsert into a date-partitioned table.
 
-    Rows of ``new`` replace stored rows with the same ``key``; all other
+    Rows of ``new`` replace stored rows with the same ``key`` (one column or several, without nulls); all other
     stored rows survive.  Only the partitions that ``new`` touches are
     rewritten (dynamic partition overwrite), so the cost follows the batch,
     not the table.  ``new`` is checkpointed once because it feeds the list of
@@ -140,7 +140,8 @@ def upsert(
     if not touched:
         return
     stored = read_stored(spark, path, schema).where(F.col(partition_col).isin(touched))
-    kept = stored.join(new.select(key), key, "left_anti")
+    key = [key] if isinstance(key, str) else list(key)
+    kept = stored.join(new.select(*key), key, "left_anti")
     merged = kept.unionByName(new.select(*stored.columns))
     (
         ordered(merged).write.mode("overwrite")
