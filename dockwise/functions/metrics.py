@@ -21,6 +21,8 @@ STATUS_COLORS = {CRITICAL_EMPTY: "#FF0000", CRITICAL_FULL: "#1E90FF", NORMAL: "#
 EMPTY_AT = 10.0
 FULL_AT = 90.0
 
+EARTH_RADIUS_KM = 6371.0088  # mean radius
+
 HOUR_TEXT_FORMAT = "yyyy-MM-dd HH:00:00"
 
 
@@ -87,7 +89,7 @@ def epoch_seconds(ts: Column) -> Column:
 
 
 def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column,
-                 radius_km: float = 6371.0088) -> Column:
+                 radius_km: float = EARTH_RADIUS_KM) -> Column:
     """Great-circle distance on a sphere (mean Earth radius by default)."""
     p1, p2 = F.radians(lat1), F.radians(lat2)
     dphi = p2 - p1

@@ -4,13 +4,10 @@ critical stations, and a next-hour stock-out forecast.
 Rebalancing: in the selected hour, a critically full station has a surplus
 (bikes to take away until its rate is below the full threshold) and a
 critically empty one a deficit (bikes to bring until its rate is above the
-empty threshold).  Within an area both lists
-are ordered along the same serpentine path, laid end to end as cumulative
-intervals, and every overlap of a surplus interval with a deficit interval is
-a move.  Small areas come first; what they leave over goes to larger ones and
-in the end to the whole system.  So bikes leave an area only when it cannot
-use them, every surplus or deficit is used at most once, and the total moved
-is the smaller of the two totals.  No station pairs are enumerated.
+empty threshold).  Of all plans that move as many bikes as can be used, the one
+with the least total distance is found by auction, for every system in a task
+of its own.  A task holds the critical stations of one system in one hour: a
+few thousand at most, whatever the volume of snapshots.
 
 Forecast: each station-hour with a next hour in the report is a training
 example.  Its features are the rounded rate in 5-point bins and the trend
@@ -25,17 +22,16 @@ Others have stopped reporting.  The hour a forecast is for is never fully past.
 
 from __future__ import annotations
 
-from functools import reduce
-
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dockwise.functions import metrics as M
+from dockwise.operators.transport import auction
 from dockwise.plans import dashboard
 from dockwise.sources import raw
 
-GRID_DEG = 0.01
-AREAS_DEG = (0.015, 0.04, 0.1)  # sides of the areas served first, in degrees
 RATE_BIN = 5.0
 MIN_BIN, MAX_BIN = -20.0, 120.0
 SMOOTHING = 2.0
@@ -63,89 +59,42 @@ def station_needs(slice_sys: DataFrame, empty_at: float = M.EMPTY_AT, full_at: f
     )
 
 
-def _path_key() -> list:
-    """Serpentine order over grid rows: west to east on even rows, east to
-    west on odd ones, so neighbours on the path are neighbours on the map."""
-    row = F.floor(F.col("lat") / F.lit(GRID_DEG))
-    lon = F.when(row % 2 == 0, F.col("lon")).otherwise(-F.col("lon"))
-    return [row, lon, F.col("station_id")]
+TRANSFERS = "system_id string, from_station_id string, to_station_id string, bikes long, distance_km double"
 
 
-AREA = ["system_id", "area_row", "area_col"]
+def _system_moves(stations: pd.DataFrame, tolerance_km: float) -> pd.DataFrame:
+    """The moves within one system."""
+    stations = stations.sort_values("station_id")
+    full, empty = stations[stations["surplus"] > 0], stations[stations["deficit"] > 0]
+    bidders, places = (full, "surplus"), (empty, "deficit")
+    if full["surplus"].sum() > empty["deficit"].sum():
+        bidders, places = places, bidders
 
+    def on_sphere(side: pd.DataFrame) -> np.ndarray:
+        lat, lon = np.radians(side["lat"].to_numpy()), np.radians(side["lon"].to_numpy())
+        return np.stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)], axis=1)
 
-def _intervals(needs: DataFrame, amount: str, role: str) -> DataFrame:
-    w = Window.partitionBy(*AREA).orderBy(*_path_key()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    side = needs.where(F.col(amount) > 0)
-    return side.select(
-        *AREA,
-        F.sum(amount).over(w).alias("pos"),
-        F.col("station_id").alias(f"{role}_id"),
-        F.col("lat").alias(f"{role}_lat"),
-        F.col("lon").alias(f"{role}_lon"),
-    )
+    here, there = on_sphere(bidders[0]), on_sphere(places[0])
 
+    def distance(i: int) -> np.ndarray:
+        chord = np.sqrt(((there - here[i]) ** 2).sum(axis=1))
+        return 2 * M.EARTH_RADIUS_KM * np.arcsin(np.minimum(chord / 2, 1))
 
-def _moves_within_areas(needs: DataFrame) -> DataFrame:
-    """Moves between stations of one area, until it has no surplus or no deficit left."""
-    give = _intervals(needs, "surplus", "from")
-    take = _intervals(needs, "deficit", "to")
-    cols = ["from_id", "from_lat", "from_lon", "to_id", "to_lat", "to_lon"]
-
-    def side(df, role):
-        present = [c for c in cols if c.startswith(role)]
-        return df.select(*AREA, "pos", *present,
-                         *[F.lit(None).cast("string" if c.endswith("_id") else "double").alias(c)
-                           for c in cols if c not in present])
-
-    ends = side(give, "from").unionByName(side(take, "to"))
-    totals = needs.groupBy(*AREA).agg(
-        F.least(F.sum("surplus"), F.sum("deficit")).alias("movable"))
-    w_next = Window.partitionBy(*AREA).orderBy("pos").rowsBetween(
-        Window.currentRow, Window.unboundedFollowing)
-    w_prev = Window.partitionBy(*AREA).orderBy("pos")
-    # Each breakpoint closes the segment since the previous one; the station
-    # covering it on each side is the first interval ending at or after it.
-    segs = ends.select(
-        *AREA, "pos",
-        F.coalesce(F.lag("pos").over(w_prev), F.lit(0)).alias("prev_pos"),
-        *[F.first(c, ignorenulls=True).over(w_next).alias(c) for c in cols],
-    )
-    segs = segs.join(totals, AREA).where(
-        (F.col("pos") > F.col("prev_pos")) & (F.col("pos") <= F.col("movable")))
-    return segs.groupBy("system_id", *cols).agg(
-        F.sum(F.col("pos") - F.col("prev_pos")).cast("bigint").alias("bikes"))
-
-
-def _left_over(needs: DataFrame, moves: DataFrame) -> DataFrame:
-    """``needs`` after ``moves``."""
-    given = moves.groupBy("system_id", F.col("from_id").alias("station_id")).agg(F.sum("bikes").alias("given"))
-    taken = moves.groupBy("system_id", F.col("to_id").alias("station_id")).agg(F.sum("bikes").alias("taken"))
-    station = ["system_id", "station_id"]
-    return needs.join(given, station, "left").join(taken, station, "left").select(
-        *station, "lat", "lon",
-        (F.col("surplus") - F.coalesce("given", F.lit(0))).alias("surplus"),
-        (F.col("deficit") - F.coalesce("taken", F.lit(0))).alias("deficit"),
-    )
+    moves = auction(*(side[amount].tolist() for side, amount in (bidders, places)), distance, tolerance_km)
+    ids = [side["station_id"].tolist() for side, _ in (bidders, places)]
+    rows = [(ids[0][i], ids[1][j], bikes, distance(i)[j]) for i, j, bikes in moves]
+    ends = ["from_station_id", "to_station_id"] if bidders[0] is full else ["to_station_id", "from_station_id"]
+    return pd.DataFrame(rows, columns=[*ends, "bikes", "distance_km"]).assign(system_id=stations["system_id"].iloc[0])
 
 
-def rebalancing_transfers(slice_sys: DataFrame) -> DataFrame:
-    """Moves (system_id, from_station_id, to_station_id, bikes, distance_km)."""
-    needs = station_needs(slice_sys).drop("station_status").where("surplus > 0 OR deficit > 0").checkpoint()
-    found = []
-    for side in (*AREAS_DEG, None):
-        row, col = (F.floor(F.col(c) / side) if side else F.lit(0) for c in ("lat", "lon"))
-        found.append(_moves_within_areas(needs.withColumns({"area_row": row, "area_col": col})).checkpoint())
-        needs = _left_over(needs, found[-1])
-    return reduce(DataFrame.unionAll, found).select(
-        "system_id",
-        F.col("from_id").alias("from_station_id"),
-        F.col("to_id").alias("to_station_id"),
-        "bikes",
-        M.haversine_km(F.col("from_lat"), F.col("from_lon"), F.col("to_lat"), F.col("to_lon"))
-        .alias("distance_km"),
-    )
+def rebalancing_transfers(slice_sys: DataFrame, tolerance_km: float = 0.05) -> DataFrame:
+    """Moves (system_id, from_station_id, to_station_id, bikes, distance_km).
+
+    The total distance of all bikes is at most ``tolerance_km`` per bike above
+    the least possible.
+    """
+    needs = station_needs(slice_sys).drop("station_status").where("surplus > 0 OR deficit > 0")
+    return needs.groupBy("system_id").applyInPandas(lambda rows: _system_moves(rows, tolerance_km), TRANSFERS)
 
 
 def run_rebalancing_transfers(spark: SparkSession, source_dir: str) -> DataFrame:
