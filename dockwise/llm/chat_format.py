@@ -2,9 +2,9 @@
 
 Turns are rendered with a plain-text template and packed into windows within
 a token budget.  A window begins, always between turns, where the next turn
-would pass what the budget leaves beside the repeated turns.  Every window keeps the system turn and repeats a little
-history; the loss mask covers each assistant turn once, in the window where it
-is new.
+would pass what the budget leaves beside the repeated turns.  Every window
+keeps the system turn and repeats a little history; the loss mask covers each
+assistant turn once, in the window where it is new.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ def escape(text: Column) -> Column:
     """Break up control strings so that a text cannot end or begin a turn."""
     text = F.replace(text, F.lit("\\"), F.lit("\\\\"))
     text = F.replace(text, F.lit("</turn>"), F.lit("<\\/turn>"))
-    return F.replace(text, F.lit("###"), F.lit("#\\##"))
+    return F.replace(text, F.lit("##"), F.lit("#\\#"))
 
 
 def unescape(text: Column) -> Column:

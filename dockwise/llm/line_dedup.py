@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockwise.llm.columns import WHITE_SPACE, let, lower_ascii, stored
+from dockwise.llm.columns import WHITE_SPACE, last_at_most, let, lower_ascii, stored
 
 RUN_SCHEMA = "line long, n_docs long"
 
@@ -115,7 +115,7 @@ def drop_common_lines(
     for batch in range(batches):
         runs.add(lines.where(F.col("batch") == batch).select("doc", "line"))
     shared = stored(
-        lines.join(runs.common_lines(), "line").groupBy("doc").agg(F.collect_set("line").alias("lines")),
+        lines.join(runs.common_lines(), "line").groupBy("doc").agg(F.sort_array(F.collect_set("line")).alias("lines")),
         spark,
         "common-lines",
     )
@@ -127,13 +127,12 @@ def drop_common_lines(
         "left",
     )
     all_lines = F.split(F.coalesce(F.col(text), F.lit("")), "\n", -1)
+
+    def stays(key: Column) -> Column:
+        return F.coalesce(F.get("_line_common", last_at_most(F.col("_line_common"), key)) != key, F.lit(True))
+
     kept = F.when(F.col("_line_common").isNull(), all_lines).otherwise(
-        let(
-            line_keys(F.col(text), min_chars),
-            lambda keys: F.filter(
-                all_lines, lambda _, i: ~F.coalesce(F.array_contains(F.col("_line_common"), F.get(keys, i)), F.lit(False))
-            ),
-        )
+        let(line_keys(F.col(text), min_chars), lambda keys: F.filter(all_lines, lambda _, i: let(F.get(keys, i), stays)))
     )
     return (
         joined.withColumn("_line_kept", kept)

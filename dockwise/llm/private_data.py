@@ -165,7 +165,7 @@ def find_private_data(docs: DataFrame, text: str = "text", threshold: float = 0.
         return score >= cut
 
     def with_loose(firm: Column) -> Column:
-        more = F.filter(loose(body), lambda s: clear_of(s, firm) & personal(s))
+        more = F.filter(clear_of(loose(body), firm), personal)
         return in_order(firm, F.transform(more, lambda s: s.dropFields("votes")))
 
-    return with_value(docs, "private_data", let(firm_spans(body), with_loose))
+    return with_value(docs, "private_data", let(in_order(firm_spans(body)), with_loose))

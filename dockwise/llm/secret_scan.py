@@ -34,7 +34,7 @@ ALLOWED = (
     "|sha(1|256|384|512)-.*"  # integrity digests
 )
 # Words, paths and slugs, also dated ones, are allowed if their letters look like words.
-WORDS = "[A-Za-z]+([-_/+=][A-Za-z]*)*|([A-Za-z]+|[0-9]{1,8})([-_/]([A-Za-z]+|[0-9]{1,8}))+"
+WORDS = "[A-Za-z]++([-_/+=][A-Za-z]*+)*+|([A-Za-z]++|[0-9]{1,8}+)([-_/]([A-Za-z]++|[0-9]{1,8}+))++"
 # Where a new word begins inside a run of letters, as in camelCase; random letters have one every two or three.
 WORD_BREAK = "(?<=[A-Za-z])([A-Z][a-z]+|[A-Z]+(?![a-z]))"
 # No word has so many consonants in a row.
@@ -46,35 +46,34 @@ def highest_entropy(candidate: Column, window: int = 20) -> Column:
 
     With counts c in a window of n characters, the entropy is
     log2(n) - sum(c log2 c) / n.  Moving the window by one changes only two
-    counts, so the sum is carried along.  Shorter strings are one window.
+    counts, so the sum is carried along with the window itself.  Shorter
+    strings are one window.
     """
     n = F.least(F.lit(window), F.length(candidate))
 
     def cost(count: Column) -> Column:
         return F.when(count > 1, count * F.log2(count)).otherwise(F.lit(0.0))
 
-    def occurrences(within: Column, character: Column) -> Column:
-        return (F.length(within) - F.length(F.replace(within, character, F.lit("")))).cast("double")
+    def growth(within: Column, character: Column) -> Column:
+        """How much the sum grows when ``character`` joins the others."""
+        others = (F.length(within) - F.length(F.replace(within, character, F.lit("")))).cast("double")
+        return let(others, lambda c: cost(c + 1) - cost(c))
 
-    def slide(state: Column, i: Column) -> Column:
-        # The part that stays is the window before without its first character.
-        stays = F.substring(candidate, F.greatest(i - n + 1, F.lit(1)), F.least(i - 1, n - 1))
-        enters = F.substring(candidate, i, F.lit(1))
-        leaves = F.substring(candidate, i - n, F.lit(1))
-        gained = let(occurrences(stays, enters), lambda c: cost(c + 1) - cost(c))
-        lost = F.when(i > n, let(occurrences(stays, leaves), lambda c: cost(c + 1) - cost(c))).otherwise(F.lit(0.0))
+    def slide(state: Column, enters: Column) -> Column:
+        whole = F.length(state["held"]) == n
+        stays = F.when(whole, F.substring(state["held"], F.lit(2), n)).otherwise(state["held"])
+        lost = F.when(whole, growth(stays, F.substring(state["held"], F.lit(1), F.lit(1)))).otherwise(F.lit(0.0))
         return let(
-            state["sum"] + gained - lost,
+            F.struct((state["sum"] + growth(stays, enters) - lost).alias("sum"), F.concat(stays, enters).alias("held")),
             lambda s: F.struct(
-                s.alias("sum"),
-                F.when(i >= n, F.least(state["least"], s)).otherwise(state["least"]).alias("least"),
+                s["sum"].alias("sum"),
+                F.when(F.length(s["held"]) == n, F.least(state["least"], s["sum"])).otherwise(state["least"]).alias("least"),
+                s["held"].alias("held"),
             ),
         )
 
-    start = F.struct(F.lit(0.0).alias("sum"), F.lit(float("inf")).alias("least"))
-    return F.aggregate(
-        F.sequence(F.lit(1), F.length(candidate)), start, slide, lambda s: F.log2(n.cast("double")) - s["least"] / n
-    )
+    start = F.struct(F.lit(0.0).alias("sum"), F.lit(float("inf")).alias("least"), F.lit("").alias("held"))
+    return F.aggregate(F.split(candidate, ""), start, slide, lambda s: F.log2(n.cast("double")) - s["least"] / n)
 
 
 def _random_enough(candidate: Column, window: int) -> Column:
@@ -108,9 +107,7 @@ def find_secrets(docs: DataFrame, text: str = "text", window: int = 20) -> DataF
     )
 
     def with_random(known: Column) -> Column:
-        random = find_spans(
-            body, CANDIDATE, "entropy", 3, lambda s: F.when(clear_of(s, known), _random_enough(s["match"], window))
-        )
+        random = F.filter(clear_of(find_spans(body, CANDIDATE, "entropy", 3), known), lambda s: _random_enough(s["match"], window))
         return in_order(known, random)
 
-    return with_value(docs, "secrets", let(by_form, with_random))
+    return with_value(docs, "secrets", let(in_order(by_form), with_random))

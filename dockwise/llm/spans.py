@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from dockwise.llm.columns import let
+from dockwise.llm.columns import last_at_most, let, running
 
 SPAN = "struct<kind:string,rank:int,start:int,end:int,match:string>"
 
@@ -27,20 +27,18 @@ def find_spans(
     def located(found: Column) -> Column:
         # The text between the matches has the lengths that place each match.
         gaps = F.transform(F.split(text, pattern, -1), lambda g: F.length(g))
-        sized = F.zip_with(
-            found, F.slice(gaps, F.lit(1), F.size(found)), lambda m, gap: F.struct(m.alias("m"), gap.alias("gap"))
+        ends = let(
+            F.zip_with(found, F.slice(gaps, F.lit(1), F.size(found)), lambda m, gap: gap + F.length(m)),
+            lambda steps: running(steps, F.lit(0), lambda at, step: at + step, "int"),
         )
 
-        def step(state: Column, x: Column) -> Column:
-            start = state["at"] + x["gap"]
-            end = start + F.length(x["m"])
-            span = F.struct(
-                F.lit(kind).alias("kind"), F.lit(rank).alias("rank"), start.alias("start"), end.alias("end"), x["m"].alias("match")
+        def span(match: Column, end: Column) -> Column:
+            start = end - F.length(match)
+            return F.struct(
+                F.lit(kind).alias("kind"), F.lit(rank).alias("rank"), start.alias("start"), end.alias("end"), match.alias("match")
             )
-            return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).cast(f"array<{SPAN}>").alias("spans"))
 
-        start = F.struct(F.lit(0).alias("at"), empty.alias("spans"))
-        return F.aggregate(sized, start, step, lambda state: state["spans"])
+        return F.zip_with(found, ends, span).cast(f"array<{SPAN}>")
 
     found = let(
         F.regexp_extract_all(text, regex, F.lit(0)), lambda m: F.when(F.size(m) == 0, empty).otherwise(located(m))
@@ -50,11 +48,11 @@ def find_spans(
 
 def in_order(*groups: Column) -> Column:
     """One array of spans by start, then kind."""
-    keyed = F.transform(
-        F.concat(*groups),
-        lambda s: F.struct(s["start"].alias("start"), s["rank"].alias("rank"), s["end"].alias("end"), s["kind"].alias("kind"), s["match"].alias("match")),
-    )
-    return F.array_sort(keyed)
+
+    def keyed(s: Column) -> Column:
+        return F.struct(*(s[field].alias(field) for field in ("start", "rank", "end", "kind", "match")))
+
+    return F.array_sort(F.concat(*(F.transform(group, keyed) for group in groups)))
 
 
 def spans_text(spans: Column) -> Column:
@@ -66,6 +64,19 @@ def count_kind(spans: Column, kind: str) -> Column:
     return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
 
 
-def clear_of(span: Column, others: Column) -> Column:
-    """Whether ``span`` overlaps none of ``others``."""
-    return ~F.exists(others, lambda o: (o["start"] < span["end"]) & (span["start"] < o["end"]))
+def clear_of(spans: Column, others: Column) -> Column:
+    """The ``spans`` that overlap none of ``others``; both are in order."""
+
+    def clear(known: Column) -> Column:
+        starts = F.transform(known, lambda o: o["start"])
+        reach = running(known, F.lit(0), lambda far, o: F.greatest(far, o["end"]), "int")
+        return let(
+            F.struct(starts.alias("starts"), reach.alias("reach")),
+            # Of the others that begin before a span ends, the furthest must end before it begins.
+            lambda k: F.filter(
+                spans,
+                lambda s: F.coalesce(F.get(k["reach"], last_at_most(k["starts"], s["end"] - 1)) <= s["start"], F.lit(True)),
+            ),
+        )
+
+    return F.when(F.size(others) == 0, spans).otherwise(let(others, clear))
