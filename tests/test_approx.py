@@ -4,7 +4,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from dockwise.plans import analytics, dashboard
+from dockwise.plans import analytics, dashboard, summaries
 from dockwise.sources import raw
 
 
@@ -53,3 +53,23 @@ def test_latency_quantiles_rank_error(spark, small):
         values = groups[(r.system_id, r.feed)]
         assert r.attempts == len(values)
         assert _within_rank(values, r.p50_ms, 0.5) and _within_rank(values, r.p95_ms, 0.95)
+
+
+def test_ranges_of_days_from_summaries(spark, data_root):
+    src = f"{data_root}/sf0.01"
+    report = dashboard.report_with_system(spark, src).where(F.col("occupancy_rate").isNotNull())
+    rows = report.select("system_id", F.to_date("hour_ts").alias("day"), "station_id", "occupancy_rate").collect()
+    got = summaries.run_date_range_levels(spark, src).collect()
+    days = {(r.system_id, r.day) for r in rows}
+    assert {(r.system_id, r.from_day, r.to_day) for r in got} == {
+        (s, a, b) for s, a in days for t, b in days if s == t and a <= b}
+    assert len(got) == len({(r.system_id, r.from_day, r.to_day) for r in got})
+    for r in got:
+        inside = [x for x in rows if x.system_id == r.system_id and r.from_day <= x.day <= r.to_day]
+        exact = len({x.station_id for x in inside})
+        assert r.rows == len(inside) and abs(r.stations_estimate - exact) <= 0.05 * exact
+        rates = [x.occupancy_rate for x in inside]
+        for value, q in ((r.p50, 0.5), (r.p90, 0.9)):
+            low, high = sum(x < value for x in rates) + 1, sum(x <= value for x in rates)
+            slack, rank = max(1, 0.02 * len(rates)), math.ceil(q * len(rates))
+            assert low - slack <= rank <= high + slack and value in rates
