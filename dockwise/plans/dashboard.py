@@ -88,10 +88,14 @@ def hour_slice(spark: SparkSession, source_dir: str, hour: dt.datetime | None =
 
 # Queries over a report or a slice -----------------------------------------
 
-def available_hours(report: DataFrame) -> DataFrame:
-    """Every report hour with its station count, the latest one flagged."""
-    hours = report.groupBy("hour_ts").agg(F.count(F.lit(1)).alias("stations"))
-    latest = hours.select(F.max("hour_ts")).scalar()
+def available_hours(fact: DataFrame) -> DataFrame:
+    """Every hour with its station count, the latest one flagged.
+
+    The report has the fact's rows, so neither it nor the dimension is needed.
+    The one window holds a row per hour.
+    """
+    hours = fact.groupBy("hour_ts").agg(F.count(F.lit(1)).alias("stations"))
+    latest = F.max("hour_ts").over(Window.partitionBy(F.lit(0)))
     return hours.withColumn("is_latest", F.coalesce(F.col("hour_ts") == latest, F.lit(False)))
 
 
@@ -194,8 +198,9 @@ def top_critical_stations(report: DataFrame, n: int = 20) -> DataFrame:
 # Jobs ----------------------------------------------------------------------
 
 def run_available_hours(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Hour selector over the report built from the raw tables."""
-    return available_hours(models.report_from_tables(spark, source_dir))
+    """Hour selector over all snapshots."""
+    prepare(spark)
+    return available_hours(models.hourly_fact(raw.status(spark, source_dir)))
 
 
 def run_latest_hour_slice(spark: SparkSession, source_dir: str) -> DataFrame:
