@@ -59,7 +59,8 @@ def mine_rules(
     evidence.  This bounds the rules to 127 / ``min_support``.  A rule is
     dropped when a part of it is as reliable.
     """
-    labelled = pages.join(bad.where("bad IS NOT NULL"), "page_id").select(
+    labels = bad.where("bad IS NOT NULL").select("page_id", "bad")
+    labelled = pages.select("page_id", "url").join(labels, "page_id").select(
         F.concat(url_tokens(F.col("url")), F.when(F.col("bad"), F.array(F.lit(BAD))).otherwise(F.array().cast("array<string>"))).alias("items")
     )
     empty = "tokens array<string>, confidence double, support double, rarest string"
@@ -107,7 +108,7 @@ def judge_urls(
     subdomains if the URL's path starts with the rule's; the longest fitting rule decides.
     Pages without one are blocked when a mined rule fits, and allowed otherwise.
 
-    ``page_id`` must be unique.  Returns the input with ``host``, ``path``,
+    ``page_id`` must be unique; a page without one meets no mined rule.  Returns the input with ``host``, ``path``,
     ``rule`` (the fixed rule, host and path joined, or null), ``verdict`` and ``confidence`` (of the
     best mined rule, or null); existing columns of those names are replaced.
     A null URL, or one without ``://``, has an empty host and path and is

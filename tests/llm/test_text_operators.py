@@ -161,7 +161,8 @@ def test_urls_by_fixed_and_mined_rules(spark):
     pages = spark.createDataFrame(rows, "page_id long, url string")
     bad = spark.createDataFrame([(i, i % 4 == 0) for i in range(200)] + [(300, None)], "page_id long, bad boolean")
     fixed = [("org", "/", "block"), ("good.org", "/fr/", "allow")]
-    got = {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in judge_urls(pages, bad, fixed).collect()}
+    clashing = pages.withColumns({"bad": F.lit("x"), "rule": F.lit(1), "sure": F.lit(2)})
+    got = {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in judge_urls(clashing, bad, fixed).collect()}
     assert all(got[i][3] == ("block" if i % 4 == 0 else "allow") for i in range(400))
     assert got[1000] == got[1001] == ("", "", None, "allow")
     assert got[1002] == ("a.good.org", "/fr/x", "good.org/fr/", "allow")
