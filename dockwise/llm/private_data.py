@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from dockwise.llm.columns import let, with_value
-from dockwise.llm.spans import clear_of, find_spans, in_order
+from dockwise.llm.spans import find_spans, in_order
 
 # A match can start only where a run of its first characters starts, or where
 # the match before it ended; saying so keeps the search linear.
@@ -165,7 +165,7 @@ def find_private_data(docs: DataFrame, text: str = "text", threshold: float = 0.
         return score >= cut
 
     def with_loose(firm: Column) -> Column:
-        more = F.filter(clear_of(loose(body), firm), personal)
+        more = F.filter(loose(body), lambda s: personal(s) & ~F.exists(firm, lambda f: (f["start"] < s["end"]) & (s["start"] < f["end"])))
         return in_order(firm, F.transform(more, lambda s: s.dropFields("votes")))
 
-    return with_value(docs, "private_data", let(in_order(firm_spans(body)), with_loose))
+    return with_value(docs, "private_data", let(firm_spans(body), with_loose))
