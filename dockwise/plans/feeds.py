@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dockwise.session import prepare, run_folder
-from dockwise.sources import feeds, raw, store
+from dockwise.sources import evolving, feeds, raw, store
 
 
 def quarantine(docs: DataFrame, path: str) -> DataFrame:
@@ -58,3 +58,11 @@ def run_flatten_info_records(spark: SparkSession, source_dir: str) -> DataFrame:
     prepare(spark)
     docs = feeds.spread(raw.feed_documents(spark, source_dir))
     return flatten_records(feeds.info_records(docs))
+
+
+def run_evolving_feed_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load every landed document, an hour at a time, and report how each field's type evolved."""
+    prepare(spark)
+    path = run_folder(spark, "evolving_feeds")
+    evolving.load(raw.feed_documents(spark, source_dir), path)
+    return evolving.field_report(spark, path)

@@ -104,3 +104,27 @@ FLATTEN_INFO_RECORDS_SQL = (
     "rental_uris.ios AS \"rental_uris.ios\", station_type, external_id, eightd_has_key_dispenser, "
     "electric_bike_surcharge_waiver, has_kiosk, fetched_at FROM (" + INFO_FEED_SCAN_SQL + ")"
 )
+
+EVOLVING_FEED_LOAD_SQL = f"""
+WITH docs AS (SELECT feed, date_trunc('hour', landed_at) AS hour, body FROM feed_documents WHERE {_VALID}),
+elems AS (SELECT feed, hour, unnest(CAST(json_extract(body, '$.data.stations') AS JSON[])) AS e FROM docs),
+kv AS (SELECT feed, hour, unnest(json_keys(e)) AS k, e FROM elems),
+typed AS (SELECT feed, hour, k, json_type(e, '$."' || k || '"') AS t FROM kv),
+kinds AS (SELECT feed, hour, k,
+    CASE WHEN t IN ('BIGINT', 'UBIGINT') THEN 'bigint' WHEN t = 'DOUBLE' THEN 'double' WHEN t = 'BOOLEAN' THEN 'boolean'
+         WHEN t = 'ARRAY' THEN 'array' WHEN t = 'OBJECT' THEN 'struct' ELSE 'string' END AS kind
+    FROM typed WHERE t <> 'NULL'),
+loads AS (SELECT DISTINCT feed, k, hour FROM kinds),
+after AS (
+    SELECT l.feed, l.k, l.hour, list_sort(list(DISTINCT kind)) AS kinds
+    FROM loads l JOIN (SELECT DISTINCT * FROM kinds) x ON x.feed = l.feed AND x.k = l.k AND x.hour <= l.hour
+    GROUP BY ALL),
+types AS (SELECT feed, k, hour,
+    CASE WHEN len(kinds) = 1 THEN kinds[1] WHEN kinds = ['bigint', 'double'] THEN 'double' ELSE 'string' END AS type FROM after),
+ends AS (SELECT feed, k, min(hour) AS first_load, arg_min(type, hour) AS first_type, arg_max(type, hour) AS stored_type
+    FROM types GROUP BY ALL)
+SELECT feed, k AS field_name, first_load, first_type, stored_type,
+       (SELECT min(hour) FROM types t WHERE t.feed = ends.feed AND t.k = ends.k AND t.type = stored_type) AS typed_since,
+       (SELECT count(*) FROM kinds x WHERE x.feed = ends.feed AND x.k = ends.k) AS non_null
+FROM ends
+"""

@@ -32,6 +32,7 @@ STATUS_FLAG_FIELDS = ("is_installed", "is_renting", "is_returning")
 INFO_TEXT_FIELDS = ("name", "short_name", "region_id", "station_type", "external_id")
 INFO_BOOL_FIELDS = ("eightd_has_key_dispenser", "electric_bike_surcharge_waiver", "has_kiosk")
 DOC_COLUMNS = ("doc_id", "fetch_id", "system_id")
+KINDS = ("int", "num", "bool", "array", "struct")  # of JSON values; the rest is text
 
 
 def allow_duplicate_keys(spark) -> None:
@@ -250,15 +251,14 @@ def one_document_per_fetch(docs: DataFrame) -> DataFrame:
     return docs.withColumn("_copy", F.row_number().over(w)).where(F.col("_copy") == 1).drop("_copy")
 
 
-def infer_record_schema(docs: DataFrame, feed: str = "station_status") -> DataFrame:
-    """Field names, inferred types and presence counts over the records of
-    the valid documents of ``feed``."""
-    elems = records(docs, feed).select(
-        F.try_variant_get("elem", "$", "map<string,variant>").alias("fields"))
-    kv = elems.select(F.explode("fields").alias("field_name", "value"))
+def field_kinds(records: DataFrame, record: str, *group: str) -> DataFrame:
+    """Per ``group`` and top-level field name of the records: how many have the
+    field (``present_in``), how many a value, and how many a value of each kind."""
+    fields = records.select(*group, F.try_variant_get(record, "$", "map<string,variant>").alias("fields"))
+    kv = fields.select(*group, F.explode("fields").alias("field_name", "value"))
     t = F.schema_of_variant(F.col("value"))
     typed = kv.select(
-        "field_name",
+        *group, "field_name",
         F.when(F.col("value").isNull() | (t == "VOID"), F.lit("null"))
         .when(t == "BIGINT", F.lit("int"))
         .when((t == "DOUBLE") | (t == "FLOAT") | t.startswith("DECIMAL"), F.lit("num"))
@@ -267,13 +267,17 @@ def infer_record_schema(docs: DataFrame, feed: str = "station_status") -> DataFr
         .when(t.startswith("OBJECT"), F.lit("struct"))
         .otherwise(F.lit("string")).alias("kind"),
     )
-    counts = typed.groupBy("field_name").agg(
+    return typed.groupBy(*group, "field_name").agg(
         F.count(F.lit(1)).alias("present_in"),
-        F.count_if(F.col("kind") != "null").alias("n"),
-        *[F.count_if(F.col("kind") == k).alias(k) for k in ("int", "num", "bool", "array", "struct")],
+        F.count_if(F.col("kind") != "null").alias("non_null"),
+        *[F.count_if(F.col("kind") == k).alias(k) for k in KINDS],
     )
-    n = F.col("n")
-    inferred = (
+
+
+def common_type() -> Column:
+    """The type that holds all values counted by :func:`field_kinds`."""
+    n = F.col("non_null")
+    return (
         F.when(n == 0, F.lit("string"))
         .when(F.col("int") == n, F.lit("bigint"))
         .when(F.col("int") + F.col("num") == n, F.lit("double"))
@@ -282,7 +286,12 @@ def infer_record_schema(docs: DataFrame, feed: str = "station_status") -> DataFr
         .when(F.col("struct") == n, F.lit("struct"))
         .otherwise(F.lit("string"))
     )
-    return counts.select("field_name", inferred.alias("inferred_type"), "present_in")
+
+
+def infer_record_schema(docs: DataFrame, feed: str = "station_status") -> DataFrame:
+    """Field names, inferred types and presence counts over the records of
+    the valid documents of ``feed``."""
+    return field_kinds(records(docs, feed), "elem").select("field_name", common_type().alias("inferred_type"), "present_in")
 
 
 def raw_status_rows(recs: DataFrame, loaded_at: Column | None = None) -> DataFrame:

@@ -35,6 +35,7 @@ CASES = {
                                  feeds_sql.FEED_DOCUMENT_VALIDATION_SQL),
     "infer_feed_schema": (feeds.run_infer_feed_schema, feeds_sql.INFER_FEED_SCHEMA_SQL),
     "flatten_info_records": (feeds.run_flatten_info_records, feeds_sql.FLATTEN_INFO_RECORDS_SQL),
+    "evolving_feed_load": (feeds.run_evolving_feed_load, feeds_sql.EVOLVING_FEED_LOAD_SQL),
     "hourly_refresh": (refresh.run_hourly_refresh, refresh_sql.HOURLY_REFRESH_SQL),
     "refresh_rerun": (refresh.run_refresh_rerun, refresh_sql.REFRESH_RERUN_SQL),
 }
@@ -60,7 +61,7 @@ def test_matches_reference_sql(spark, small, name):
 
 ODD_ROWS = ["station_report", "dim_station", "hourly_refresh", "status_feed_scan",
             "report_incremental_strict", "capacity_mismatch", "current_station_status",
-            "report_views", "system_daily_kpis", "stockout_minutes", "lost_rentals", "area_outages"]
+            "evolving_feed_load", "report_views", "system_daily_kpis", "stockout_minutes", "lost_rentals", "area_outages"]
 
 
 @pytest.mark.parametrize("name", ODD_ROWS)
