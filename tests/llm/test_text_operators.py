@@ -213,7 +213,9 @@ def test_benchmark_windows_are_found(spark):
     items = [prose(i, n) for i, n in enumerate((30, 20, 13, 5, 1))] + [None, "...", ""]
     texts = [*ODD, f"x {items[0]}, y", prose(90, 500) + " " + items[1].upper().replace(" ", " - ")[3:], items[3], "Z " + items[4], prose(91, 3000)]
     bench = spark.createDataFrame([(i, t) for i, t in enumerate(items)], "item_id long, text string")
-    got = {r.doc_id: r.contamination for r in find_contamination(docs_of(spark, texts), bench).collect()}
+    found = [find_contamination(docs_of(spark, texts), bench, part_bytes=size).orderBy("doc_id").collect() for size in (1 << 20, 300)]
+    assert found[0] == found[1]  # in one part or several
+    got = {r.doc_id: r.contamination for r in found[0]}
     split = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (t or "").lower())
     windows = defaultdict(set)
     for i, item in enumerate(items):
@@ -231,6 +233,12 @@ def test_benchmark_windows_are_found(spark):
         assert got[i].contaminated == (bool(hit) and 20 * len(hit) >= len(words))
 
 
+def test_empty_benchmark_and_empty_documents(spark):
+    docs, bench = docs_of(spark, ODD), spark.createDataFrame([(1, "one")], "item_id long, text string")
+    assert not any(r.contamination.contaminated for r in find_contamination(docs, bench.limit(0)).collect())
+    assert find_contamination(docs.limit(0), bench).isEmpty()
+
+
 def test_cover_holds_every_distance():
     assert {(a - b) % PERIOD for a in COVER for b in COVER} == set(range(PERIOD))
 
