@@ -41,6 +41,8 @@ PERIOD = 133
 COVER = (0, 1, 25, 30, 40, 46, 53, 96, 100, 114, 122, 131)
 BLOCK_BYTES = 1 << 22
 BUCKET_BYTES = 1 << 25  # text for each bucket of suffixes
+FILE_BYTES = 1 << 27  # text for each stored group of blocks, which one task reads
+MOST_FILES = 100_000  # Spark's limit for the buckets of a table
 ENTRIES = "bucket int, block long, entries binary, twice binary"
 
 
@@ -200,18 +202,19 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     packed = docs.select(F.col(key).alias("k"), F.col(text).alias("t")).mapInPandas(
         pack, f"keys array<{kind}>, sizes array<long>, digests array<binary>, data binary"
     )
+    total = docs.select(F.sum(F.octet_length(text))).first()[0] or 0
+    files = min(max(int(spark.conf.get("spark.sql.shuffle.partitions")), total // FILE_BYTES), MOST_FILES)
     # Bucketed by block, so that what is learnt about a block joins it without moving its text.
     name = f"text_blocks_{uuid.uuid4().hex}"
     (
         packed.withColumn("block", F.monotonically_increasing_id())
-        .write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), "block")
+        .write.bucketBy(files, "block")
         .sortBy("block")
         .option("path", run_folder(spark, "text-blocks"))
         .option("compression", "zstd")
         .saveAsTable(name)
     )
     blocks = spark.table(name)
-    total = blocks.select(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b))).first()[0] or 0
     buckets = 1 << max(5, (total // BUCKET_BYTES).bit_length())
 
     # Whole texts found in several blocks: the first block's copy stands for all.
