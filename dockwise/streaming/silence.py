@@ -94,7 +94,9 @@ def read_silences(spark: SparkSession, folder: str) -> DataFrame:
     """All silences: ``last_seen`` before, ``silent_from``, and ``seen_again``, null while the silence lasts."""
     recent = _recent(spark, folder).where("alert").select(*ALERT.names)
     path = f"{folder}/settled"
-    return recent.unionAll(store.read_stored(spark, path, ALERT)) if store.exists(spark, path) else recent
+    if not store.exists(spark, path):
+        return recent
+    return recent.unionAll(store.read_stored(spark, path, ALERT).select(*ALERT.names))
 
 
 def start_silence_watch(spark: SparkSession, landing: str, folder: str, checkpoint: str, silence: dt.timedelta = HOUR,

@@ -41,3 +41,14 @@ def test_alerts_are_raised_withdrawn_and_split(spark, folder):
     assert watch(4, ("a", 200, 200)) == {("a", 0, 200), ("b", 61, None)}
     assert watch(5, ("a", 90, 210), ("b", 110, 210), ("b", 170, 210)) == {("a", 0, 90), ("a", 90, 200)}
     assert watch(6, ("a", 45, 215), ("a", 145, 215), ("b", 1, 5000)) == set()
+
+
+def test_settled_silences_are_read_with_recent_ones(spark, folder):
+    # Made-up readings; the last is so late that the first silence can no longer change.
+    hours = [0, 5, 6, 100]
+    for batch, hour in enumerate(hours):
+        at = NOON + dt.timedelta(hours=hour)
+        rows = spark.createDataFrame([("a", at, at)], "station_id string, fetched_at timestamp, loaded_at timestamp")
+        silence.watch_batch(rows, batch, folder)
+    found = silence.read_silences(spark, folder).select(F.unix_seconds("last_seen"), F.unix_seconds("seen_again")).collect()
+    assert {tuple((t - NOON.timestamp()) / 3600 for t in r) for r in found} == {(0, 5), (6, 100)}
