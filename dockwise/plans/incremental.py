@@ -17,12 +17,14 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dockwise import schemas
 from dockwise.functions import metrics as M
 from dockwise.functions import timeutil
 from dockwise.functions.text import clean_text
 from dockwise.operators.asof import latest_before
+from dockwise.operators.latest import latest_per_key
 from dockwise.plans import models
 from dockwise.plans.tables import midpoint_hour
 from dockwise.session import prepare, run_folder
@@ -31,6 +33,8 @@ from dockwise.sources import raw, store
 HOUR = dt.timedelta(hours=1)
 HOUR_US = 3_600_000_000
 KEY = "station_id_hour_ts"
+# The run of the schedule that wrote a row.
+RUN = T.StructField("run", T.IntegerType())
 
 
 def _after(col: str, mark, boundary: str) -> F.Column:
@@ -149,24 +153,100 @@ def schedule_bounds(status: DataFrame) -> tuple[dt.datetime, int] | None:
     return first, last
 
 
+def _first_runs(status: DataFrame, first: dt.datetime) -> DataFrame:
+    """The snapshots with ``k0``, the first run that sees each."""
+    hours = F.floor((F.unix_micros("loaded_at") - F.unix_micros(F.lit(first))) / F.lit(HOUR_US))
+    return status.withColumn("k0", F.greatest(F.lit(0), hours.cast("int") + 1))
+
+
+def _run_marks(rows: DataFrame, last: int) -> DataFrame:
+    """One row per run ``k`` from the first with data: ``mark``, the newest hour
+    stored before it (NULL for the first, which builds in full)."""
+    spark = rows.sparkSession
+    per_run = rows.groupBy("k0").agg(F.max("fetched_at").alias("newest"))
+    k_first = per_run.agg(F.min("k0")).first()[0]
+    w = Window.orderBy("k").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        spark.range(k_first, last + 1).select(F.col("id").cast("int").alias("k"))
+        .join(per_run.withColumnRenamed("k0", "k"), "k", "left")
+        .withColumn("seen_newest", F.max("newest").over(w))
+        .withColumn("mark", M.hour_floor(F.lag("seen_newest").over(Window.orderBy("k"))))
+    )
+
+
+def _last_runs(times: DataFrame, runs: DataFrame, boundary: str = "strict") -> DataFrame:
+    """For each distinct ``t`` of ``times``, ``k_last``: the last run that takes
+    what is of that time, its mark being before ``t`` (or at it, if inclusive).
+
+    Marks grow with k, so a running max of k over marks and times sorted
+    together finds it without pairing times with runs.
+    """
+    floor_ts = F.lit(dt.datetime(1, 1, 2, tzinfo=dt.timezone.utc))
+    events = runs.select(F.coalesce("mark", floor_ts).alias("t"), F.lit(1).alias("kind"), "k")
+    probes = times.select("t", F.lit(0 if boundary == "strict" else 2).alias("kind"), F.lit(None).cast("int").alias("k"))
+    wk = Window.orderBy("t", "kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return events.unionByName(probes).withColumn("k_last", F.max("k").over(wk)).where("kind != 1").select("t", "k_last")
+
+
+def _with_station_at_cutoff(fact: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Fact rows with the station attributes as the catalog had them before ``cutoff``:
+    latest fetched_at, then highest index."""
+    attrs = latest_before(
+        catalog.select("station_id", "fetch_id", "fetched_at", "record_index", "name",
+                       "short_name", "lat", "lon", "capacity"),
+        fact.select("station_id", "cutoff").distinct(), "station_id", "fetched_at", "cutoff",
+        ["fetch_id", "name", "short_name", "lat", "lon", "capacity"], tie_order="record_index",
+    )
+    found = F.col("fetch_id").isNotNull()
+    attrs = attrs.select(
+        "station_id", "cutoff",
+        F.when(found, clean_text(F.col("name"))).alias("station_name"),
+        F.when(found, clean_text(F.col("short_name"))).alias("short_name"), "lat", "lon", "capacity",
+    )
+    return fact.join(attrs, ["station_id", "cutoff"], "left")
+
+
 def replay_hourly_runs(spark: SparkSession, status: DataFrame, catalog: DataFrame, folder: str,
                        boundary: str = "strict") -> DataFrame:
-    """Replay the hourly schedule run by run, storing fact and report between
-    runs.  Run k at H + k hours sees the snapshots loaded and catalog rows
-    fetched before it."""
+    """Replay the hourly schedule, storing the fact and report rows that every
+    run writes.  Run k at H + k hours sees the snapshots loaded and catalog
+    rows fetched before it.
+
+    A run depends on earlier ones only through the newest hour they stored,
+    which follows from the load times.  So the fact rows of all runs are
+    computed together and stored, then the report rows of all runs from the
+    stored fact.  Rows carry their ``run``: what run k left in a table is the
+    latest row of each key up to k.  A snapshot is read again by each run
+    until the mark has passed it, as on the schedule.
+    """
     bounds = schedule_bounds(status)
-    fact_path, report_path = f"{folder}/hourly_fact", f"{folder}/station_report"
-    if bounds is not None:
-        first, last = bounds
-        for k in range(last + 1):
-            run_at = F.lit(first + k * HOUR)
-            seen = status.where(F.col("loaded_at") < run_at)
-            fact_increment(spark, seen, fact_path, boundary)
-            dim = models.dim_station(catalog.where(F.col("fetched_at") < run_at))
-            report_increment(spark, fact_path, dim, report_path, boundary)
-    if not store.exists(spark, report_path):
+    if bounds is None:
         return spark.createDataFrame([], schemas.STATION_REPORT_TABLE).select(*schemas.STATION_REPORT_COLUMNS)
-    return models.read_report(spark, report_path)
+    first, last = bounds
+    fact_path, report_path = f"{folder}/hourly_fact", f"{folder}/station_report"
+    rows = _first_runs(status, first)
+    runs = _run_marks(rows, last).select("k", "mark").checkpoint()
+
+    # Marks are whole hours: a snapshot is after one if the hour it rounds up to is.
+    hour = M.hour_floor("fetched_at")
+    if boundary == "strict":
+        hour = F.when(hour == F.col("fetched_at"), hour).otherwise(hour + F.expr("INTERVAL 1 HOUR"))
+    rows = rows.withColumn("t", hour)
+    taken = rows.join(F.broadcast(_last_runs(rows.select("t").distinct(), runs, boundary)), "t").where("k0 <= k_last")
+    by_run = taken.withColumn("run", F.explode(F.sequence("k0", "k_last")))
+    _store_runs(models.hourly_fact(by_run, by=("run",)), fact_path)
+
+    fact = store.read_stored(spark, fact_path, T.StructType([*schemas.HOURLY_FACT_TABLE, RUN]))
+    new = fact.join(F.broadcast(runs.withColumnRenamed("k", "run")), "run").where(
+        F.col("mark").isNull() | _after("hour_ts", F.col("mark"), boundary))
+    new = new.withColumn("cutoff", F.lit(first) + F.make_dt_interval(hours=F.col("run")))
+    _store_runs(models.rate_report(_with_station_at_cutoff(new, catalog), keep=("run",)), report_path)
+    report = store.read_stored(spark, report_path, T.StructType([*schemas.STATION_REPORT_TABLE, RUN]))
+    return latest_per_key(report, [KEY], ["run"], columns=schemas.STATION_REPORT_COLUMNS)
+
+
+def _store_runs(rows: DataFrame, path: str) -> None:
+    store.replace(models.with_hour_date(rows).hint("rebalance", "hour_date"), path, ["hour_date"])
 
 
 def replayed_report(status: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -181,65 +261,19 @@ def replayed_report(status: DataFrame, catalog: DataFrame) -> DataFrame:
     span), a filter on each snapshot's first visible run, the usual
     aggregation and an as-of lookup of the catalog.
     """
-    spark = status.sparkSession
     bounds = schedule_bounds(status)
     if bounds is None:
         return models.station_report(models.hourly_fact(status), models.dim_station(catalog))
     first, last = bounds
-    first_lit = F.lit(first)
-    # First run that sees each snapshot.
-    k0 = F.greatest(
-        F.lit(0),
-        F.floor((F.unix_micros("loaded_at") - F.unix_micros(first_lit)) / F.lit(HOUR_US)).cast("int") + 1,
-    )
-    rows = status.withColumn("k0", k0).withColumn("hour_ts", M.hour_floor("fetched_at"))
-    per_run = rows.groupBy("k0").agg(F.max("fetched_at").alias("newest"))
-    k_first = per_run.agg(F.min("k0")).first()[0]
-    # One row per run from the first one with data: M_k, the newest stored
-    # hour before it (NULL for the first run, which builds in full).
-    w = Window.orderBy("k").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    runs = (
-        spark.range(k_first, last + 1).select(F.col("id").cast("int").alias("k"))
-        .join(per_run.withColumnRenamed("k0", "k"), "k", "left")
-        .withColumn("seen_newest", F.max("newest").over(w))
-        .withColumn("mark", M.hour_floor(F.lag("seen_newest").over(Window.orderBy("k"))))
-    )
-    # For each data hour h, the last run whose mark is before h: marks grow
-    # with k, so a running max of k over marks and hours sorted together
-    # (hours before equal marks) finds it without pairing hours with runs.
-    hours = rows.select("hour_ts").distinct()
-    floor_ts = F.lit(dt.datetime(1, 1, 2, tzinfo=first.tzinfo))
-    events = runs.select(F.coalesce("mark", floor_ts).alias("t"), F.lit(1).alias("kind"),
-                         "k", F.lit(None).cast("timestamp").alias("hour_ts"))
-    probes = hours.select(F.col("hour_ts").alias("t"), F.lit(0).alias("kind"),
-                          F.lit(None).cast("int").alias("k"), "hour_ts")
-    wk = Window.orderBy("t", "kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    last_run = (
-        events.unionByName(probes)
-        .withColumn("k_last", F.max("k").over(wk))
-        .where(F.col("kind") == 0)
-        .select("hour_ts", "k_last",
-                (first_lit + F.make_dt_interval(hours=F.col("k_last"))).alias("cutoff"))
-    )
+    rows = _first_runs(status, first).withColumn("hour_ts", M.hour_floor("fetched_at"))
+    runs = _run_marks(rows, last)
+    last_run = _last_runs(rows.select(F.col("hour_ts").alias("t")).distinct(), runs).select(
+        F.col("t").alias("hour_ts"), "k_last",
+        (F.lit(first) + F.make_dt_interval(hours=F.col("k_last"))).alias("cutoff"))
     visible = rows.join(last_run, "hour_ts").where(F.col("k0") <= F.col("k_last"))
     fact = models.hourly_fact(visible.drop("hour_ts", "k0", "k_last", "cutoff")).join(
         last_run.select("hour_ts", "cutoff"), "hour_ts")
-    # Catalog as of each cutoff: latest fetched_at before it, then highest index.
-    probes_dim = fact.select("station_id", "cutoff").distinct()
-    attrs = latest_before(
-        catalog.select("station_id", "fetch_id", "fetched_at", "record_index", "name",
-                       "short_name", "lat", "lon", "capacity"),
-        probes_dim, "station_id", "fetched_at", "cutoff",
-        ["fetch_id", "name", "short_name", "lat", "lon", "capacity"], tie_order="record_index",
-    )
-    found = F.col("fetch_id").isNotNull()
-    attrs = attrs.select(
-        "station_id", "cutoff",
-        F.when(found, clean_text(F.col("name"))).alias("station_name"),
-        F.when(found, clean_text(F.col("short_name"))).alias("short_name"), "lat", "lon", "capacity",
-    )
-    joined = fact.join(attrs, ["station_id", "cutoff"], "left")
-    return models.rate_report(joined)
+    return models.rate_report(_with_station_at_cutoff(fact, catalog))
 
 
 # Jobs ----------------------------------------------------------------------
@@ -298,8 +332,8 @@ def run_report_drift(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_backfill_hourly_runs(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Replay the hourly schedule with the strict models, storing fact and
-    report between runs."""
+    """Replay the hourly schedule with the strict models, storing the fact and
+    report rows of every run."""
     prepare(spark)
     status, catalog = raw.status(spark, source_dir), raw.catalog(spark, source_dir)
     return replay_hourly_runs(spark, status, catalog, run_folder(spark, "backfill"), "strict")

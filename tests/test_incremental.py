@@ -76,6 +76,29 @@ def test_replay_equals_one_pass(spark, small):
     assert len(a) > 0
 
 
+@pytest.mark.parametrize("boundary", ["strict", "inclusive"])
+def test_replay_equals_its_runs_one_by_one(spark, folder, boundary):
+    # Made-up snapshots (minutes after 10:00 fetched, loaded): on the hour, late ones and a pause of the feed.
+    times = [(0, 1), (20, 21), (40, 130), (60, 61), (70, 75), (115, 125), (120, 121), (130, 310), (300, 301), (310, 420)]
+    at = [tuple(T10 + dt.timedelta(minutes=m) for m in t) for t in times]
+    status = spark.createDataFrame(
+        [("1", i, i, "s", i, None, None, 20 - i, None, 1, 1, 1, i, None, *t) for i, t in enumerate(at)],
+        schemas.STATUS_SNAPSHOTS)
+    catalog = catalog_rows(spark).unionAll(catalog_rows(spark).withColumns(
+        {"capacity": F.lit(30).cast("bigint"), "fetched_at": F.lit(T10 + dt.timedelta(minutes=90))}))
+    first, last = incremental.schedule_bounds(status)
+    fact, report = f"{folder}/one/fact", f"{folder}/one/report"
+    for k in range(last + 1):
+        run_at = F.lit(first + k * incremental.HOUR)
+        incremental.fact_increment(spark, status.where(F.col("loaded_at") < run_at), fact, boundary)
+        dim = models.dim_station(catalog.where(F.col("fetched_at") < run_at))
+        incremental.report_increment(spark, fact, dim, report, boundary)
+    expected = sorted(map(tuple, models.read_report(spark, report).collect()))
+    replayed = incremental.replay_hourly_runs(spark, status, catalog, f"{folder}/all", boundary)
+    assert sorted(map(tuple, replayed.collect())) == expected
+    assert spark.read.parquet(f"{folder}/all/station_report").select("run").distinct().count() > 2
+
+
 def test_replay_loses_late_rows_against_a_full_build(spark, small):
     status, catalog = raw.status(spark, small), raw.catalog(spark, small)
     direct = incremental.replayed_report(status, catalog)
