@@ -47,7 +47,7 @@ def copy_differences(source: DataFrame, copy: DataFrame) -> DataFrame:
     unequal = unequal_ranges(range_digests(source), range_digests(copy))
 
     def counted(table: DataFrame, here: int) -> DataFrame:
-        inside = table.select(*RECORD).join(unequal, _range(RANGES[-1]) == F.col("range"), "left_semi")
+        inside = table.select(*RECORD).join(F.broadcast(unequal), _range(RANGES[-1]) == F.col("range"), "left_semi")
         return inside.select(*RECORD, F.lit(here).alias("a"), F.lit(1 - here).alias("b"))
 
     records = counted(source, 1).unionAll(counted(copy, 0)).groupBy(*RECORD).agg(F.sum("a").alias("a"), F.sum("b").alias("b"))
@@ -63,7 +63,8 @@ def repaired(source: DataFrame, copy: DataFrame, differences: DataFrame,
     """``copy`` with all rows of the differing fetches taken from ``source`` again.
 
     ``conform`` turns source rows into the form that the copy keeps them in.
+    The ids of the differing fetches go to every task, so that neither table is shuffled.
     """
-    fetches = differences.select("fetch_id")
+    fetches = F.broadcast(differences.select("fetch_id"))
     again = conform(source.join(fetches, "fetch_id", "left_semi"))
     return copy.join(fetches, "fetch_id", "left_anti").unionByName(again).select(*copy.columns)

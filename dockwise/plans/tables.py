@@ -44,21 +44,34 @@ def high_water_mark(spark: SparkSession, path: str, schema: T.StructType = schem
 
 # Raw-table operators ------------------------------------------------------
 
-def duplicate_snapshots(status: DataFrame) -> DataFrame:
-    """Records stored more than once, with their copy count and whether all
-    copies are equal in every column (NULL equal to NULL).
+def _in_repeated(status: DataFrame) -> tuple[DataFrame, list[F.Column]]:
+    """The keys of records stored more than once, and the condition that joins them to ``status``.
 
-    Records are first counted by their two key columns alone.  Whole rows are
-    read and compared only for the repeated ones, whose keys are stored so
-    that the planner knows their size.  A record is identical when all its
-    rows fold into a single version.
+    Records are counted by their two key columns alone.  The repeated keys are
+    stored, so that the planner knows their size.
     """
     spark = status.sparkSession
     path = run_folder(spark, "repeated-records")
     repeated = status.groupBy(*RECORD_KEY).count().where("count > 1")
     repeated.select(*(F.col(c).alias(f"repeated_{c}") for c in RECORD_KEY)).write.parquet(path)
-    same = [F.col(c).eqNullSafe(F.col(f"repeated_{c}")) for c in RECORD_KEY]
-    status = status.join(spark.read.parquet(path), same, "left_semi")
+    return spark.read.parquet(path), [F.col(c).eqNullSafe(F.col(f"repeated_{c}")) for c in RECORD_KEY]
+
+
+def without_copies(status: DataFrame) -> DataFrame:
+    """Each record once.  Only repeated records are shuffled whole, unless they are very many."""
+    repeated, same = _in_repeated(status)
+    once = status.join(repeated, same, "left_anti")
+    return once.unionAll(distinct_records(status.join(repeated, same, "left_semi"), RECORD_KEY))
+
+
+def duplicate_snapshots(status: DataFrame) -> DataFrame:
+    """Records stored more than once, with their copy count and whether all
+    copies are equal in every column (NULL equal to NULL).
+
+    Whole rows are read and compared only for records that are repeated.  A
+    record is identical when all its rows fold into a single version.
+    """
+    status = status.join(*_in_repeated(status), "left_semi")
     whole = F.struct(*[F.col(c) for c in status.columns])
     versions = status.groupBy(*RECORD_KEY, whole.alias("row")).agg(F.count(F.lit(1)).alias("n"))
     per_record = versions.groupBy(*RECORD_KEY).agg(
@@ -204,7 +217,7 @@ def run_dedupe_raw_status(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rewrite the raw status table without repeated copies."""
     prepare(spark)
     path = f"{run_folder(spark, 'raw_station_status')}/raw_station_status"
-    compact = distinct_records(raw.status(spark, source_dir), RECORD_KEY)
+    compact = without_copies(raw.status(spark, source_dir))
     store.replace(compact.sortWithinPartitions("station_id", "fetched_at"), path)
     return store.read_stored(spark, path, schemas.STATUS_SNAPSHOTS)
 

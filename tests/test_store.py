@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from dockwise import schemas
 from dockwise.plans import models, tables
-from dockwise.sources import store
+from dockwise.sources import raw, store
 
 H = dt.datetime(2026, 3, 2, 10, tzinfo=dt.timezone.utc)
 
@@ -136,3 +136,13 @@ def test_view_follows_its_source_and_table_does_not(spark, folder):
     store.replace(station("c", 4), catalog)
     assert capacities(spark.table("dim_followed")) == {"c": 4}
     assert capacities(stored) == {"a": 1}
+
+
+def test_only_repeated_records_are_shuffled_whole(spark, small):
+    status = raw.status(spark, small)
+    twice = status.where("fetch_id % 5 = 0")
+    compact = tables.without_copies(status.unionAll(twice))
+    plan = compact._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("BroadcastHashJoin") >= 2
+    assert compact.exceptAll(status.dropDuplicates(["fetch_id", "record_index"])).isEmpty()
+    assert compact.count() == status.select("fetch_id", "record_index").distinct().count()
