@@ -22,3 +22,10 @@ def test_planted_differences_are_found_and_repaired(spark, small):
     mended = reconcile.repaired(source, copy, found)
     assert reconcile.copy_differences(source, mended).isEmpty()
     assert mended.exceptAll(source).isEmpty()
+
+
+def test_repair_shuffles_neither_table(spark, small):
+    source = raw.status(spark, small)
+    found = reconcile.copy_differences(source, source.where("record_index > 0")).checkpoint()
+    plan = reconcile.repaired(source, source, found)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
