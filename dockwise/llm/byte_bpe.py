@@ -25,9 +25,11 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPACE_INSIDE = re.compile(r"\s (?!\S)| \Z").search
 # What a Python worker remembers is bounded: encoded pieces in each of two
-# generations, and pairs of tokens that may or may not stand side by side.
+# generations, pairs of tokens that may or may not stand side by side, and steps
+# from one beginning of a token to the next.
 REMEMBERED = 150_000
 PAIRS_REMEMBERED = 300_000
+STEPS_REMEMBERED = 100_000
 # Characters of text that are split into pieces at a time.
 CHUNK = 1 << 21
 
@@ -41,11 +43,38 @@ class Vocabulary:
         self.longest = max(map(len, ranks))
         self._halves: dict[int, tuple[int, int] | None] = {}
         self.fits: dict[int, bool] = {}
+        self.steps: dict[int, tuple[int, tuple[tuple[int, int], ...]]] = {}
 
     @cached_property
-    def ends(self) -> dict[bytes, int | None]:
-        """Every end of a token, with its own rank if it is a token itself."""
-        return {token[i:]: None for token in self.ranks for i in range(len(token))} | self.ranks
+    def ids(self) -> dict[int, bytes]:
+        """Every token as a little-endian 32-bit integer."""
+        return {token: token.to_bytes(4, "little") for token in self.tokens}
+
+    @cached_property
+    def _beginnings(self) -> tuple[dict[bytes, int], list[bytes]]:
+        """Every beginning of a token with its number, the empty one first, and the other way round."""
+        found = list(dict.fromkeys(token[:i] for token in (b"", *self.ranks) for i in range(len(token) + 1)))
+        return {beginning: i for i, beginning in enumerate(found)}, found
+
+    def step(self, state: int, byte: int) -> tuple[int, tuple[tuple[int, int], ...]]:
+        """Read one more byte.
+
+        A state stands for the longest end of the bytes read that begins a
+        token (its number times 256).  Returns the next state and every token
+        that ends with this byte, the longest first, with its length.
+        """
+        numbers, beginnings = self._beginnings
+        read = beginnings[state >> 8] + bytes([byte])
+        while read not in numbers:
+            read = read[1:]
+        ends = (read[i:] for i in range(len(read)))
+        if len(self.steps) > STEPS_REMEMBERED:
+            self.steps.clear()
+        found = self.steps[state | byte] = (
+            numbers[read] << 8,
+            tuple((len(end), self.ranks[end]) for end in ends if end in self.ranks),
+        )
+        return found
 
     @classmethod
     def load(cls, lines: bytes) -> Vocabulary:
@@ -108,33 +137,32 @@ class PrefixEncoder:
         self.vocabulary = vocabulary
         self.data = b""
         self.last: list[int] = []  # the last token of the prefix that ends after each byte
+        self._states: list[int] = []  # what of that prefix may go on as a token
         self.append(data)
 
     def _extend(self, until: int) -> None:
         """Find the last tokens of the prefixes that end after ``until`` bytes or fewer."""
-        data, last, ends = self.data, self.last, self.vocabulary.ends
+        last, states, at = self.last, self._states, len(self.last)
+        steps, step = self.vocabulary.steps, self.vocabulary.step
         fits, may_follow = self.vocabulary.fits, self.vocabulary.may_follow
-        for end in range(len(last) + 1, until + 1):
-            starts, start = [], end - 1
-            while start >= 0 and (token := ends.get(data[start:end], -1)) != -1:
-                if token is not None:
-                    starts.append((start, token))
-                start -= 1
-            while starts:
-                start, token = starts.pop()
-                if start == 0:
+        state = states[-1] if states else 0
+        for at, byte in enumerate(self.data[at:until], at):
+            state, ending = steps.get(state | byte) or step(state, byte)
+            for length, token in ending:
+                if length > at:
                     break
-                before = last[start - 1]
+                before = last[at - length]
                 fit = fits.get(before << 32 | token)
                 if fit or fit is None and may_follow(before, token):
                     break
             else:
                 raise ValueError("the vocabulary lacks a single byte")
             last.append(token)
+            states.append(state)
 
     def truncate(self, end: int) -> None:
         self.data = self.data[:end]
-        del self.last[end:]
+        del self.last[end:], self._states[end:]
 
     def append(self, data: bytes) -> None:
         self.data += data
@@ -146,8 +174,8 @@ class PrefixEncoder:
         Returns how many prefixes were computed anew.  Tokens after the edit
         are taken over once as many in a row agree as the longest token has bytes.
         """
-        tail, old = self.data[end:], self.last[end:]
-        self.data, self.last = self.data[:start], self.last[:start]
+        tail, old, old_states = self.data[end:], self.last[end:], self._states[end:]
+        self.truncate(start)
         self.append(data)
         done, same = len(data), 0
         self.data += tail
@@ -155,6 +183,7 @@ class PrefixEncoder:
         for i, token in enumerate(old):
             if same >= self.vocabulary.longest:
                 self.last += old[i:]
+                self._states += old_states[i:]
                 break
             self._extend(at + i + 1)
             same = same + 1 if self.last[-1] == token else 0
@@ -207,11 +236,12 @@ class TextEncoder:
 
     def _learn(self, pieces: set[str]) -> None:
         # In order, pieces share beginnings: only what follows is appended.
-        encoder, ranks = PrefixEncoder(self.vocabulary), self.vocabulary.ranks
-        for data, piece in sorted((piece.encode(), piece) for piece in self.pieces.missing(pieces)):
+        encoder, ranks, ids = PrefixEncoder(self.vocabulary), self.vocabulary.ranks, self.vocabulary.ids
+        for piece in sorted(self.pieces.missing(pieces)):
+            data = piece.encode()
             token = ranks.get(data)
             if token is not None:
-                self.pieces[piece] = token.to_bytes(4, "little")
+                self.pieces[piece] = ids[token]
                 continue
             shared = 0
             for a, b in zip(encoder.data, data):
@@ -220,20 +250,33 @@ class TextEncoder:
                 shared += 1
             encoder.truncate(shared)
             encoder.append(data[shared:])
-            self.pieces[piece] = b"".join(t.to_bytes(4, "little") for t in encoder.tokens())
+            self.pieces[piece] = b"".join([ids[t] for t in encoder.tokens()])
+
+    def _split_words(self, words: list[str]) -> list[str]:
+        """The pieces of every word with a space before it; only the first piece of a word begins with the space."""
+        joined = " ".join(["", *words])
+        if SPACE_INSIDE(joined):
+            return [piece for word in words for piece in self.split(" " + word)]
+        return self.split(joined)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         # A space inside a longer stretch of white space begins no match: such texts stay whole.
         cut = [[text] if SPACE_INSIDE(text) else text.split(" ") for text in texts]
-        words = self.words.missing({word for parts in cut for word in parts[1:]})
-        split_words = {word: self.split(" " + word) for word in words}
-        beginnings = [self.split(parts[0]) for parts in cut]
-        self._learn({piece for pieces in (*split_words.values(), *beginnings) for piece in pieces})
-        ids = self.pieces.__getitem__
-        for word, pieces in split_words.items():
-            self.words[word] = b"".join(map(ids, pieces))
+        firsts = [parts.pop(0) for parts in cut]
+        words = list(self.words.missing(set().union(*cut)))
+        pieces, beginnings = self._split_words(words), [self.split(first) for first in firsts]
+        self._learn(set(pieces).union(*beginnings))
+        ids, at, coded = self.pieces, -1, []
+        for piece in pieces:
+            if piece[0] == " ":
+                if coded:
+                    self.words[words[at]] = b"".join(coded)
+                at, coded = at + 1, []
+            coded.append(ids[piece])
+        if coded:
+            self.words[words[at]] = b"".join(coded)
         return [
-            b"".join(map(ids, first)) + b"".join(map(self.words.__getitem__, parts[1:]))
+            b"".join([*map(ids.__getitem__, first), *map(self.words.__getitem__, parts)])
             for first, parts in zip(beginnings, cut)
         ]
 

@@ -276,6 +276,23 @@ def test_encoding_equals_the_public_tokenizer(spark, ranks):
     assert all(r.decoded == (r.text or "").encode() for r in rows)
 
 
+def test_each_byte_is_one_remembered_step_to_the_tokens_that_end_there(ranks):
+    import tiktoken
+
+    vocabulary, rng = Vocabulary.load(ranks), random.Random(19)
+    state, data = 0, b"then another theatre"
+    for end, byte in enumerate(data, 1):
+        state, ending = vocabulary.step(state, byte)
+        assert [data[end - n : end] for n, _ in ending] == [data[i:end] for i in range(end) if data[i:end] in vocabulary.ranks]
+    # New words are split together, unless white space at their edges would mix.
+    public = tiktoken.Encoding("own", pat_str=PIECES, mergeable_ranks=vocabulary.ranks, special_tokens={})
+    parts = ["the", "Theatre's", "a\nb", "b\n", "\tc", "", "12ab!?", "\u3000", "é中"]
+    for _ in range(500):
+        texts = [" ".join(rng.choices(parts, k=rng.randint(0, 4))) for _ in range(2)]
+        got = TextEncoder(vocabulary).encode(texts)
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in got] == [public.encode_ordinary(t) for t in texts]
+
+
 def test_edits_recompute_only_what_they_touch(ranks):
     vocabulary, rng = Vocabulary.load(ranks), random.Random(13)
     for _ in range(200):
